@@ -195,3 +195,20 @@ class Pipeline:
     def window_fluids(self) -> DataFrame:
         return self.window_infusions.join(
             F.broadcast(self.fluid_items.select("itemid")), "itemid", "left_semi")
+
+    # -- whole run -------------------------------------------------------------------
+    STORED_OUTPUTS = ("sepsis_cohort", "window_chart_readings", "window_infusions",
+                      "window_pressor_doses", "patient_attributes", "scaled_state_readings",
+                      "fluid_interval_rates", "pressor_interval_durations",
+                      "hourly_fluid_actions", "hourly_pressor_actions")
+
+    def build_all(self) -> DataFrame:
+        """Store every output of the preparation and return (output, rows) per table.
+
+        Each output overwrites its table, so a second run, or a rerun after a stop at any
+        point, leaves the same tables. Counts are read from the stored tables.
+        """
+        attr = {"sepsis_cohort": "cohort"}
+        counts = [(name, getattr(self, attr.get(name, name)).count())
+                  for name in self.STORED_OUTPUTS]
+        return self.spark.createDataFrame(counts, "output string, rows bigint")

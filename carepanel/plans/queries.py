@@ -15,6 +15,7 @@ from carepanel.operators import actions, cohort as cohort_ops, features, reports
 from carepanel.operators.windows import anchor_windows as _anchor_windows
 from carepanel.plans.pipeline import Pipeline
 from carepanel.sources.dictionary import dictionary_frame
+from carepanel.sources.exports import export_by_item, read_item_exports, stage_in_batches
 from carepanel.sources.tables import Inputs
 
 
@@ -323,3 +324,34 @@ def approx_item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated item dictionaries; fails on an invalid dictionary."""
     return dictionary_frame(spark, Pipeline(spark, data_dir).dictionary)
+
+
+# -- stored outputs and exports -----------------------------------------------------
+
+def reading_batches_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State-item readings staged in four restartable batches by dictionary ordinal."""
+    p = Pipeline(spark, data_dir)
+    batches = [[i.itemid for i in p.dictionary.state if lo <= i.ordinal <= hi]
+               for lo, hi in p.preset.reading_batches]
+    return stage_in_batches(p.inputs.chart_readings, batches, p.path("reading_batches"))
+
+
+def scaled_readings_item_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled readings exported as one time-ordered folder per kept item."""
+    p = Pipeline(spark, data_dir)
+    scaled = p.scaled_state_readings
+    export_by_item(scaled, p.path("item_exports"), [a for _, a, _ in p.covered_list])
+    return scaled.select("abbr", "stay_id", "charttime", "value")
+
+
+def item_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-item exports read back with the label taken from each folder name."""
+    p = Pipeline(spark, data_dir)
+    export_by_item(p.scaled_state_readings, p.path("item_exports"),
+                   [a for _, a, _ in p.covered_list])
+    return read_item_exports(spark, p.path("item_exports"))
+
+
+def trajectory_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every stored output from the raw tables and report each one's row count."""
+    return Pipeline(spark, data_dir).build_all()
