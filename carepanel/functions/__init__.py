@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from carepanel.functions.time import (
-    EPOCH, epoch_micros, floor_hour, from_epoch_micros, minutes_between, seconds_between,
+    epoch, epoch_micros, floor_hour, from_epoch_micros, minutes_between, seconds_between,
     shift_hours, HOUR_US, MINUTE_US,
 )
 from carepanel.functions.values import (
@@ -9,7 +9,7 @@ from carepanel.functions.values import (
 )
 
 __all__ = [
-    "EPOCH", "epoch_micros", "floor_hour", "from_epoch_micros", "minutes_between",
+    "epoch", "epoch_micros", "floor_hour", "from_epoch_micros", "minutes_between",
     "seconds_between", "shift_hours", "HOUR_US", "MINUTE_US", "clean_double", "discretize",
     "log_offset", "min_max", "present_flag", "equals_flag",
 ]

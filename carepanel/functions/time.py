@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 MINUTE_US = 60_000_000
 HOUR_US = 3_600_000_000
 
-# The zone-free epoch; differences against it give microseconds since 1970-01-01 00:00.
-EPOCH = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
+def epoch() -> Column:
+    """The zone-free epoch; differences against it give microseconds since 1970-01-01 00:00."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def _col(c) -> Column:
@@ -23,12 +26,12 @@ def _col(c) -> Column:
 
 def epoch_micros(ts) -> Column:
     """Microseconds since the epoch of a TIMESTAMP_NTZ value."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, _col(ts))
+    return F.timestamp_diff("MICROSECOND", epoch(), _col(ts))
 
 
 def from_epoch_micros(us) -> Column:
     """TIMESTAMP_NTZ from microseconds since the epoch."""
-    return F.timestamp_add("MICROSECOND", _col(us), EPOCH)
+    return F.timestamp_add("MICROSECOND", _col(us), epoch())
 
 
 def floor_hour(ts) -> Column:
