@@ -18,13 +18,14 @@ from carepanel.functions.time import HOUR_US, epoch_micros
 from carepanel.functions.values import equals_flag, log_offset, min_max, present_flag
 
 
-def item_coverage(window_readings: DataFrame, items: DataFrame, cohort_size: int,
+def item_coverage(window_readings: DataFrame, items: DataFrame, cohort: DataFrame,
                   approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per dictionary item: distinct cohort stays with an in-window reading and their share.
 
-    ``items`` has itemid, abbr, ordinal; items without readings appear with 0. With
+    ``items`` has itemid, abbr, ordinal; items without readings appear with 0. The share
+    divides by the number of ``cohort`` rows, a scalar subquery of the same plan. With
     ``approximate`` a HyperLogLog sketch (relative deviation ``rsd``) replaces the exact
-    distinct count. The count is exact first deduplicated on (item, stay) otherwise.
+    distinct count, which otherwise deduplicates (item, stay) pairs first.
     """
     if approximate:
         per_item = window_readings.groupBy("itemid").agg(
@@ -33,7 +34,8 @@ def item_coverage(window_readings: DataFrame, items: DataFrame, cohort_size: int
         per_item = (window_readings.select("itemid", "stay_id").distinct()
                     .groupBy("itemid").agg(F.count(F.lit(1)).alias("stays")))
     stays = F.coalesce(F.col("stays"), F.lit(0)).cast("long")
-    share = (stays / F.lit(float(cohort_size))) if cohort_size > 0 else F.lit(None)
+    size = cohort.select(F.count(F.lit(1)).cast("double")).scalar()
+    share = F.when(size > 0, stays / size)
     return (F.broadcast(items.select("itemid", "abbr", "ordinal"))
             .join(per_item, "itemid", "left")
             .select("itemid", "abbr", F.col("ordinal").cast("int"), stays.alias("stays"),
@@ -124,14 +126,6 @@ def readings_per_stay(cohort: DataFrame, window_readings: DataFrame) -> DataFram
                     .alias("numeric_readings")))
 
 
-def _scalar_stats(df: DataFrame, col: str) -> dict:
-    """Whole-table statistics of one column, read as a single row."""
-    r = df.agg(F.count(col).alias("n"), F.avg(col).alias("mean"),
-               F.stddev_samp(col).alias("sd"), F.min(col).alias("min"),
-               F.max(col).alias("max")).first()
-    return r.asDict()
-
-
 def patient_attributes(ages: DataFrame, patients: DataFrame, stays: DataFrame,
                        cohort: DataFrame) -> DataFrame:
     """Age, gender and death per cohort stay, raw and encoded.
@@ -149,26 +143,23 @@ def patient_attributes(ages: DataFrame, patients: DataFrame, stays: DataFrame,
 
 
 def encode_attributes(attrs: DataFrame) -> DataFrame:
-    """Add dod_b, gender_n and age_n (min-max over the given rows) to stay attributes."""
-    s = _scalar_stats(attrs, "age")
-    lo, hi = s["min"], s["max"]
-    if lo is None or hi is None or hi <= lo:
-        age_n = F.lit(None).cast("double")
-    else:
-        age_n = (F.col("age") - F.lit(lo)) / F.lit(hi - lo)
+    """Add dod_b, gender_n and age_n (min-max over the given rows) to stay attributes.
+
+    The minimum and maximum are scalar subqueries of the same plan.
+    """
+    lo = attrs.select(F.min("age")).scalar()
+    hi = attrs.select(F.max("age")).scalar()
     return attrs.select("stay_id", "age", "gender", "dod",
                         present_flag("dod").alias("dod_b"),
                         equals_flag("gender", "M").alias("gender_n"),
-                        age_n.alias("age_n"))
+                        min_max("age", lo, hi).alias("age_n"))
 
 
 def standardize(df: DataFrame, col: str, out: str) -> DataFrame:
     """(x - mean) / sample deviation over all rows; NULL when the deviation is 0 or undefined."""
-    s = _scalar_stats(df, col)
-    mean, sd = s["mean"], s["sd"]
-    if sd is None or sd == 0 or mean is None:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    return df.withColumn(out, (F.col(col) - F.lit(mean)) / F.lit(sd))
+    mean = df.select(F.avg(col)).scalar()
+    sd = df.select(F.stddev_samp(col)).scalar()
+    return df.withColumn(out, F.when(sd > 0, (F.col(col) - mean) / sd))
 
 
 def attribute_summary(attrs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.config import Preset, SEPSIS_PRESET
-from carepanel.operators import actions, cohort as cohort_ops, features, resample, windows
+from carepanel.operators import actions, cohort as cohort_ops, features, resample, states, windows
 from carepanel.session import store_dir
 from carepanel.sources.dictionary import Dictionary, load_dictionary
 from carepanel.sources.sinks import write_table
@@ -114,7 +114,7 @@ class Pipeline:
     @cached_property
     def coverage(self) -> DataFrame:
         return features.item_coverage(self.window_chart_readings, self.state_items,
-                                      self.cohort_size)
+                                      self.cohort)
 
     @cached_property
     def covered(self) -> DataFrame:
@@ -196,6 +196,41 @@ class Pipeline:
         return self.window_infusions.join(
             F.broadcast(self.fluid_items.select("itemid")), "itemid", "left_semi")
 
+    # -- discrete states ---------------------------------------------------------------
+    @cached_property
+    def feature_vectors(self) -> DataFrame:
+        """Panel rows as vectors: covered features without Celsius, gender_n, age_n."""
+        df = states.feature_vectors(self.ordered_imputed, self.patient_attributes,
+                                    self.covered_list, exclude=(self.preset.celsius,))
+        return self.save(df, "panel_feature_vectors")
+
+    @cached_property
+    def state_clusters(self) -> DataFrame:
+        """k-means clusters of the feature vectors; the centres are stored for new rows."""
+        v = self.feature_vectors
+        k = min(self.preset.clusters, states.distinct_vectors(v))
+        if k == 0:
+            return self.spark.createDataFrame(
+                [], "stay_id bigint, hour timestamp_ntz, cluster int, centroid array<double>")
+        centres, _ = states.kmeans_fit(v, k, self.preset.seed, self.preset.kmeans_restarts,
+                                       self.preset.kmeans_max_iter)
+        self.save(states.centres_frame(self.spark, centres), "state_centres")
+        return self.save(states.label_rows(v, centres), "kmeans_state_clusters")
+
+    @cached_property
+    def state_factors(self) -> DataFrame:
+        """Row factors W of the feature matrix; the item factors H are stored beside them."""
+        w, h, losses = states.nmf_fit(
+            self.feature_vectors, self.preset.nmf_rank, self.preset.seed,
+            self.preset.nmf_max_iter, self.preset.nmf_tol,
+            self.path("nmf_slots/a"), self.path("nmf_slots/b"))
+        rows = [(i, [float(x) for x in h[i]]) for i in range(h.shape[0])]
+        self.save(self.spark.createDataFrame(rows, "component int, item_factors array<double>"),
+                  "nmf_item_factors")
+        self.nmf_losses = losses
+        return self.save(w.select("stay_id", "hour", F.col("w").alias("factors")),
+                         "nmf_state_factors")
+
     # -- whole run -------------------------------------------------------------------
     STORED_OUTPUTS = ("sepsis_cohort", "window_chart_readings", "window_infusions",
                       "window_pressor_doses", "patient_attributes", "scaled_state_readings",

@@ -124,7 +124,7 @@ def item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched coverage per state item, for very large tables."""
     p = Pipeline(spark, data_dir)
-    cov = features.item_coverage(p.window_chart_readings, p.state_items, p.cohort_size,
+    cov = features.item_coverage(p.window_chart_readings, p.state_items, p.cohort,
                                  approximate=True, rsd=p.preset.approx_rsd / 2)
     return cov.select("itemid", "abbr", "ordinal", F.col("stays").alias("stays_estimate"),
                       F.col("share").alias("share_estimate"))
@@ -223,6 +223,33 @@ def panel_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.hourly_state_panel.join(p.patient_attributes, "stay_id", "left")
 
 
+# -- discrete states ----------------------------------------------------------------
+
+def panel_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One numeric vector per panel row: covered features without Celsius, then gender and
+    scaled age, missing as zero."""
+    return Pipeline(spark, data_dir).feature_vectors
+
+
+def kmeans_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows clustered into discrete states by k-means, with their centroids."""
+    return Pipeline(spark, data_dir).state_clusters
+
+
+def nmf_state_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-negative row factors of the panel's feature matrix (item factors stored)."""
+    return Pipeline(spark, data_dir).state_factors
+
+
+def discrete_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel row with its discrete state and the patient's mortality flag."""
+    p = Pipeline(spark, data_dir)
+    return (p.state_clusters.join(p.patient_attributes.select("stay_id", "dod_b"), "stay_id",
+                                  "left")
+            .select("stay_id", F.col("hour").alias("chartdatetime"),
+                    F.col("cluster").alias("state"), F.col("dod_b").alias("mortality")))
+
+
 # -- actions ------------------------------------------------------------------------
 
 def fluid_interval_rates(spark: SparkSession, data_dir: str) -> DataFrame:

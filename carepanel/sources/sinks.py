@@ -26,6 +26,9 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -
     """Read a stored table; with ``like``, columns come back in its order and types."""
     stored = spark.read.parquet(path)
     if like is not None:
-        stored = stored.select(*[stored[f.name].cast(f.dataType).alias(f.name)
-                                 for f in like.schema.fields])
+        types = {f.name: f.dataType for f in stored.schema.fields}
+        stored = stored.select(*[
+            stored[f.name] if types[f.name].simpleString() == f.dataType.simpleString()
+            else stored[f.name].cast(f.dataType).alias(f.name)
+            for f in like.schema.fields])
     return stored

@@ -117,10 +117,11 @@ def read_result(spark: SparkSession, table: str) -> DataFrame:
     return read_upserted(spark, table)
 
 
-def coverage_result(counts: DataFrame, items: DataFrame, cohort_size: int) -> DataFrame:
+def coverage_result(counts: DataFrame, items: DataFrame, cohort: DataFrame) -> DataFrame:
     """Coverage rows for every dictionary item from the streamed (itemid, stays) table."""
     stays = F.coalesce(F.col("stays"), F.lit(0)).cast("long")
-    share = (stays / F.lit(float(cohort_size))) if cohort_size > 0 else F.lit(None)
+    size = cohort.select(F.count(F.lit(1)).cast("double")).scalar()
+    share = F.when(size > 0, stays / size)
     return (F.broadcast(items.select("itemid", "abbr", "ordinal")).join(counts, "itemid", "left")
             .select("itemid", "abbr", F.col("ordinal").cast("int"), stays.alias("stays"),
                     share.cast("double").alias("share")))
