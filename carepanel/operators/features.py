@@ -4,8 +4,9 @@ and the encoded patient attributes.
 Per-item statistics are grouped aggregations (combined partially before the shuffle, so an
 item holding a large share of the readings costs no single task more than its share). The
 fitted per-item constants are at most one row per dictionary item; they are broadcast back,
-a size bounded by the validated dictionary. Whole-table statistics (one row) are read to the
-driver and applied as literals, so no cross join is needed.
+a size bounded by the validated dictionary. Whole-table statistics (cohort size, age
+range, mean and deviation) are scalar subqueries of the same plan, so no cross join and
+no separate job is needed.
 """
 
 from __future__ import annotations

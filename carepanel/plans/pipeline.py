@@ -78,7 +78,8 @@ class Pipeline:
 
     @cached_property
     def cohort_windows(self) -> DataFrame:
-        return windows.anchor_windows(self.cohort, self.preset)
+        """The windows of cohort stays: the run's one windows table, restricted to the cohort."""
+        return self.windows.join(self.cohort.select("stay_id"), "stay_id", "left_semi")
 
     @cached_property
     def cohort_size(self) -> int:
