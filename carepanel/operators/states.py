@@ -223,18 +223,20 @@ def _row_seed(keys: pd.DataFrame, seed: int) -> np.ndarray:
 
 def nmf_fit(vectors: DataFrame, rank: int, seed: int, max_iter: int, tol: float, slot_a: str,
             slot_b: str, keys: Sequence[str] = ("stay_id", "hour"), check_every: int = 10):
-    """Factorise X (rows of ``vectors``) as W H with multiplicative updates.
-
-    Each row of W stays beside its row of X. One pass per iteration updates every row of W
-    under the current H (broadcast) and, in the same task, sums that task's share of
-    W^T X and W^T W; the partial sums are added in a tree and H is updated on the driver
-    from these rank x (rank + d) sums. Each pass is kept in the executors' block stores (on
-    disk, since every task's partial sums are model-sized) and written to one of two
-    alternating Parquet slots every ``check_every`` passes, which cuts its lineage, so a
-    lost executor recomputes at most that many passes. Each row of W
-    starts from a hash of its keys, so the fit does not depend on partitioning. Stops when
-    the error falls by less than ``tol`` (relative to the first error) over
-    ``check_every`` passes. Returns (W DataFrame, H, losses).
+    """Factorise X (rows of ``vectors``) as W H with alternating multiplicative updates.
+
+    Each row of W stays beside its row of X. One Spark pass per iteration broadcasts H,
+    updates every row of W (W <- W * X H^T / ((W H) H^T)) and, in the same task, sums that
+    task's share of W^T X and W^T (W H) under the new W, which are rank x d each, and of
+    |W H|^2 for the loss. The shares are added pairwise in a tree on the executors, as
+    Spark's own linear-algebra aggregations do, and the driver updates H
+    (H <- H * W^T X / (W^T W H)) from these model-sized sums. No rank x rank
+    product is ever formed. Each pass is kept in the executors' block stores and written to
+    one of two alternating Parquet slots every ``check_every`` passes, which cuts its
+    lineage, so a lost executor recomputes at most that many passes. Each row of W starts
+    from a hash of its keys, so the fit does not depend on partitioning. Stops when the
+    error falls by less than ``tol`` (relative to the first error) over ``check_every``
+    passes. Returns (W DataFrame, H, losses), the loss of (W, H) before each H update.
     """
     spark = vectors.sparkSession
     first = vectors.select("features").first()
@@ -254,72 +256,72 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, max_iter: int, tol: float,
     schema = T.StructType(key_fields + [
         T.StructField("features", T.ArrayType(T.DoubleType())),
         T.StructField("w", T.ArrayType(T.DoubleType())),
-        T.StructField("part", T.BinaryType())])
+        T.StructField("share", T.BinaryType())])
     eps = np.finfo(float).eps
 
-    def passes(step):
-        """Task body: update rows with ``step`` and append the task's partial sums."""
+    def make_pass(h_bc, init: bool):
+        """Task body: new rows of W, then one row with the task's shares."""
         def run(batches):
-            acc = np.zeros((rank, d + rank))
+            hh = h_bc.value
+            wtx = np.zeros((rank, d))
+            wtwh = np.zeros((rank, d))
+            fit = 0.0
             for pdf in batches:
                 if len(pdf) == 0:
                     continue
                 x = np.stack(pdf["features"].to_numpy())
-                w = step(pdf, x)
-                acc[:, :d] += w.T @ x
-                acc[:, d:] += w.T @ w
+                if init:
+                    seeds = _row_seed(pdf[key_list], seed)
+                    w = np.stack([scale * np.abs(np.random.default_rng(int(v))
+                                                 .standard_normal(rank)) for v in seeds])
+                else:
+                    w = np.stack(pdf["w"].to_numpy())
+                    w = w * (x @ hh.T) / ((w @ hh) @ hh.T + eps)
+                wh = w @ hh
+                wtx += w.T @ x
+                wtwh += w.T @ wh
+                fit += float((wh * wh).sum())
                 out = pdf[key_list + ["features"]].copy()
                 out["w"] = list(w)
-                out["part"] = None
+                out["share"] = None
                 yield out
             tail = pd.DataFrame({k: [None] for k in key_list})
             tail["features"] = None
             tail["w"] = None
-            tail["part"] = [acc.tobytes()]
+            tail["share"] = [np.hstack([wtx, wtwh, np.full((rank, 1), fit / rank)]).tobytes()]
             yield tail
         return run
 
-    def init_step(pdf, x):
-        seeds = _row_seed(pdf[key_list], seed)
-        return np.stack([scale * np.abs(np.random.default_rng(int(v)).standard_normal(rank))
-                         for v in seeds])
-
     def add(a: bytes, b: bytes) -> bytes:
         return (np.frombuffer(a) + np.frombuffer(b)).tobytes()
 
     def sums(frame: DataFrame):
-        acc = np.frombuffer(frame.where(F.col("part").isNotNull()).select("part").rdd
-                            .map(lambda r: bytes(r[0])).treeReduce(add, depth=2))
-        acc = acc.reshape(rank, d + rank)
-        return acc[:, :d], acc[:, d:]
-
-    current = vectors.select(*key_list, "features").withColumn(
-        "w", F.lit(None).cast("array<double>")).mapInPandas(passes(init_step), schema).persist(
-        StorageLevel.DISK_ONLY)
-    wtx, wtw = sums(current)
-    losses = []
+        shares = frame.where(F.col("share").isNotNull()).select("share").rdd.map(
+            lambda r: bytes(r[0]))
+        acc = np.frombuffer(shares.treeReduce(add, depth=2)).reshape(rank, 2 * d + 1)
+        return acc[:, :d], acc[:, d:2 * d], float(acc[:, 2 * d].sum())
+
     slots = [slot_a, slot_b]
+    bc = spark.sparkContext.broadcast(h)
+    current = (vectors.select(*key_list, "features")
+               .withColumn("w", F.lit(None).cast("array<double>"))
+               .mapInPandas(make_pass(bc, True), schema).persist(StorageLevel.DISK_ONLY))
+    wtx, wtwh, fit = sums(current)
+    bc.unpersist()
+    losses = []
     err0 = prev = None
     for it in range(1, max_iter + 1):
-        loss = xx - 2.0 * np.sum(h * wtx) + np.sum(h * (wtw @ h))
-        losses.append(max(loss, 0.0))
-        h = h * wtx / (wtw @ h + eps)
+        losses.append(max(xx - 2.0 * float(np.sum(h * wtx)) + fit, 0.0))
+        h = h * wtx / (wtwh + eps)
         bc = spark.sparkContext.broadcast(h)
-
-        def w_step(pdf, x, bc=bc):
-            hh = bc.value
-            w = np.stack(pdf["w"].to_numpy())
-            # W <- W * (X H^T) / (W H H^T)
-            return w * (x @ hh.T) / (w @ (hh @ hh.T) + eps)
-
-        rows = current.where(F.col("part").isNull())
-        nxt = rows.mapInPandas(passes(w_step), schema).persist(StorageLevel.DISK_ONLY)
+        rows = current.where(F.col("share").isNull())
+        nxt = rows.mapInPandas(make_pass(bc, False), schema).persist(StorageLevel.DISK_ONLY)
         if it % check_every == 0:
             slot = slots[(it // check_every) % 2]
             nxt.write.mode("overwrite").parquet(slot)
             nxt.unpersist()
             nxt = spark.read.parquet(slot).persist(StorageLevel.DISK_ONLY)
-        wtx, wtw = sums(nxt)
+        wtx, wtwh, fit = sums(nxt)
         current.unpersist()
         bc.unpersist()
         current = nxt
@@ -330,42 +332,9 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, max_iter: int, tol: float,
             if prev is not None and err0 > 0 and (prev - err) / err0 < tol:
                 break
             prev = err
-    final = max(1, len(losses)) // check_every
+    final = len(losses) // check_every
     slot = slots[(final + 1) % 2]
-    current.where(F.col("part").isNull()).drop("part").write.mode("overwrite").parquet(slot)
+    (current.where(F.col("share").isNull()).select(*key_list, "features", "w")
+     .write.mode("overwrite").parquet(slot))
     current.unpersist()
     return spark.read.parquet(slot), h, losses
-
-
-def _gram_sums(w_df: DataFrame, rank: int, d: int):
-    """W^T X and W^T W summed over all rows.
-
-    Each task sums its rows into one rank x (d + rank) matrix; the partial matrices are
-    added pairwise in a tree on the executors, as Spark's own linear-algebra aggregations
-    do, so the driver receives one model-sized matrix however many tasks there are.
-    """
-    width = d + rank
-
-    def run(batches):
-        acc = np.zeros((rank, width))
-        seen = False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            seen = True
-            x = np.stack(pdf["features"].to_numpy())
-            w = np.stack(pdf["w"].to_numpy())
-            acc[:, :d] += w.T @ x
-            acc[:, d:] += w.T @ w
-        if seen:
-            yield pd.DataFrame({"part": [acc.tobytes()]})
-
-    def add(a: bytes, b: bytes) -> bytes:
-        return (np.frombuffer(a) + np.frombuffer(b)).tobytes()
-
-    parts = w_df.select("features", "w").mapInPandas(run, "part binary").rdd.map(
-        lambda r: bytes(r[0]))
-    if parts.isEmpty():
-        return np.zeros((rank, d)), np.zeros((rank, rank))
-    acc = np.frombuffer(parts.treeReduce(add, depth=2)).reshape(rank, width)
-    return acc[:, :d].copy(), acc[:, d:].copy()
