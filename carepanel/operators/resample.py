@@ -30,78 +30,96 @@ def _per_time(readings: DataFrame) -> DataFrame:
             .withColumn("offset_us", F.pmod(epoch_micros("charttime"), F.lit(HOUR_US))))
 
 
-def series_grid(readings: DataFrame) -> DataFrame:
-    """Grid hours of every series, with its hourly-spacing flag.
-
-    Columns: stay_id, itemid, abbr, hour, hourly. ``hourly`` is true when the series has at
-    least three readings whose consecutive times all differ by exactly one hour: all times
-    distinct, at the same offset within the hour, and spanning (n - 1) hours.
-    """
-    times = _per_time(readings)
-    spans = times.groupBy("stay_id", "itemid", "abbr").agg(
+def _per_hour(readings: DataFrame) -> DataFrame:
+    """One row per series and clock hour holding readings, with everything the hourly
+    samplers need; then clustered by series, at most one row per grid hour."""
+    t = _per_time(readings).withColumn("hour", floor_hour("charttime"))
+    on = F.col("offset_us") == 0
+    known = F.col("vcount") > 0
+    return (t.groupBy("stay_id", "itemid", "abbr", "hour").agg(
         F.sum("copies").alias("n"), F.max("copies").alias("max_copies"),
         F.min("charttime").alias("t0"), F.max("charttime").alias("t1"),
-        F.min("offset_us").alias("off_lo"), F.max("offset_us").alias("off_hi"))
-    span_us = F.timestamp_diff("MICROSECOND", F.col("t0"), F.col("t1"))
-    hourly = ((F.col("n") >= 3) & (F.col("max_copies") == 1)
-              & (F.col("off_lo") == F.col("off_hi"))
-              & (span_us == (F.col("n") - 1) * F.lit(HOUR_US)))
-    spans = spans.select("stay_id", "itemid", "abbr", hourly.alias("hourly"),
-                         floor_hour("t0").alias("first_hour"),
-                         floor_hour("t1").alias("last_hour"))
-    return hour_grid(spans).select("stay_id", "itemid", "abbr", "hour", "hourly")
+        F.min("offset_us").alias("off_lo"), F.max("offset_us").alias("off_hi"),
+        F.sum(F.when(on, F.col("vsum"))).alias("on_sum"),
+        F.sum(F.when(on, F.col("vcount"))).alias("on_count"),
+        F.sum("vsum").alias("all_sum"), F.sum("vcount").alias("all_count"),
+        F.max(F.when(known, F.struct(F.col("charttime").alias("t"),
+                                     (F.col("vsum") / F.col("vcount")).alias("v"))))
+        .alias("latest"))
+        .repartition(*SERIES))
+
+
+def hourly_series(readings: DataFrame) -> DataFrame:
+    """Every grid hour of every series with its exact, mean and as-of samples.
+
+    Input columns: stay_id, itemid, abbr, charttime, value. A series' grid runs from the
+    hour of its first reading to the hour of its last (readings without a value count for
+    the span). Output: stay_id, itemid, abbr, hour, exact, mean, as_of.
+
+    * ``exact``: mean of known values stamped exactly on the hour, other readings
+      discarded; in a series of at least three readings spaced exactly one hour apart,
+      every reading moves to the hour holding it.
+    * ``mean``: mean of all known values within [hour, hour + 1 h).
+    * ``as_of``: the latest known reading at or before the hour (the mean of values that
+      share that time).
+
+    Readings are reduced per (series, time) and per (series, hour) by aggregations that
+    combine partially before each shuffle, then clustered by series once; the grid is made
+    by filling each gap from the row before it, and all later windows reuse the clustering.
+    """
+    ph = _per_hour(readings)
+    series = Window.partitionBy(*SERIES)
+    span_us = F.timestamp_diff("MICROSECOND", F.min("t0").over(series),
+                               F.max("t1").over(series))
+    n = F.sum("n").over(series)
+    hourly = ((n >= 3) & (F.max("max_copies").over(series) == 1)
+              & (F.min("off_lo").over(series) == F.max("off_hi").over(series))
+              & (span_us == (n - 1) * F.lit(HOUR_US)))
+    nxt = F.lead("hour").over(series.orderBy("hour"))
+    last_hour = F.coalesce(F.timestamp_add("HOUR", F.lit(-1), nxt), F.col("hour"))
+    present = ph.withColumns({"_hourly": hourly, "_last": last_hour})
+    exact = F.when(F.col("_hourly"), F.when(F.col("all_count") > 0,
+                                            F.col("all_sum") / F.col("all_count"))) \
+        .otherwise(F.when(F.col("on_count") > 0, F.col("on_sum") / F.col("on_count")))
+    grid = present.select(
+        "stay_id", "itemid", "abbr", F.col("hour").alias("_present"),
+        F.explode(F.sequence(F.col("hour"), F.col("_last"), F.expr("INTERVAL 1 HOUR")))
+        .alias("hour"),
+        exact.alias("_exact"),
+        F.when(F.col("all_count") > 0, F.col("all_sum") / F.col("all_count")).alias("_mean"),
+        F.when(F.col("on_count") > 0, F.col("on_sum") / F.col("on_count")).alias("_on"),
+        F.col("latest.v").alias("_latest"))
+    here = F.col("hour") == F.col("_present")
+    before = series.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    latest_before = F.last(F.when(here, F.col("_latest")), ignorenulls=True).over(before)
+    return grid.select(
+        "stay_id", "itemid", "abbr", "hour",
+        F.when(here, F.col("_exact")).alias("exact"),
+        F.when(here, F.col("_mean")).alias("mean"),
+        F.coalesce(F.when(here, F.col("_on")), latest_before).alias("as_of"))
 
 
-def on_hour_samples(readings: DataFrame) -> DataFrame:
-    """Exact hourly sampling: the mean of known values stamped exactly on each grid hour.
+def series_grid(readings: DataFrame) -> DataFrame:
+    """Grid hours of every series: stay_id, itemid, abbr, hour."""
+    return hourly_series(readings).select("stay_id", "itemid", "abbr", "hour")
 
-    Off-hour readings are discarded, except in series spaced exactly one hour apart, whose
-    readings all move to the hour that holds them. Input columns: stay_id, itemid, abbr,
-    charttime, value. Output: stay_id, itemid, abbr, hour, value.
-    """
-    grid = series_grid(readings)
-    times = _per_time(readings).withColumn("hour", floor_hour("charttime"))
-    flags = grid.select("stay_id", "itemid", "hourly").distinct()
-    placed = (times.join(flags, list(SERIES))
-              .where((F.col("offset_us") == 0) | F.col("hourly"))
-              .groupBy("stay_id", "itemid", "hour")
-              .agg(F.sum("vsum").alias("vsum"), F.sum("vcount").alias("vcount")))
-    return (grid.join(placed, ["stay_id", "itemid", "hour"], "left")
-            .select("stay_id", "itemid", "abbr", "hour",
-                    F.when(F.col("vcount") > 0, F.col("vsum") / F.col("vcount")).alias("value")))
+
+def on_hour_samples(readings: DataFrame) -> DataFrame:
+    """Exact hourly sampling (see :func:`hourly_series`): stay_id, itemid, abbr, hour, value."""
+    return hourly_series(readings).select("stay_id", "itemid", "abbr", "hour",
+                                          F.col("exact").alias("value"))
 
 
 def hourly_mean_samples(readings: DataFrame) -> DataFrame:
     """Hourly sampling by the mean of all known values within [hour, hour + 1 h)."""
-    grid = series_grid(readings)
-    per_hour = (readings.withColumn("hour", floor_hour("charttime"))
-                .groupBy("stay_id", "itemid", "hour")
-                .agg(F.avg("value").alias("value")))
-    return (grid.join(per_hour, ["stay_id", "itemid", "hour"], "left")
-            .select("stay_id", "itemid", "abbr", "hour", "value"))
+    return hourly_series(readings).select("stay_id", "itemid", "abbr", "hour",
+                                          F.col("mean").alias("value"))
 
 
 def hourly_as_of(readings: DataFrame) -> DataFrame:
-    """Hourly sampling by the latest known reading at or before each grid hour.
-
-    A reading first applies to the grid hour at or after its time; per series and such
-    hour only the latest time matters (the mean of its values when several share it). The
-    per-hour result is then carried forward over the grid.
-    """
-    grid = series_grid(readings)
-    known = _per_time(readings).where(F.col("vcount") > 0)
-    applies = F.when(F.col("offset_us") == 0, F.col("charttime")).otherwise(
-        F.timestamp_add("HOUR", F.lit(1), floor_hour("charttime")))
-    latest = (known.withColumn("hour", applies)
-              .groupBy("stay_id", "itemid", "hour")
-              .agg(F.max(F.struct(F.col("charttime").alias("t"),
-                                  (F.col("vsum") / F.col("vcount")).alias("v"))).alias("m"))
-              .select("stay_id", "itemid", "hour", F.col("m.v").alias("at")))
-    w = (Window.partitionBy(*SERIES).orderBy("hour")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (grid.join(latest, ["stay_id", "itemid", "hour"], "left")
-            .select("stay_id", "itemid", "abbr", "hour",
-                    F.last("at", ignorenulls=True).over(w).alias("value")))
+    """Hourly sampling by the latest known reading at or before each grid hour."""
+    return hourly_series(readings).select("stay_id", "itemid", "abbr", "hour",
+                                          F.col("as_of").alias("value"))
 
 
 def forward_fill(samples: DataFrame) -> DataFrame:
