@@ -159,7 +159,8 @@ class Pipeline:
 
     @cached_property
     def ordered_imputed(self) -> DataFrame:
-        return self.save(self.imputed(True), "ordered_imputed_values")
+        """Ordered stay-mean imputation; each job consumes it once, so it is not stored."""
+        return self.imputed(True)
 
     @cached_property
     def hourly_state_panel(self) -> DataFrame:
