@@ -2,14 +2,23 @@
 
 A :class:`Pipeline` builds each shared step once: the onset windows, the rule audit, the
 cohort, the three window extracts, the attributes, the fitted scales and the hourly action
-tables. Steps that several jobs reuse are stored as Parquet under the session's shared
-checkpoint folder (overwritten on every run) and read back, which cuts their lineage; a
-rerun after a stop replaces any partial output.
+tables. Stored steps are written as Parquet under the session's shared checkpoint folder and
+read back, which cuts their lineage.
+
+Each stored table has a marker holding a fingerprint of the input files, the library
+version and the preset. A step whose marker matches is read instead of rebuilt, so jobs over
+unchanged inputs share their stored steps and a DataFrame returned by one job is never
+overwritten under it by the next. The marker is set to "building" before a table is
+overwritten and to the fingerprint after, so a rerun after a stop at any point rebuilds any
+partial output. Setting the session option ``carepanel.reuseStored`` to ``false`` rebuilds
+every step.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +27,25 @@ from carepanel.config import Preset, SEPSIS_PRESET
 from carepanel.operators import actions, cohort as cohort_ops, features, resample, states, windows
 from carepanel.session import store_dir
 from carepanel.sources.dictionary import Dictionary, load_dictionary
-from carepanel.sources.sinks import write_table
-from carepanel.sources.tables import Inputs
+from carepanel.sources.sinks import (
+    files_fingerprint, read_marker, read_stored, write_marker, write_table,
+)
+from carepanel.sources.tables import SCHEMAS, Inputs
+
+# Part of every stored step's fingerprint: bump when a step's output changes meaning.
+STORE_VERSION = "1"
+
+
+def _code_digest() -> str:
+    """Digest of this package's source, so stored steps of other code are not reused."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        digest.update(f.read_bytes())
+    return digest.hexdigest()[:16]
+
+
+CODE_DIGEST = _code_digest()
 
 
 class Pipeline:
@@ -30,6 +56,7 @@ class Pipeline:
         self.preset = preset
         self.inputs = Inputs(spark, data_dir)
         self._store = store
+        self.reuse = spark.conf.get("carepanel.reuseStored", "true").lower() != "false"
 
     # -- locations -------------------------------------------------------------------
     @property
@@ -41,8 +68,27 @@ class Pipeline:
     def path(self, name: str) -> str:
         return f"{self.store}/{name}"
 
+    @cached_property
+    def fingerprint(self) -> str:
+        paths = [f"{self.inputs.data_dir}/{t}.parquet" for t in sorted(SCHEMAS)]
+        files = files_fingerprint(self.spark, paths)
+        preset = hashlib.sha1(repr(self.preset).encode()).hexdigest()[:16]
+        return f"{STORE_VERSION}:{CODE_DIGEST}:{files}:{preset}"
+
+    def current(self, name: str) -> bool:
+        """True when table ``name`` is stored from the same inputs, code and preset."""
+        return self.reuse and read_marker(
+            self.spark, self.path(f"_markers/{name}")) == self.fingerprint
+
     def save(self, df: DataFrame, name: str, partition_by=None, sort_within=None) -> DataFrame:
-        return write_table(df, self.path(name), partition_by, sort_within)
+        """Store ``df`` as table ``name`` unless a stored copy of the same inputs exists."""
+        marker = self.path(f"_markers/{name}")
+        if self.current(name):
+            return read_stored(self.spark, self.path(name), df)
+        write_marker(self.spark, marker, "building")
+        stored = write_table(df, self.path(name), partition_by, sort_within)
+        write_marker(self.spark, marker, self.fingerprint)
+        return stored
 
     # -- dictionary ------------------------------------------------------------------
     @cached_property
@@ -209,6 +255,8 @@ class Pipeline:
     @cached_property
     def state_clusters(self) -> DataFrame:
         """k-means clusters of the feature vectors; the centres are stored for new rows."""
+        if self.current("kmeans_state_clusters"):
+            return self.spark.read.parquet(self.path("kmeans_state_clusters"))
         v = self.feature_vectors
         k = min(self.preset.clusters, states.distinct_vectors(v))
         if k == 0:
@@ -222,6 +270,8 @@ class Pipeline:
     @cached_property
     def state_factors(self) -> DataFrame:
         """Row factors W of the feature matrix; the item factors H are stored beside them."""
+        if self.current("nmf_state_factors"):
+            return self.spark.read.parquet(self.path("nmf_state_factors"))
         w, h, losses = states.nmf_fit(
             self.feature_vectors, self.preset.nmf_rank, self.preset.seed,
             self.preset.nmf_max_iter, self.preset.nmf_tol,

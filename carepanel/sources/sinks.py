@@ -6,6 +6,9 @@ any partial output, and is read back from storage, which cuts the lineage of lat
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,3 +35,31 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -
             else stored[f.name].cast(f.dataType).alias(f.name)
             for f in like.schema.fields])
     return stored
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: names, sizes and modification times.
+
+    Files are listed by Spark's binary-file source without reading their contents.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load(paths).select("path", "length", "modificationTime")
+               .orderBy("path").collect())
+    digest = hashlib.sha1()
+    for r in listing:
+        digest.update(f"{r.path}|{r.length}|{r.modificationTime}\n".encode())
+    return digest.hexdigest()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker written by :func:`write_marker`, or None when there is none."""
+    try:
+        row = spark.read.text(path).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Overwrite the one-line marker at ``path``."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
