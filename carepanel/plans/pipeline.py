@@ -289,6 +289,13 @@ class Pipeline:
                       "fluid_interval_rates", "pressor_interval_durations",
                       "hourly_fluid_actions", "hourly_pressor_actions")
 
+    def register_views(self, names=STORED_OUTPUTS) -> list[str]:
+        """Register stored outputs as session temporary views named after them, for SQL."""
+        attr = {"sepsis_cohort": "cohort"}
+        for name in names:
+            getattr(self, attr.get(name, name)).createOrReplaceTempView(name)
+        return list(names)
+
     def build_all(self) -> DataFrame:
         """Store every output of the preparation and return (output, rows) per table.
 

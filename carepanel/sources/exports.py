@@ -107,3 +107,15 @@ def stage_in_batches(readings: DataFrame, batches: Sequence[Sequence[int]], stag
          .partitionBy("batch").parquet(table))
         spark.createDataFrame([(k,)], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     return spark.read.schema(STAGING_SCHEMA).parquet(table).drop("batch")
+
+
+def write_result_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with ``df`` as CSV with a header row (for sharing result tables)."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))
+
+
+def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a CSV result table with a header row using a declared schema."""
+    return (spark.read.schema(schema).option("header", True)
+            .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))

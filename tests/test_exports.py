@@ -59,3 +59,13 @@ def test_staged_batches_resume_without_duplicates(spark):
     assert again.count() == len(rows)
     fresh = stage_in_batches(readings.where(F.col("itemid") == 1), [[1]], staging, resume=False)
     assert fresh.count() == 3
+
+
+def test_result_csv_round_trip(spark):
+    rows = [(1, datetime(2150, 1, 1, 10, 0, 0, 5), 0.1, "M"), (2, None, None, None)]
+    schema = "stay_id long, hour timestamp_ntz, value double, gender string"
+    path = _scratch(spark)
+    from carepanel.sources.exports import read_result_csv, write_result_csv
+    write_result_csv(spark.createDataFrame(rows, schema), path)
+    back = sorted(map(tuple, read_result_csv(spark, path, schema).collect()), key=str)
+    assert back == sorted(rows, key=str)

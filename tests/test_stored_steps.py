@@ -35,3 +35,13 @@ def test_reuse_rebuild_and_interrupted_write(spark, data_root):
         assert not Pipeline(spark, folder, store=store).current("sepsis_cohort")
     finally:
         spark.conf.unset("carepanel.reuseStored")
+
+
+def test_stored_outputs_as_views(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    store = f"{checkpoint_dir(spark)}/carepanel-test-{uuid.uuid4().hex}"
+    p = Pipeline(spark, folder, store=store)
+    p.register_views(["sepsis_cohort", "window_pressor_doses"])
+    n = spark.sql("SELECT count(*) FROM window_pressor_doses w "
+                  "JOIN sepsis_cohort c USING (stay_id)").first()[0]
+    assert n == p.window_pressor_doses.count()
