@@ -5,13 +5,13 @@ cohort, the three window extracts, the attributes, the fitted scales and the hou
 tables. Stored steps are written as Parquet under the session's shared checkpoint folder and
 read back, which cuts their lineage.
 
-Each stored table has a marker holding a fingerprint of the input files, the library
-version and the preset. A step whose marker matches is read instead of rebuilt, so jobs over
-unchanged inputs share their stored steps and a DataFrame returned by one job is never
-overwritten under it by the next. The marker is set to "building" before a table is
-overwritten and to the fingerprint after, so a rerun after a stop at any point rebuilds any
-partial output. Setting the session option ``carepanel.reuseStored`` to ``false`` rebuilds
-every step.
+Each stored table holds a marker (in its ``_fingerprint`` folder, which table reads ignore)
+with a fingerprint of the input files, the package source and the preset. A step whose
+marker matches is read instead of rebuilt, so jobs over unchanged inputs share their stored
+steps and a DataFrame returned by one job is never overwritten under it by the next.
+Overwriting a table removes its marker with it and the marker is written last, so a rerun
+after a stop at any point rebuilds any partial output. Setting the session option
+``carepanel.reuseStored`` to ``false`` rebuilds every step.
 """
 
 from __future__ import annotations
@@ -75,19 +75,19 @@ class Pipeline:
         preset = hashlib.sha1(repr(self.preset).encode()).hexdigest()[:16]
         return f"{STORE_VERSION}:{CODE_DIGEST}:{files}:{preset}"
 
+    def marker(self, name: str) -> str:
+        return self.path(f"{name}/_fingerprint")
+
     def current(self, name: str) -> bool:
         """True when table ``name`` is stored from the same inputs, code and preset."""
-        return self.reuse and read_marker(
-            self.spark, self.path(f"_markers/{name}")) == self.fingerprint
+        return self.reuse and read_marker(self.spark, self.marker(name)) == self.fingerprint
 
     def save(self, df: DataFrame, name: str, partition_by=None, sort_within=None) -> DataFrame:
         """Store ``df`` as table ``name`` unless a stored copy of the same inputs exists."""
-        marker = self.path(f"_markers/{name}")
         if self.current(name):
             return read_stored(self.spark, self.path(name), df)
-        write_marker(self.spark, marker, "building")
         stored = write_table(df, self.path(name), partition_by, sort_within)
-        write_marker(self.spark, marker, self.fingerprint)
+        write_marker(self.spark, self.marker(name), self.fingerprint)
         return stored
 
     # -- dictionary ------------------------------------------------------------------

@@ -13,7 +13,7 @@ def test_reuse_rebuild_and_interrupted_write(spark, data_root):
     store = f"{checkpoint_dir(spark)}/carepanel-test-{uuid.uuid4().hex}"
     first = Pipeline(spark, folder, store=store)
     rows = sorted(map(tuple, first.cohort.collect()))
-    marker = f"{store}/_markers/sepsis_cohort"
+    marker = f"{store}/sepsis_cohort/_fingerprint"
     assert read_marker(spark, marker) == first.fingerprint
 
     again = Pipeline(spark, folder, store=store)
@@ -23,8 +23,8 @@ def test_reuse_rebuild_and_interrupted_write(spark, data_root):
     Pipeline(spark, folder, store=store).cohort.count()
     assert sorted(map(tuple, held.collect())) == rows
 
-    # A stop between overwriting the table and recording its fingerprint.
-    write_marker(spark, marker, "building")
+    # A stop after the table was rewritten but before its fingerprint was recorded.
+    write_marker(spark, marker, "unfinished")
     resumed = Pipeline(spark, folder, store=store)
     assert not resumed.current("sepsis_cohort")
     assert sorted(map(tuple, resumed.cohort.collect())) == rows
