@@ -405,6 +405,19 @@ TEMPERATURE_UNIT_MERGE = _GRID + """SELECT stay_id, hour,
     AND (max(value) FILTER (WHERE abbr = 'TemperatureC')) IS NOT NULL AS from_celsius
 FROM interp WHERE abbr IN ('TemperatureF', 'TemperatureC') GROUP BY stay_id, hour"""
 
+PANEL_FEATURE_VECTORS = _GRID[:-1] + _ATTRS + """, ordered AS (
+  SELECT pi.stay_id, pi.hour, pi.abbr, pi.ordinal,
+         coalesce(i.value, CASE WHEN pi.first_ordinal <= pi.ordinal THEN m.m END) AS value
+  FROM panel_items pi
+  LEFT JOIN interp i ON pi.stay_id = i.stay_id AND pi.itemid = i.itemid AND pi.hour = i.hour
+  LEFT JOIN stay_means m ON pi.stay_id = m.stay_id AND pi.itemid = m.itemid)
+SELECT o.stay_id, o.hour,
+  list_concat(list(coalesce(o.value, 0.0) ORDER BY o.ordinal)
+                FILTER (WHERE o.abbr <> 'TemperatureC'),
+              [coalesce(CAST(a.gender_n AS DOUBLE), 0.0), coalesce(a.age_n, 0.0)]) AS features
+FROM ordered o LEFT JOIN attrs a ON o.stay_id = a.stay_id
+GROUP BY o.stay_id, o.hour, a.gender_n, a.age_n"""
+
 # Actions ------------------------------------------------------------------------------
 
 FLUID_INTERVAL_RATES = _ACTIONS + """SELECT stay_id, abbr, starttime, endtime, amount, duration,
