@@ -27,6 +27,7 @@ from carepanel.config import Preset, SEPSIS_PRESET
 from carepanel.operators import actions, cohort as cohort_ops, features, resample, states, windows
 from carepanel.session import store_dir
 from carepanel.sources.dictionary import Dictionary, load_dictionary
+from carepanel.sources.exports import export_by_item
 from carepanel.sources.sinks import (
     files_fingerprint, read_marker, read_stored, write_marker, write_table,
 )
@@ -186,6 +187,18 @@ class Pipeline:
         return self.save(ordered, "scaled_state_readings", partition_by=["abbr"],
                          sort_within=["abbr", "charttime"])
 
+    def export_items(self) -> str:
+        """Folder of per-item CSV exports of the scaled readings, one folder per kept item.
+
+        Re-exported only when the stored export is not from the same inputs; exporting
+        overwrites the folder, which also removes its marker until all items are written.
+        """
+        root = self.path("item_exports")
+        if not self.current("item_exports"):
+            export_by_item(self.scaled_state_readings, root, [a for _, a, _ in self.covered_list])
+            write_marker(self.spark, self.marker("item_exports"), self.fingerprint)
+        return root
+
     # -- hourly states ---------------------------------------------------------------
     @cached_property
     def on_hour_samples(self) -> DataFrame:

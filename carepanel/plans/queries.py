@@ -15,7 +15,7 @@ from carepanel.operators import actions, cohort as cohort_ops, features, reports
 from carepanel.operators.windows import anchor_windows as _anchor_windows
 from carepanel.plans.pipeline import Pipeline
 from carepanel.sources.dictionary import dictionary_frame
-from carepanel.sources.exports import export_by_item, read_item_exports, stage_in_batches
+from carepanel.sources.exports import read_item_exports, stage_in_batches
 from carepanel.sources.tables import Inputs
 
 
@@ -366,17 +366,13 @@ def reading_batches_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_readings_item_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled readings exported as one time-ordered folder per kept item."""
     p = Pipeline(spark, data_dir)
-    scaled = p.scaled_state_readings
-    export_by_item(scaled, p.path("item_exports"), [a for _, a, _ in p.covered_list])
-    return scaled.select("abbr", "stay_id", "charttime", "value")
+    p.export_items()
+    return p.scaled_state_readings.select("abbr", "stay_id", "charttime", "value")
 
 
 def item_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item exports read back with the label taken from each folder name."""
-    p = Pipeline(spark, data_dir)
-    export_by_item(p.scaled_state_readings, p.path("item_exports"),
-                   [a for _, a, _ in p.covered_list])
-    return read_item_exports(spark, p.path("item_exports"))
+    return read_item_exports(spark, Pipeline(spark, data_dir).export_items())
 
 
 def trajectory_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
