@@ -88,7 +88,9 @@ class Pipeline:
         if self.current(name):
             return read_stored(self.spark, self.path(name), df)
         stored = write_table(df, self.path(name), partition_by, sort_within)
-        write_marker(self.spark, self.marker(name), self.fingerprint)
+        if self.reuse:
+            # Without reuse the rewritten table keeps no marker and is rebuilt next time.
+            write_marker(self.spark, self.marker(name), self.fingerprint)
         return stored
 
     # -- dictionary ------------------------------------------------------------------
@@ -196,7 +198,8 @@ class Pipeline:
         root = self.path("item_exports")
         if not self.current("item_exports"):
             export_by_item(self.scaled_state_readings, root, [a for _, a, _ in self.covered_list])
-            write_marker(self.spark, self.marker("item_exports"), self.fingerprint)
+            if self.reuse:
+                write_marker(self.spark, self.marker("item_exports"), self.fingerprint)
         return root
 
     # -- hourly states ---------------------------------------------------------------
