@@ -93,8 +93,16 @@ def multi_episode_patients(onsets: DataFrame) -> DataFrame:
 
 def rule_flags(onsets: DataFrame, windows: DataFrame, stay_hours: DataFrame,
                readings: DataFrame, ages: DataFrame, stays: DataFrame, patients: DataFrame,
-               preset: Preset = SEPSIS_PRESET) -> DataFrame:
-    """One row per onset row: stay_id, subject_id and the six rule flags (never NULL)."""
+               preset: Preset = SEPSIS_PRESET, onset_col: str = "suspected_infection_time",
+               ) -> DataFrame:
+    """One row per onset row: stay_id, subject_id and the six rule flags (never NULL).
+
+    Every lookup has one row per key before it is joined to the onset rows: short and
+    gapped stays, patients with an adult admission or a stay in the target unit, each
+    patient's first and latest episode, and each patient's date of death (the patient table
+    has one row per patient). The death rule
+    then compares the date with the row's own window.
+    """
     short = short_stays(stay_hours, preset).select("stay_id", F.lit(True).alias("short_stay"))
     gapped = (window_reading_gaps(readings, windows, preset)
               .where("gapped").select("stay_id", F.lit(True).alias("gapped")))
@@ -102,23 +110,22 @@ def rule_flags(onsets: DataFrame, windows: DataFrame, stay_hours: DataFrame,
               .withColumn("adult", F.lit(True)))
     in_unit = (stays.where(F.col("first_careunit") == F.lit(preset.target_unit))
                .select("subject_id").distinct().withColumn("in_unit", F.lit(True)))
-    episodes = first_and_latest(onsets)
-    latest = (episodes.select("subject_id", F.col("latest_stay_id").alias("stay_id"))
-              .join(windows.select("stay_id", "hi"), "stay_id")
-              .join(patients.select("subject_id", "dod").where(F.col("dod").isNotNull()),
-                    "subject_id"))
-    dod = F.col("dod").cast("timestamp_ntz")
-    died = (latest.where((dod >= F.col("hi"))
-                         & (dod <= shift_hours("hi", preset.death_horizon_hours)))
-            .select("stay_id", F.lit(True).alias("death_after_window")))
-    base = onsets.select("stay_id", "subject_id")
+    episodes = first_and_latest(onsets, onset_col).select(
+        "subject_id", "first_stay_id", "latest_stay_id")
+    # One row per patient, so joining the dates of death cannot multiply onset rows.
+    deaths = patients.where(F.col("dod").isNotNull()).select("subject_id", "dod")
+    base = onsets.select("stay_id", "subject_id",
+                         shift_hours(onset_col, preset.hours_after).alias("hi"))
     flagged = (base
                .join(short, "stay_id", "left")
                .join(gapped, "stay_id", "left")
                .join(adults, "subject_id", "left")
                .join(in_unit, "subject_id", "left")
-               .join(episodes.select("subject_id", "first_stay_id"), "subject_id", "left")
-               .join(died, "stay_id", "left"))
+               .join(episodes, "subject_id", "left")
+               .join(deaths, "subject_id", "left"))
+    dod = F.col("dod").cast("timestamp_ntz")
+    died = ((F.col("stay_id") == F.col("latest_stay_id")) & (dod >= F.col("hi"))
+            & (dod <= shift_hours("hi", preset.death_horizon_hours)))
     return flagged.select(
         "stay_id", "subject_id",
         F.coalesce("short_stay", F.lit(False)).alias("short_stay"),
@@ -126,7 +133,7 @@ def rule_flags(onsets: DataFrame, windows: DataFrame, stay_hours: DataFrame,
         F.col("adult").isNull().alias("no_adult_admission"),
         F.col("in_unit").isNull().alias("no_target_unit"),
         (F.col("first_stay_id") != F.col("stay_id")).alias("not_first_episode"),
-        F.coalesce("death_after_window", F.lit(False)).alias("death_after_window"),
+        F.coalesce(died, F.lit(False)).alias("death_after_window"),
     )
 
 
