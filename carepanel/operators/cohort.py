@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepanel.config import Preset, SEPSIS_PRESET
-from carepanel.functions.time import HOUR_US, epoch_micros, floor_hour, shift_hours
+from carepanel.functions.time import epoch_micros, floor_hour, shift_hours
 from carepanel.operators.windows import events_in_window
 
 FLAGS = ("short_stay", "gapped", "no_adult_admission", "no_target_unit",

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from carepanel.config import Preset, SEPSIS_PRESET
 from carepanel.functions.time import HOUR_US, epoch_micros, floor_hour
-from carepanel.operators.intervals import hour_grid
 
 SERIES = ("stay_id", "itemid")
 

@@ -6,7 +6,6 @@ All rows are invented for these tests.
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from carepanel.config import SEPSIS_PRESET
 from carepanel.functions.values import discretize
