@@ -7,13 +7,13 @@ per stay (and fluid), at most the window's span in hours long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepanel.config import Preset, SEPSIS_PRESET
 from carepanel.functions.time import minutes_between
 from carepanel.functions.values import discretize
-from carepanel.operators.intervals import hour_grid, overlap_hours, tick_hours
+from carepanel.operators.intervals import overlap_hours, tick_hours
 
 DOSE = "norepinephrine_equivalent_dose"
 # Volumes are sums of per-minute shares; rounding before binning keeps 12.5 at level 2.
@@ -66,21 +66,38 @@ def hourly_peaks(window_doses: DataFrame) -> DataFrame:
             .agg(F.max(DOSE).alias("peak_dose"), F.sum("ticks").cast("long").alias("ticks")))
 
 
+def _fill_hours(per_hour: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Every hour from the first to the last hour of each key group, keeping ``columns``
+    on hours that had rows and NULL in between.
+
+    ``per_hour`` must be clustered by the first key; each row expands to the hours up to
+    the next row of its group, so no grid is built and no join is needed.
+    """
+    group = Window.partitionBy(*keys).orderBy("hour")
+    until = F.coalesce(F.timestamp_add("HOUR", F.lit(-1), F.lead("hour").over(group)),
+                       F.col("hour"))
+    expanded = per_hour.withColumn("_until", until).select(
+        *keys, F.col("hour").alias("_present"), *columns,
+        F.explode(F.sequence(F.col("hour"), F.col("_until"), F.expr("INTERVAL 1 HOUR")))
+        .alias("hour"))
+    here = F.col("hour") == F.col("_present")
+    return expanded.select(*keys, "hour", *[F.when(here, F.col(c)).alias(c) for c in columns])
+
+
 def hourly_pressor_actions(window_doses: DataFrame, preset: Preset = SEPSIS_PRESET) -> DataFrame:
     """Every hour from a stay's first to its last tick: peak rate (0 if none) and its level.
 
-    Ticks with an unknown rate still extend the span. Columns: stay_id, starttime,
-    norepinephrine_equivalent_dose, Discretized_vasopressors.
+    Ticks with an unknown rate still extend the span. The per-hour peaks (at most one row
+    per hour of the window) are clustered by stay once and the hours between them filled.
+    Columns: stay_id, starttime, norepinephrine_equivalent_dose, Discretized_vasopressors.
     """
     per_hour = (tick_hours(window_doses)
-                .groupBy("stay_id", "hour").agg(F.max(DOSE).alias("peak")))
-    spans = per_hour.groupBy("stay_id").agg(F.min("hour").alias("first_hour"),
-                                            F.max("hour").alias("last_hour"))
-    grid = hour_grid(spans).select("stay_id", "hour")
+                .groupBy("stay_id", "hour").agg(F.max(DOSE).alias("peak"))
+                .repartition("stay_id"))
+    filled = _fill_hours(per_hour, ["stay_id"], ["peak"])
     dose = F.coalesce(F.col("peak"), F.lit(0.0))
-    return (grid.join(per_hour, ["stay_id", "hour"], "left")
-            .select("stay_id", F.col("hour").alias("starttime"), dose.alias(DOSE),
-                    discretize(dose, preset.pressor_edges).alias("Discretized_vasopressors")))
+    return filled.select("stay_id", F.col("hour").alias("starttime"), dose.alias(DOSE),
+                         discretize(dose, preset.pressor_edges).alias("Discretized_vasopressors"))
 
 
 def hourly_fluid_actions(rates: DataFrame, preset: Preset = SEPSIS_PRESET,
@@ -90,18 +107,20 @@ def hourly_fluid_actions(rates: DataFrame, preset: Preset = SEPSIS_PRESET,
 
     With ``how='inner'`` only hours inside the span of every fluid are kept (a stay that
     lacks a fluid has no rows); ``how='outer'`` keeps the union, missing fluids as 0.
-    Columns: starttime, one ``<fluid>_per_hour`` per fluid (sorted by name),
-    IV_fluid_bolus_per_hour, Discretized_IV_fluid_bolus, stay_id.
+    Per-hour volumes are clustered by stay once; filling each fluid's span and pivoting
+    the fluids into columns then need no further shuffle. Columns: starttime, one
+    ``<fluid>_per_hour`` per fluid (sorted by name), IV_fluid_bolus_per_hour,
+    Discretized_IV_fluid_bolus, stay_id.
     """
+    if how not in ("inner", "outer"):
+        raise ValueError("how must be 'inner' or 'outer'")
     fluids = sorted(preset.fluids)
     vpm = F.col("value_per_minute")
     per_hour = (tick_hours(rates.where(F.col("abbr").isin(fluids)))
                 .groupBy("stay_id", "abbr", "hour")
-                .agg(F.sum(F.when(vpm.isNotNull(), F.col("ticks") * vpm)).alias("volume")))
-    spans = per_hour.groupBy("stay_id", "abbr").agg(F.min("hour").alias("first_hour"),
-                                                    F.max("hour").alias("last_hour"))
-    filled = (hour_grid(spans).select("stay_id", "abbr", "hour")
-              .join(per_hour, ["stay_id", "abbr", "hour"], "left")
+                .agg(F.sum(F.when(vpm.isNotNull(), F.col("ticks") * vpm)).alias("volume"))
+                .repartition("stay_id"))
+    filled = (_fill_hours(per_hour, ["stay_id", "abbr"], ["volume"])
               .withColumn("volume", F.coalesce("volume", F.lit(0.0))))
     wide = (filled.groupBy("stay_id", "hour").pivot("abbr", fluids)
             .agg(F.first("volume")))
@@ -111,8 +130,6 @@ def hourly_fluid_actions(rates: DataFrame, preset: Preset = SEPSIS_PRESET,
         for c in cols.values():
             present = c.isNotNull() if present is None else present & c.isNotNull()
         wide = wide.where(present)
-    elif how != "outer":
-        raise ValueError("how must be 'inner' or 'outer'")
     total = None
     for c in cols.values():
         v = F.coalesce(c, F.lit(0.0))
