@@ -67,3 +67,25 @@ def test_window_readings_append_exactly_once(spark):
                                     f"{root}/ckpt")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [(1, t, 7, 1.0), (1, t, 7, 1.0), (2, t, 8, None)]
+
+
+def test_item_coverage_counts_each_stay_once(spark):
+    root = _root(spark)
+    t = datetime(2150, 1, 1, 9)
+    schema = SCHEMAS["chart_readings"]
+    first = [(1, 1, 1, None, t, t, 7, "1", 1.0, None, None)]
+    # Repeats, a late reading of a covered pair, and a reading outside the window.
+    later = [(1, 1, 1, None, t, t, 7, "1", 1.0, None, None),
+             (1, 1, 1, None, t + timedelta(hours=5), t, 7, "1", 2.0, None, None),
+             (2, 2, 2, None, t, t, 7, "1", 3.0, None, None),
+             (2, 2, 2, None, t + timedelta(days=3), t, 8, "1", 3.0, None, None)]
+    for part in (first, later):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{root}/src")
+        stream = jobs.arriving(spark, f"{root}/src", "chart_readings", 1)
+        jobs.item_coverage_stream(stream, _windows(spark), [7, 8], f"{root}/table",
+                                  f"{root}/ckpt")
+    counts = spark.read.parquet(f"{root}/table")
+    items = spark.createDataFrame([(7, "A", 1), (8, "B", 2)], "itemid long, abbr string, ordinal int")
+    cohort = spark.createDataFrame([(1,), (2,)], "stay_id long")
+    got = {r.itemid: (r.stays, r.share) for r in jobs.coverage_result(counts, items, cohort).collect()}
+    assert got == {7: (2, 1.0), 8: (0, 0.0)}
