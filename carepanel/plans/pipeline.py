@@ -50,6 +50,12 @@ CODE_DIGEST = _code_digest()
 
 
 class Pipeline:
+    """Shared steps of one run over ``data_dir``; each property is built at most once.
+
+    ``store`` overrides the folder for stored steps (default: one folder per input folder
+    under ``spark.checkpoint.dir``).
+    """
+
     def __init__(self, spark: SparkSession, data_dir: str, preset: Preset = SEPSIS_PRESET,
                  store: str | None = None):
         self.spark = spark
@@ -58,6 +64,7 @@ class Pipeline:
         self.inputs = Inputs(spark, data_dir)
         self._store = store
         self.reuse = spark.conf.get("carepanel.reuseStored", "true").lower() != "false"
+        self.nmf_losses: list[float] | None = None
 
     # -- locations -------------------------------------------------------------------
     @property
