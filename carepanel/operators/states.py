@@ -210,10 +210,18 @@ def label_rows(vectors: DataFrame, centres: np.ndarray, keys: Sequence[str] = ("
 
 
 def centres_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
+    """Centres as a table (cluster, centroid) for storing beside the labels."""
     rows = [(i, [float(v) for v in c]) for i, c in enumerate(centres)]
     return spark.createDataFrame(rows, "cluster int, centroid array<double>")
 
 
+def centres_array(stored: DataFrame) -> np.ndarray:
+    """Stored centres (cluster, centroid) back as a k x d array, to label new rows with
+    :func:`label_rows`. The table has one row per cluster, a model-sized read."""
+    rows = sorted(stored.select("cluster", "centroid").collect(), key=lambda r: r.cluster)
+    return np.array([r.centroid for r in rows], dtype=float)
+
+
 # -- non-negative matrix factorisation ----------------------------------------------------
 
 def _row_seed(keys: pd.DataFrame, seed: int) -> np.ndarray:

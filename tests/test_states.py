@@ -20,7 +20,9 @@ def test_kmeans_recovers_planted_clusters_and_satisfies_laws(spark):
     v = _vectors(spark, points)
     found, sse = states.kmeans_fit(v, 3, seed=0, restarts=2, max_iter=50)
     assert sorted(map(tuple, np.round(found))) == sorted(map(tuple, centres))
-    labelled = states.label_rows(v, found).collect()
+    stored = states.centres_array(states.centres_frame(spark, found))
+    assert np.array_equal(stored, found)
+    labelled = states.label_rows(v, stored).collect()
     assert {r.cluster for r in labelled} == {0, 1, 2}
     by = {}
     for r in labelled:
