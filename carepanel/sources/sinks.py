@@ -10,6 +10,7 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -40,15 +41,17 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths``: names, sizes and modification times.
 
-    Files are listed by Spark's binary-file source without reading their contents.
+    Files are listed by Spark's binary-file source without reading their contents, and the
+    digest is one aggregated row (file count, bytes, newest time and an order-independent
+    XOR of per-file hashes), so the listing itself never reaches the driver.
     """
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(paths).select("path", "length", "modificationTime")
-               .orderBy("path").collect())
-    digest = hashlib.sha1()
-    for r in listing:
-        digest.update(f"{r.path}|{r.length}|{r.modificationTime}\n".encode())
-    return digest.hexdigest()
+    r = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+         .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
+              F.max("modificationTime").alias("newest"),
+              F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mix"))
+         .first())
+    text = f"{r['files']}|{r['bytes']}|{r['newest']}|{r['mix']}"
+    return hashlib.sha1(text.encode()).hexdigest()
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
