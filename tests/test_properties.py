@@ -50,3 +50,31 @@ def test_overlap_shares_add_up_to_length(spark, rows):
             assert abs(total[i] - (e - s).total_seconds()) < 1e-6
         else:
             assert i not in total
+
+
+def test_reading_gaps_on_a_skewed_stay_match_brute_force(spark):
+    import random
+
+    from carepanel.operators.cohort import reading_gaps
+
+    rng = random.Random(3)
+    start = datetime(2150, 1, 1)
+    rows = []
+    # One stay holds most rows, with repeated times; the others have a few or one.
+    for _ in range(3000):
+        rows.append((1, start + timedelta(seconds=rng.randrange(0, 72 * 3600, 7))))
+    rows += [(1, start + timedelta(hours=30))] * 50
+    rows += [(2, start + timedelta(hours=h)) for h in (1, 9, 9, 20)]
+    rows += [(3, start + timedelta(hours=5))]
+    readings = spark.createDataFrame(rows, "stay_id long, charttime timestamp_ntz")
+    windows = spark.createDataFrame(
+        [(s, start, start + timedelta(hours=72)) for s in (1, 2, 3)],
+        "stay_id long, lo timestamp_ntz, hi timestamp_ntz")
+    got = {r.stay_id: (r.readings, r.max_gap_seconds)
+           for r in reading_gaps(readings, windows).collect()}
+    want = {}
+    for s in (1, 2, 3):
+        times = sorted(t for k, t in rows if k == s)
+        gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
+        want[s] = (len(times), max(gaps) if gaps else None)
+    assert got == want
