@@ -418,6 +418,38 @@ SELECT o.stay_id, o.hour,
 FROM ordered o LEFT JOIN attrs a ON o.stay_id = a.stay_id
 GROUP BY o.stay_id, o.hour, a.gender_n, a.age_n"""
 
+_PANEL_ORDERED = """, ordered AS (
+  SELECT pi.stay_id, pi.hour, pi.abbr,
+         coalesce(i.value, CASE WHEN pi.first_ordinal <= pi.ordinal THEN m.m END) AS value
+  FROM panel_items pi
+  LEFT JOIN interp i ON pi.stay_id = i.stay_id AND pi.itemid = i.itemid AND pi.hour = i.hour
+  LEFT JOIN stay_means m ON pi.stay_id = m.stay_id AND pi.itemid = m.itemid),
+unit_merge AS (SELECT count(*) > 0 AS merge_on FROM covered WHERE abbr = 'PH_A'),
+temp_f AS (
+  SELECT stay_id, hour, 'TemperatureF' AS abbr,
+         CASE WHEN (SELECT merge_on FROM unit_merge)
+              THEN coalesce(max(value) FILTER (WHERE abbr = 'TemperatureF'),
+                            max(value) FILTER (WHERE abbr = 'TemperatureC') * 9.0 / 5.0 + 32.0)
+              ELSE max(value) FILTER (WHERE abbr = 'TemperatureF') END AS value
+  FROM ordered WHERE abbr IN ('TemperatureF', 'TemperatureC')
+  GROUP BY stay_id, hour
+  HAVING (SELECT count(*) FROM covered WHERE abbr IN ('TemperatureF', 'PH_A')) > 0),
+merged AS (
+  SELECT stay_id, hour, abbr, value FROM ordered
+  WHERE abbr NOT IN ('TemperatureF', 'TemperatureC')
+  UNION ALL SELECT stay_id, hour, abbr, value FROM temp_f
+  UNION ALL SELECT stay_id, hour, abbr, value FROM ordered
+  WHERE abbr = 'TemperatureC' AND NOT (SELECT merge_on FROM unit_merge))
+"""
+
+HOURLY_STATE_PANEL = _GRID[:-1] + _PANEL_ORDERED + """SELECT hour AS chartdatetime, * EXCLUDE (hour)
+FROM (PIVOT merged ON abbr USING first(value) GROUP BY stay_id, hour)"""
+
+PANEL_WITH_ATTRIBUTES = _GRID[:-1] + _ATTRS[:-1] + _PANEL_ORDERED + """SELECT p.hour AS chartdatetime,
+  p.* EXCLUDE (hour), a.age, a.gender, a.dod, a.dod_b, a.gender_n, a.age_n
+FROM (PIVOT merged ON abbr USING first(value) GROUP BY stay_id, hour) p
+LEFT JOIN attrs a ON p.stay_id = a.stay_id"""
+
 # Actions ------------------------------------------------------------------------------
 
 FLUID_INTERVAL_RATES = _ACTIONS + """SELECT stay_id, abbr, starttime, endtime, amount, duration,
