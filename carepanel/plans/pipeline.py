@@ -17,6 +17,8 @@ after a stop at any point rebuilds any partial output. Setting the session optio
 from __future__ import annotations
 
 import hashlib
+import threading
+from collections import defaultdict
 from functools import cached_property
 from pathlib import Path
 
@@ -48,6 +50,16 @@ def _code_digest() -> str:
 
 CODE_DIGEST = _code_digest()
 
+# Jobs on several threads of one application build a stored step one at a time; the later
+# ones then find it current and read it.
+_STEP_LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+_LOCKS_GUARD = threading.Lock()
+
+
+def _step_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _STEP_LOCKS[path]
+
 
 class Pipeline:
     """Shared steps of one run over ``data_dir``; each property is built at most once.
@@ -92,13 +104,14 @@ class Pipeline:
 
     def save(self, df: DataFrame, name: str, partition_by=None, sort_within=None) -> DataFrame:
         """Store ``df`` as table ``name`` unless a stored copy of the same inputs exists."""
-        if self.current(name):
-            return read_stored(self.spark, self.path(name), df)
-        stored = write_table(df, self.path(name), partition_by, sort_within)
-        if self.reuse:
-            # Without reuse the rewritten table keeps no marker and is rebuilt next time.
-            write_marker(self.spark, self.marker(name), self.fingerprint)
-        return stored
+        with _step_lock(self.path(name)):
+            if self.current(name):
+                return read_stored(self.spark, self.path(name), df)
+            stored = write_table(df, self.path(name), partition_by, sort_within)
+            if self.reuse:
+                # Without reuse the rewritten table keeps no marker and is rebuilt next time.
+                write_marker(self.spark, self.marker(name), self.fingerprint)
+            return stored
 
     # -- dictionary ------------------------------------------------------------------
     @cached_property
@@ -203,10 +216,12 @@ class Pipeline:
         overwrites the folder, which also removes its marker until all items are written.
         """
         root = self.path("item_exports")
-        if not self.current("item_exports"):
-            export_by_item(self.scaled_state_readings, root, [a for _, a, _ in self.covered_list])
-            if self.reuse:
-                write_marker(self.spark, self.marker("item_exports"), self.fingerprint)
+        scaled, items = self.scaled_state_readings, [a for _, a, _ in self.covered_list]
+        with _step_lock(root):
+            if not self.current("item_exports"):
+                export_by_item(scaled, root, items)
+                if self.reuse:
+                    write_marker(self.spark, self.marker("item_exports"), self.fingerprint)
         return root
 
     # -- hourly states ---------------------------------------------------------------
