@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 LANES = 8          # 64-bit words per filter block; each key sets one bit in every word
 BLOCKS = 1 << 16   # 4 MB of bits: under 0.1 % false hits up to about 2 million listed keys
+SALTS = 64         # parts into which the URLs under one rule are dealt
 
 
 def with_host_and_path(df: DataFrame, url: str = "url") -> DataFrame:
@@ -93,10 +94,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed_urls: DataFrame, url:
     keys = (pages.select("host", "path").distinct()
             .withColumn("key", F.explode(F.array_compact(
                 F.array(F.concat("host", "path"), *rule_keys)))))
-    hits = possible_hits(keys, bloom_table(listing, blocks=blocks), blocks=blocks)
+    # A rule may hold for a large part of all URLs, so its key is spread over SALTS values. The
+    # key of a whole URL occurs once here.
+    is_rule = F.col("key").endswith("*")
+    hits = possible_hits(keys, bloom_table(listing, blocks=blocks), blocks=blocks).withColumn(
+        "salt", F.when(is_rule, F.pmod(F.xxhash64("host", "path"), F.lit(SALTS))).otherwise(0))
+    listing = listing.withColumn("salt", F.explode(F.when(
+        is_rule, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))))
     best = F.max(F.struct(F.coalesce(F.length("rule"), F.lit(-1)).alias("size"), "rule",
                           "verdict"))
-    judged = (hits.join(listing.hint("shuffle_hash"), "key")
+    judged = (hits.join(listing.hint("shuffle_hash"), ["key", "salt"])
               .groupBy("host", "path").agg(best.alias("best"),
                                            F.bool_or(F.col("rule").isNull()).alias("listed")))
     return (pages.join(judged, ["host", "path"], "left")
