@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepanel.llm import quality, url_filter
+from carepanel.llm import near_dup, packing, quality, tokens, url_filter
 
 # Rules on whole sites and sections: host, path, verdict.
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
               ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
+# Read by each Python worker, which has its own copy of the tokenizer files.
+TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -28,3 +32,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and the quality verdict of every document."""
     return quality.quality_verdicts(table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and how many of its characters fit the token limit."""
+    counts = tokens.prefix_counts(table(spark, data_dir, "documents"), TOKENIZER)
+    return counts.select("doc_id", "n_bytes", "n_tokens",
+                         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+                         tokens.chars_within(TOKEN_LIMIT).alias("chars_within_limit"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, by shingles of four words."""
+    return near_dup.near_duplicates(table(spark, data_dir, "documents"), size=4)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the packed sequences, with a check sum."""
+    pieces = packing.packed_pieces(table(spark, data_dir, "documents"), TOKENIZER)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
