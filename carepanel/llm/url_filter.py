@@ -7,6 +7,8 @@ are surely unlisted and go no further; possible hits are settled by an exact has
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +46,18 @@ def bloom_table(keys: DataFrame, key: str = "key", blocks: int = BLOCKS) -> Data
             .groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(LANES)]))
 
 
-def possible_hits(rows: DataFrame, bloom: DataFrame, key: str = "key",
-                  blocks: int = BLOCKS) -> DataFrame:
-    """Rows whose key may be in the filter; a key that was put in always passes."""
+def possible_hits(rows: DataFrame, bloom: DataFrame, key: str = "key", blocks: int = BLOCKS,
+                  missed: bool = False) -> DataFrame:
+    """Rows whose key may be in the filter; a key that was put in always passes.
+
+    With ``missed``, the other rows: those whose key is surely not in the filter.
+    """
     place, lanes = _key_bits(key)
     found = rows.withColumn("block", F.pmod(place, F.lit(blocks))).join(
-        F.broadcast(bloom), "block")
-    for i, bit in enumerate(lanes):
-        found = found.where(F.col(f"w{i}").bitwiseAND(bit) != 0)
-    return found.select(rows.columns)
+        F.broadcast(bloom), "block", "left")
+    hit = F.coalesce(reduce(Column.__and__, [
+        F.col(f"w{i}").bitwiseAND(bit) != 0 for i, bit in enumerate(lanes)]), F.lit(False))
+    return found.where(~hit if missed else hit).select(rows.columns)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, listed_urls: DataFrame, url: str = "url",
