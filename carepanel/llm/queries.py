@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepanel.llm import near_dup, packing, quality, tokens, url_filter
+from carepanel.llm import near_dup, packing, pii, quality, tokens, url_filter
 
 # Rules on whole sites and sections: host, path, verdict.
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -15,6 +15,9 @@ SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
 TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 
+# Anyone with this key can tell whether a guessed value became a given surrogate.
+SURROGATE_KEY_SETTING = "carepanel.surrogate.key"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -52,3 +55,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.packed_pieces(table(spark, data_dir, "documents"), TOKENIZER)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data and secrets.
+
+    The key is read from the session setting ``carepanel.surrogate.key``; without one, anybody
+    who knows this library can repeat the replacements.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "carepanel")
+    return pii.replace_personal_data(table(spark, data_dir, "documents"), key).select(
+        "doc_id", "text", "n_replaced")
