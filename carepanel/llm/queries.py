@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepanel.llm import near_dup, packing, pii, quality, tokens, url_filter
+from carepanel.llm import (
+    decontaminate, line_dedup, near_dup, packing, pii, quality, tokens, url_filter)
 
 # Rules on whole sites and sections: host, path, verdict.
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -66,3 +67,15 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
     key = spark.conf.get(SURROGATE_KEY_SETTING, "carepanel")
     return pii.replace_personal_data(table(spark, data_dir, "documents"), key).select(
         "doc_id", "text", "n_replaced")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items found in documents, also reworded."""
+    return decontaminate.benchmark_matches(table(spark, data_dir, "documents"),
+                                           table(spark, data_dir, "benchmark"))

@@ -1,10 +1,16 @@
-"""From raw documents to packed training sequences, one stored stage after another."""
+"""From raw documents to packed training sequences, one stored stage after another.
+
+Each stage reads all that the one before it kept. All but the last return the columns of
+``documents``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carepanel.llm import quality
+from carepanel.llm import decontaminate, line_dedup, near_dup, packing, quality
+from carepanel.llm.queries import TOKENIZER, table
 from carepanel.llm.staging import staged
 
 
@@ -14,12 +20,43 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return docs.join(kept, "doc_id", "left_semi")
 
 
-STAGES = [("quality rules", quality_rules)]
+def line_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop repeated lines, and documents of which no word is left."""
+    lines = line_dedup.without_repeated_lines(docs)
+    left = (F.col("n_lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    size = F.when(F.col("n_lines_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
+    return lines.where(left).withColumn("n_chars", size.cast("long")).select(docs.columns)
+
+
+def near_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    kept = near_dup.near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi")
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that contain benchmark items."""
+    found = decontaminate.benchmark_matches(docs, table(spark, data_dir, "benchmark"))
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+
+
+def best_fit_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The token ids of every document and their places in the training sequences."""
+    return packing.packed_pieces(docs, TOKENIZER)
+
+
+STAGES = [
+    ("quality rules", quality_rules),
+    ("line dedup", line_dedup_stage),
+    ("near-duplicates", near_dedup_stage),
+    ("decontamination", decontamination),
+    ("packing", best_fit_packing),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every stage to all that the one before it kept."""
-    docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+    """Apply every stage to ``documents``."""
+    docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
