@@ -3,10 +3,11 @@
 Documents are sets of word shingles, and equal sets are joined first. Each set gets a signature
 of minwise values. In every tree, a node picks one or two places of the signature, and sends a set
 to a child for its value there, so that two sets of the wanted similarity stay together in one
-child on average, and less similar ones part. Small nodes are compared exhaustively. In large
-nodes every set is compared with one leader; sets that are then in one component need no further
-comparison, and what is left either is few enough to compare or branches again. Independent
-trees repeat this. Pairs count only if their full sets are similar enough.
+child on average, and less similar ones part. In every node the sets are first compared with one leader,
+so that a group of many near-copies is connected by a few comparisons each. Small nodes are then
+compared exhaustively, but for sets known to be connected. So are large ones in which few sets are
+left outside the largest component; others branch again. Independent trees repeat this. Pairs
+count only if their full sets are similar enough.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepanel.llm.components import connected_components
+from carepanel.llm.components import connected_components, partial_components
 from carepanel.llm.staging import staged, text_or_empty
 from carepanel.llm.url_filter import bloom_table, possible_hits
 
@@ -153,26 +154,14 @@ def _near(a: str, b: str):
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= FAR
 
 
-def _node_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs with near sketches within nodes of bounded size."""
-    members = rows.groupBy("node").agg(
-        F.sort_array(F.collect_set(F.struct("doc", "sketch"))).alias("members"))
-    return (members.select("members", F.posexplode("members").alias("i", "x"))
-            .select("x", F.explode(F.slice("members", F.col("i") + 2, F.size("members")))
-                    .alias("y"))
-            .where(_near("x.sketch", "y.sketch"))
-            .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")))
-
-
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets share ``percent`` of their union."""
     wanted = staged(pairs.distinct(), "candidates")
     keys = wanted.select(F.col("a").alias("doc_id")).union(wanted.select("b")).distinct()
     # Texts without a candidate are passed over where they are read, not after a shuffle.
     sets = (possible_hits(docs, bloom_table(keys, "doc_id"), "doc_id")
-            .mapInArrow(_sets(size), "doc_id long, shingles array<long>")
-            .dropDuplicates(["doc_id"]))
-    sets = staged(sets.join(keys, "doc_id", "left_semi"), "sets")
+            .mapInArrow(_sets(size), "doc_id long, shingles array<long>"))
+    sets = staged(sets, "sets")
     common = F.size(F.array_intersect("sa", "sb"))
     return (wanted.join(sets.toDF("b", "sb"), "b").join(sets.toDF("a", "sa"), "a")
             .select("a", "b", common.alias("common"),
@@ -185,43 +174,39 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     """Links between documents with different sets, enough to connect every group."""
     rows = _branch_rows(classes.select(F.lit(None).cast("long").alias("node"), "doc",
                                        "signature"))
-    links, depth = None, STEP
+    links, across, depth = None, None, STEP
+    order = F.xxhash64("doc")       # the same for all nodes, so that leaders recur
     while True:
         rows = staged(rows, "nodes")
         nodes = rows.groupBy("node").agg(
             F.count(F.lit(1)).alias("size"),
-            F.min(F.struct(F.xxhash64("node", "doc").alias("h"), "doc", "sketch"))
-            .alias("leader")).where("size > 1")
-        shared = staged(rows.join(nodes, "node"), "shared-nodes")
-        large = shared.where(F.col("size") > SMALL)
-        pairs = _node_pairs(shared.where(F.col("size") <= SMALL)).union(
-            large.where("doc <> leader.doc").where(_near("sketch", "leader.sketch"))
-            .select(F.least("doc", "leader.doc"), F.greatest("doc", "leader.doc")))
+            F.min(F.struct(order.alias("order"), "doc", "sketch")).alias("leader"))
+        shared = staged(rows.join(nodes.where("size > 1"), "node"), "shared-nodes")
+        pairs = (shared.where("doc <> leader.doc").where(_near("sketch", "leader.sketch"))
+                 .select(F.least("doc", "leader.doc").alias("a"),
+                         F.greatest("doc", "leader.doc").alias("b")))
+        pairs = pairs if across is None else pairs.union(across)
         found = staged(similar_pairs(pairs, docs, size, percent), "links")
         links = found if links is None else links.union(found)
-        if large.isEmpty():
-            return links
-
-        parts = connected_components(links)
-        large = staged(large.join(parts, large["doc"] == parts["node"], "left").select(
-            large["node"], "doc", "sketch", "size",
-            F.coalesce("component", "doc").alias("component")), "large-nodes")
-        main = (large.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+
+        parts = partial_components(links)
+        members = shared.join(parts, shared["doc"] == parts["node"], "left").select(
+            shared["node"], "doc", "sketch", "size",
+            F.coalesce("component", "doc").alias("component"))
+        main = (members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("node").agg(F.max(F.struct("n", "component")).alias("main")))
-        large = large.join(main, "node").withColumn("others", F.col("size") - F.col("main.n"))
-        large = large.where("others > 0")
-        done = (F.col("others") <= SMALL) | F.lit(depth >= DEEPEST)
-        few = staged(large.where(done), "few-others")
-        rest = few.where(F.col("component") != F.col("main.component")).select(
+        members = staged(members.join(main, "node").withColumn(
+            "others", F.col("size") - F.col("main.n")).where("others > 0"), "members")
+        done = (F.col("others") < SMALL) | F.lit(depth >= DEEPEST)
+        rest = members.where(done & (F.col("component") != F.col("main.component"))).select(
             "node", F.col("doc").alias("x"), F.col("sketch").alias("sx"),
             F.col("component").alias("cx"))
-        across = (few.join(rest, "node").where(F.col("component") != F.col("cx"))
-                  .where(_near("sketch", "sx"))
+        across = (members.where(done).join(rest, "node")
+                  .where((F.col("component") != F.col("cx")) & _near("sketch", "sx"))
                   .select(F.least("doc", "x").alias("a"), F.greatest("doc", "x").alias("b")))
-        links = links.union(staged(similar_pairs(across, docs, size, percent), "links"))
-        onward = large.where(~done)
+        onward = members.where(~done)
         if onward.isEmpty():
-            return links
+            return links.union(similar_pairs(across, docs, size, percent))
         rows = _branch_rows(onward.select("node", "doc").join(classes, "doc"))
         depth += STEP
 
