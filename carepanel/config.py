@@ -40,15 +40,16 @@ class Preset:
     # Right-closed level edges: level 1 is <= e1, level 2 <= e2, ..., level 5 above e4.
     fluid_edges: tuple[float, ...] = (0.0, 12.5, 45.0, 132.5)          # mL per hour
     pressor_edges: tuple[float, ...] = (0.0, 0.08, 0.22, 0.45)        # mcg/kg/min
+    # Documented median dose of each level.
+    fluid_medians: tuple[float, ...] = (0.0, 7.5, 21.25, 80.0, 236.5)
+    pressor_medians: tuple[float, ...] = (0.0, 0.04, 0.13, 0.27, 0.68)
     # Dictionary shape checked before any job runs.
     state_items: int = 48
     # Discrete states.
     nmf_rank: int = 1250
-    nmf_max_iter: int = 200
     nmf_tol: float = 1e-4
     clusters: int = 1250
     kmeans_restarts: int = 5
-    kmeans_max_iter: int = 300
     seed: int = 0
     # Trial-run sample size.
     sample_stays: int = 100

@@ -101,6 +101,23 @@ def apply_scales(window_readings: DataFrame, scales: DataFrame,
                     min_max(x, F.col("x_min"), F.col("x_max")).alias("value"))
 
 
+def standardized_readings(window_readings: DataFrame, covered: DataFrame,
+                          preset: Preset = SEPSIS_PRESET) -> DataFrame:
+    """Readings of covered items with zero mean and unit sample deviation per item.
+
+    Skewed items are log-transformed first. NULL where an item has no spread. The moments of
+    each item come from partial sums, so frequent items are no single task's work.
+    """
+    x = log_scaled_readings(window_readings, covered, preset)
+    moments = x.groupBy("itemid").agg(
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        (F.min("value") < F.max("value")).alias("varies"))
+    return (x.join(F.broadcast(moments), "itemid")
+            .select("stay_id", "charttime", "itemid", "abbr",
+                    F.when(F.col("varies"), (F.col("value") - F.col("mean")) / F.col("sd"))
+                    .alias("value")))
+
+
 def on_hour_reading_share(window_readings: DataFrame, items: DataFrame) -> DataFrame:
     """Per item with rows: readings, those exactly on the hour, and their share."""
     on = F.pmod(epoch_micros("charttime"), F.lit(HOUR_US)) == 0

@@ -223,3 +223,12 @@ def wide_panel(imputed: DataFrame, items: Sequence[tuple[int, str, int]],
         if f not in abbrs:
             cols.insert(0, merged.alias(f))
     return wide.select(F.col("hour").alias("chartdatetime"), *cols, "stay_id")
+
+
+def hourly_sums(readings: DataFrame, items: DataFrame) -> DataFrame:
+    """Sum and number of the readings with a value per stay, item and clock hour, unscaled."""
+    sums = (readings.where(F.col("valuenum").isNotNull())
+            .groupBy("stay_id", "itemid", floor_hour("charttime").alias("hour"))
+            .agg(F.sum("valuenum").alias("total"), F.count(F.lit(1)).alias("readings")))
+    return (sums.join(items.select("itemid", "abbr"), "itemid")
+            .select("stay_id", "itemid", "abbr", "hour", "total", "readings"))

@@ -8,6 +8,7 @@ item factors are updated. Row-level arithmetic runs in Arrow batches with NumPy
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Sequence
 
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepanel.config import Preset
+
 # The task functions below are shipped to Python workers by value, so executors need not
 # have this package installed to run them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,31 +31,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # -- feature vectors --------------------------------------------------------------------
 
 def feature_vectors(imputed: DataFrame, attributes: DataFrame,
-                    items: Sequence[tuple[int, str, int]], exclude: Sequence[str] = (),
+                    items: Sequence[tuple[int, str, int]], preset: Preset,
                     extra: Sequence[str] = ("gender_n", "age_n")) -> DataFrame:
-    """One vector per (stay, hour): the imputed features in dictionary order without
-    ``exclude``, then ``extra`` attribute columns; missing values as 0.
+    """One vector per (stay, hour): the imputed features in dictionary order without Celsius,
+    then ``extra`` attribute columns; missing values as 0.
 
+    Where the unit-merge trigger is among the items, missing Fahrenheit comes from Celsius.
     Output: stay_id, hour, features (array<double>).
     """
-    ids = [i for i, a, _ in sorted(items, key=lambda t: t[2]) if a not in set(exclude)]
-    wide = (imputed.where(F.col("itemid").isin(ids))
-            .groupBy("stay_id", "hour").pivot("itemid", ids).agg(F.first("value")))
-    attrs = attributes.select("stay_id", *extra)
-    j = wide.join(attrs, "stay_id", "left")
-    parts = [F.coalesce(F.col(f"`{i}`").cast("double"), F.lit(0.0)) for i in ids]
-    parts += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in extra]
-    return j.select("stay_id", "hour", F.array(*parts).alias("features"))
-
-
-def feature_names(items: Sequence[tuple[int, str, int]], exclude: Sequence[str] = (),
-                  extra: Sequence[str] = ("gender_n", "age_n")) -> list[str]:
-    return [a for _, a, _ in sorted(items, key=lambda t: t[2]) if a not in set(exclude)] + list(extra)
+    items = sorted(items, key=lambda t: t[2])
+    by_abbr = {a: i for i, a, _ in items}
+    wide = (imputed.groupBy("stay_id", "hour").pivot("itemid", [i for i, _, _ in items])
+            .agg(F.first("value")))
+    joined = wide.join(attributes.select("stay_id", *extra), "stay_id", "left")
+    value = {a: F.col(f"`{i}`").cast("double") for a, i in by_abbr.items()}
+    if {preset.unit_merge_trigger, preset.fahrenheit, preset.celsius} <= set(value):
+        value[preset.fahrenheit] = F.coalesce(
+            value[preset.fahrenheit], value[preset.celsius] * 9.0 / 5.0 + 32.0)
+    parts = [value[a] for _, a, _ in items if a != preset.celsius]
+    parts += [F.col(c).cast("double") for c in extra]
+    return joined.select("stay_id", "hour", F.array(
+        *[F.coalesce(p, F.lit(0.0)) for p in parts]).alias("features"))
 
 
 # -- k-means ----------------------------------------------------------------------------
 
-_SUMS_SCHEMA = "cluster int, n long, sse double, changed long, s array<double>"
+_SUMS_SCHEMA = "cluster int, n long, sse double, s array<double>"
 
 
 def _assign(x: np.ndarray, centres: np.ndarray, c2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,56 +67,42 @@ def _assign(x: np.ndarray, centres: np.ndarray, c2: np.ndarray) -> tuple[np.ndar
     return lab, best
 
 
-def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None):
-    """One assignment pass under ``centres``: per cluster, members, summed vectors and
-    squared distances, and how many rows are nearest to a different cluster under
-    ``previous`` (all rows when there is none)."""
+def _lloyd_pass(vectors: DataFrame, centres: np.ndarray):
+    """One assignment pass under ``centres``: per cluster, members and summed vectors, and the
+    total squared distance."""
     spark = vectors.sparkSession
-    bc = spark.sparkContext.broadcast((centres, previous))
+    bc = spark.sparkContext.broadcast(centres)
+    k, d = centres.shape
 
     def run(batches):
-        c, p = bc.value
+        c = bc.value
         c2 = (c * c).sum(1)
-        p2 = None if p is None else (p * p).sum(1)
-        k, d = c.shape
         n = np.zeros(k, dtype=np.int64)
         s = np.zeros((k, d))
         sse = np.zeros(k)
-        changed = 0
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf["features"].to_numpy())
             lab, dist = _assign(x, c, c2)
-            changed += len(x) if p is None else int((_assign(x, p, p2)[0] != lab).sum())
             n += np.bincount(lab, minlength=k)
             np.add.at(s, lab, x)
             sse += np.bincount(lab, weights=dist, minlength=k)
         used = np.nonzero(n)[0]
-        ch = np.zeros(len(used), dtype=np.int64)
-        if len(used):
-            ch[0] = changed
         yield pd.DataFrame({"cluster": used.astype(np.int32), "n": n[used], "sse": sse[used],
-                            "changed": ch, "s": list(s[used])})
+                            "s": list(s[used])})
 
     parts = vectors.select("features").mapInPandas(run, _SUMS_SCHEMA)
-    d = centres.shape[1]
-    agg = parts.groupBy("cluster").agg(
-        F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("changed").alias("changed"),
-        *[F.sum(F.col("s")[j]).alias(f"s{j}") for j in range(d)])
-    rows = agg.collect()
+    rows = parts.groupBy("cluster").agg(
+        F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+        F.array(*[F.sum(F.col("s")[j]) for j in range(d)]).alias("s")).collect()
     bc.unpersist()
-    k = centres.shape[0]
     n = np.zeros(k, dtype=np.int64)
     s = np.zeros((k, d))
-    sse = 0.0
-    changed = 0
     for r in rows:
         n[r["cluster"]] = r["n"]
-        s[r["cluster"]] = [r[f"s{j}"] for j in range(d)]
-        sse += r["sse"]
-        changed += r["changed"]
-    return n, s, sse, changed
+        s[r["cluster"]] = r["s"]
+    return n, s, sum(r["sse"] for r in rows)
 
 
 def _farthest(vectors: DataFrame, centres: np.ndarray, m: int) -> np.ndarray:
@@ -138,60 +128,73 @@ def _farthest(vectors: DataFrame, centres: np.ndarray, m: int) -> np.ndarray:
     return np.array([r["features"] for r in top], dtype=float)
 
 
-def refine(vectors: DataFrame, centres: np.ndarray, max_iter: int = 300):
-    """Lloyd passes until no row changes cluster and no cluster is empty.
+def refine(vectors: DataFrame, centres: np.ndarray):
+    """Lloyd passes until every centre is the mean of the rows nearest to it.
 
-    At the end every centre is the mean of its members and every row is nearest to its own
-    centre. Empty clusters are reseeded with the rows farthest from their centres. Returns
-    (centres, total squared distance, passes).
+    There is no limit on passes: each one lowers the total squared distance, so they end. Empty
+    clusters are reseeded with the rows farthest from their centres. Returns (centres, total
+    squared distance).
     """
-    c, prev = centres.copy(), None
-    sse = float("nan")
-    for it in range(1, max_iter + 1):
-        n, s, sse, changed = _lloyd_pass(vectors, c, prev)
-        empty = np.nonzero(n == 0)[0]
-        if prev is not None and changed == 0 and not len(empty):
-            return c, sse, it
-        new = c.copy()
+    c = centres
+    while True:
+        n, s, sse = _lloyd_pass(vectors, c)
         full = n > 0
+        new = c.copy()
         new[full] = s[full] / n[full][:, None]
-        if len(empty):
+        if full.all() and np.allclose(new, c, rtol=1e-9, atol=1e-12):
+            return c, sse
+        if not full.all():
+            empty = np.nonzero(~full)[0]
             seeds = _farthest(vectors, new, len(empty))
             new[empty[:len(seeds)]] = seeds
-        prev, c = c, new
-    return c, sse, max_iter
+        c = new
 
 
-def kmeans_fit(vectors: DataFrame, k: int, seed: int, restarts: int, max_iter: int):
-    """Best of ``restarts`` k-means fits (k-means|| start, Lloyd to convergence, then exact
-    refinement). Returns (centres, total squared distance)."""
-    data = vectors.select(array_to_vector("features").alias("v"), "features")
+def kmeans_fit(vectors: DataFrame, k: int, seed: int, restarts: int):
+    """Best of ``restarts`` k-means fits, each started by k-means|| and refined until it settles.
+    Returns (centres, total squared distance)."""
+    data = vectors.select(array_to_vector("features").alias("v"), "features").persist()
     best = None
     for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="v",
+        model = KMeans(k=k, seed=seed + r, maxIter=20, featuresCol="v",
                        initMode="k-means||").fit(data)
         start = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
         if start.shape[0] < k:
-            extra = _farthest(vectors, start, k - start.shape[0])
+            extra = _farthest(data, start, k - start.shape[0])
             start = np.vstack([start, extra])
-        centres, sse, _ = refine(vectors, start, max_iter)
+        centres, sse = refine(data, start)
         if best is None or sse < best[1]:
             best = (centres, sse)
+    data.unpersist()
     return best
 
 
+def cluster_factors(factors: DataFrame, preset: Preset) -> np.ndarray:
+    """Centres of the row factors (column ``factors``), one row per cluster.
+
+    Components that no row uses add nothing to any distance and are left out of the fit.
+    """
+    width = factors.agg(F.max(F.aggregate(
+        F.transform("factors", lambda x, i: F.when(x != 0, i + 1).otherwise(0)), F.lit(0),
+        lambda a, b: F.greatest(a, b)))).first()[0]
+    if width is None:
+        return np.zeros((0, preset.nmf_rank))
+    used = factors.select(F.slice("factors", 1, max(width, 1)).alias("features"))
+    k = min(preset.clusters, distinct_vectors(used))
+    centres, _ = kmeans_fit(used, k, preset.seed, preset.kmeans_restarts)
+    return np.pad(centres, ((0, 0), (0, preset.nmf_rank - centres.shape[1])))
+
+
 def distinct_vectors(vectors: DataFrame) -> int:
     return vectors.select("features").distinct().count()
 
 
-def label_rows(vectors: DataFrame, centres: np.ndarray, keys: Sequence[str] = ("stay_id", "hour"),
-               ) -> DataFrame:
-    """Nearest centre of every row: keys, cluster, centroid."""
-    spark = vectors.sparkSession
-    bc = spark.sparkContext.broadcast(centres)
-    schema = T.StructType([f for f in vectors.schema.fields if f.name in keys] + [
-        T.StructField("cluster", T.IntegerType()),
-        T.StructField("centroid", T.ArrayType(T.DoubleType()))])
+def label_rows(factors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Rows (stay_id, hour, factors) with their nearest centre: cluster and centroid."""
+    bc = factors.sparkSession.sparkContext.broadcast(centres)
+    schema = T.StructType([*factors.select("stay_id", "hour", "factors").schema.fields,
+                           T.StructField("cluster", T.IntegerType()),
+                           T.StructField("centroid", T.ArrayType(T.DoubleType()))])
 
     def run(batches):
         c = bc.value
@@ -199,14 +202,10 @@ def label_rows(vectors: DataFrame, centres: np.ndarray, keys: Sequence[str] = ("
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack(pdf["features"].to_numpy())
-            lab, _ = _assign(x, c, c2)
-            out = pdf[list(keys)].copy()
-            out["cluster"] = lab.astype(np.int32)
-            out["centroid"] = list(c[lab])
-            yield out
+            lab, _ = _assign(np.stack(pdf["factors"].to_numpy()), c, c2)
+            yield pdf.assign(cluster=lab.astype(np.int32), centroid=list(c[lab]))
 
-    return vectors.select(*keys, "features").mapInPandas(run, schema)
+    return factors.select("stay_id", "hour", "factors").mapInPandas(run, schema)
 
 
 def centres_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
@@ -229,8 +228,25 @@ def _row_seed(keys: pd.DataFrame, seed: int) -> np.ndarray:
     return (h ^ np.uint64(seed)) % np.uint64(2**32 - 1)
 
 
-def nmf_fit(vectors: DataFrame, rank: int, seed: int, max_iter: int, tol: float, slot_a: str,
-            slot_b: str, keys: Sequence[str] = ("stay_id", "hour"), check_every: int = 10):
+def factorise(vectors: DataFrame, preset: Preset, folder: str) -> tuple[DataFrame, np.ndarray]:
+    """Non-negative factors of the feature matrix: (stay_id, hour, factors) and the item factors.
+
+    With at least as many components as features, the best factorisation is known: each feature
+    is a component of its own and the product equals the matrix. Only a smaller rank needs a fit,
+    whose passes are kept in ``folder``.
+    """
+    first = vectors.select(F.size("features")).first()
+    width, rank = (first[0] if first else 0), preset.nmf_rank
+    if rank >= width:
+        rest = F.array_repeat(F.lit(0.0), rank - width)
+        return (vectors.select("stay_id", "hour", F.concat("features", rest).alias("factors")),
+                np.eye(rank, width))
+    w, h, _ = nmf_fit(vectors, rank, preset.seed, preset.nmf_tol, f"{folder}/a", f"{folder}/b")
+    return w.select("stay_id", "hour", F.col("w").alias("factors")), h
+
+
+def nmf_fit(vectors: DataFrame, rank: int, seed: int, tol: float, slot_a: str, slot_b: str,
+            keys: Sequence[str] = ("stay_id", "hour"), check_every: int = 10):
     """Factorise X (rows of ``vectors``) as W H with alternating multiplicative updates.
 
     Each row of W stays beside its row of X. One Spark pass per iteration broadcasts H,
@@ -318,7 +334,7 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, max_iter: int, tol: float,
     bc.unpersist()
     losses = []
     err0 = prev = None
-    for it in range(1, max_iter + 1):
+    for it in itertools.count(1):
         losses.append(max(xx - 2.0 * float(np.sum(h * wtx)) + fit, 0.0))
         h = h * wtx / (wtwh + eps)
         bc = spark.sparkContext.broadcast(h)
@@ -337,7 +353,7 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, max_iter: int, tol: float,
             err0 = np.sqrt(losses[0])
         if it % check_every == 0:
             err = np.sqrt(losses[-1])
-            if prev is not None and err0 > 0 and (prev - err) / err0 < tol:
+            if prev is not None and prev - err <= tol * err0:
                 break
             prev = err
     final = len(losses) // check_every

@@ -5,38 +5,56 @@ cohort, the three window extracts, the attributes, the fitted scales and the hou
 tables. Stored steps are written as Parquet under the session's shared checkpoint folder and
 read back, which cuts their lineage.
 
-Each stored table holds a marker (in its ``_fingerprint`` folder, which table reads ignore)
-with a fingerprint of the input files, the package source and the preset. A step whose
-marker matches is read instead of rebuilt, so jobs over unchanged inputs share their stored
-steps and a DataFrame returned by one job is never overwritten under it by the next.
-Overwriting a table removes its marker with it and the marker is written last, so a rerun
-after a stop at any point rebuilds any partial output. Setting the session option
-``carepanel.reuseStored`` to ``false`` rebuilds every step.
+Every write of a table goes to a new folder, and a pointer names the newest complete one. The
+pointer belongs to one state of the step's own input tables, the preset and the package source, so
+other inputs or presets never share or overwrite a table. It also holds a digest of the table's
+files; a table whose files were changed or lost is built again. The pointer is written last: a run
+that stops leaves the earlier version in place. The job that owns a table always writes it, and
+other jobs reuse it. Setting the session option ``carepanel.reuseStored`` to ``false`` builds every
+step anew. Older versions stay until the shared folder is cleared, since results may still read
+them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from collections import defaultdict
 from functools import cached_property
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.config import Preset, SEPSIS_PRESET
-from carepanel.operators import actions, cohort as cohort_ops, features, resample, states, windows
+from carepanel.operators import (
+    actions, cohort as cohort_ops, features, resample, states, trajectories, windows)
 from carepanel.session import store_dir
 from carepanel.sources.dictionary import Dictionary, load_dictionary
 from carepanel.sources.exports import export_by_item
 from carepanel.sources.sinks import (
     files_fingerprint, read_marker, read_stored, write_marker, write_table,
 )
-from carepanel.sources.tables import SCHEMAS, Inputs
-
-# Part of every stored step's fingerprint: bump when a step's output changes meaning.
-STORE_VERSION = "1"
+from carepanel.sources.tables import Inputs
+
+# The input tables that each stored step is built from.
+_COHORT = ("infection_onsets", "stay_hours", "chart_readings", "admission_ages", "icu_stays",
+           "patient_info")
+_STATES = (*_COHORT, "item_labels")
+_ACTIONS = (*_STATES, "infusions", "pressor_doses")
+STEP_TABLES = {
+    "sepsis_cohort": _COHORT, "cohort_windows": _COHORT, "patient_attributes": _COHORT,
+    "attribute_file": _COHORT,
+    "window_infusions": (*_STATES, "infusions"), "fluid_interval_rates": (*_STATES, "infusions"),
+    "hourly_fluid_actions": (*_STATES, "infusions"),
+    "window_pressor_doses": (*_COHORT, "pressor_doses"),
+    "pressor_interval_durations": (*_COHORT, "pressor_doses"),
+    "hourly_pressor_actions": (*_COHORT, "pressor_doses"),
+    "reading_batches": ("chart_readings", "item_labels"), "dictionary_files": ("item_labels",),
+    "state_action_trajectories": _ACTIONS,
+}
 
 
 def _code_digest() -> str:
@@ -64,19 +82,21 @@ def _step_lock(path: str) -> threading.Lock:
 class Pipeline:
     """Shared steps of one run over ``data_dir``; each property is built at most once.
 
-    ``store`` overrides the folder for stored steps (default: one folder per input folder
-    under ``spark.checkpoint.dir``).
+    ``write`` names the stored tables that this run must write itself, ``"*"`` for all; others
+    are reused where they are current. ``store`` overrides the folder for stored steps (default:
+    one folder per input folder under ``spark.checkpoint.dir``).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, preset: Preset = SEPSIS_PRESET,
-                 store: str | None = None):
+                 store: str | None = None, write: str | tuple[str, ...] = ()):
         self.spark = spark
         self.data_dir = data_dir
         self.preset = preset
         self.inputs = Inputs(spark, data_dir)
         self._store = store
+        self._write = (write,) if isinstance(write, str) else write
+        self._digests: dict[tuple[str, ...], str] = {}
         self.reuse = spark.conf.get("carepanel.reuseStored", "true").lower() != "false"
-        self.nmf_losses: list[float] | None = None
 
     # -- locations -------------------------------------------------------------------
     @property
@@ -85,33 +105,57 @@ class Pipeline:
             self._store = store_dir(self.spark, self.data_dir)
         return self._store
 
-    def path(self, name: str) -> str:
-        return f"{self.store}/{name}"
-
-    @cached_property
-    def fingerprint(self) -> str:
-        paths = [f"{self.inputs.data_dir}/{t}.parquet" for t in sorted(SCHEMAS)]
-        files = files_fingerprint(self.spark, paths)
-        preset = hashlib.sha1(repr(self.preset).encode()).hexdigest()[:16]
-        return f"{STORE_VERSION}:{CODE_DIGEST}:{files}:{preset}"
-
-    def marker(self, name: str) -> str:
-        return self.path(f"{name}/_fingerprint")
-
-    def current(self, name: str) -> bool:
-        """True when table ``name`` is stored from the same inputs, code and preset."""
-        return self.reuse and read_marker(self.spark, self.marker(name)) == self.fingerprint
-
-    def save(self, df: DataFrame, name: str, partition_by=None, sort_within=None) -> DataFrame:
-        """Store ``df`` as table ``name`` unless a stored copy of the same inputs exists."""
-        with _step_lock(self.path(name)):
-            if self.current(name):
-                return read_stored(self.spark, self.path(name), df)
-            stored = write_table(df, self.path(name), partition_by, sort_within)
-            if self.reuse:
-                # Without reuse the rewritten table keeps no marker and is rebuilt next time.
-                write_marker(self.spark, self.marker(name), self.fingerprint)
-            return stored
+    def fingerprint(self, name: str) -> str:
+        """Digest of the step's input files, the preset and the package source."""
+        tables = tuple(sorted(STEP_TABLES.get(name, _STATES)))
+        if tables not in self._digests:
+            self._digests[tables] = files_fingerprint(
+                self.spark, [f"{self.inputs.data_dir}/{t}.parquet" for t in tables])
+        text = f"{CODE_DIGEST}:{self._digests[tables]}:{self.preset!r}"
+        return hashlib.sha1(text.encode()).hexdigest()[:20]
+
+    def new_folder(self, name: str) -> str:
+        return f"{self.store}/{name}/{uuid.uuid4().hex}"
+
+    def pointer(self, name: str) -> str:
+        return f"{self.store}/{name}/newest-{self.fingerprint(name)}"
+
+    def stored(self, name: str) -> str | None:
+        """Folder of the newest complete version of ``name``, if its files are as written."""
+        text = read_marker(self.spark, self.pointer(name))
+        if not text:
+            return None
+        folder, digest = text.rsplit(" ", 1)
+        try:
+            return folder if files_fingerprint(self.spark, [folder]) == digest else None
+        except AnalysisException:
+            return None
+
+    def publish(self, name: str, folder: str) -> None:
+        """Make the complete files in ``folder`` the newest version of ``name``."""
+        write_marker(self.spark, self.pointer(name),
+                     f"{folder} {files_fingerprint(self.spark, [folder])}")
+
+    def reusable(self, name: str) -> str | None:
+        if not self.reuse or name in self._write or "*" in self._write:
+            return None
+        return self.stored(name)
+
+    def save(self, df: DataFrame, name: str, partition_by=None, sort_within=None,
+             model: DataFrame | None = None) -> DataFrame:
+        """Store ``df`` as a new version of table ``name``, or read the current one.
+
+        ``model`` is stored inside the same version, so that both always belong together.
+        """
+        with _step_lock(self.pointer(name)):
+            folder = self.reusable(name)
+            if folder is None:
+                folder = self.new_folder(name)
+                write_table(df, folder, partition_by, sort_within)
+                if model is not None:
+                    write_table(model, f"{folder}/_model")
+                self.publish(name, folder)
+            return read_stored(self.spark, folder, df)
 
     # -- dictionary ------------------------------------------------------------------
     @cached_property
@@ -147,8 +191,8 @@ class Pipeline:
 
     @cached_property
     def cohort_windows(self) -> DataFrame:
-        """The windows of cohort stays: the run's one windows table, restricted to the cohort."""
-        return self.windows.join(self.cohort.select("stay_id"), "stay_id", "left_semi")
+        """The windows of cohort stays, built from the stored cohort and stored for all extracts."""
+        return self.save(windows.anchor_windows(self.cohort, self.preset), "cohort_windows")
 
     @cached_property
     def cohort_size(self) -> int:
@@ -210,19 +254,16 @@ class Pipeline:
                          sort_within=["abbr", "charttime"])
 
     def export_items(self) -> str:
-        """Folder of per-item CSV exports of the scaled readings, one folder per kept item.
-
-        Re-exported only when the stored export is not from the same inputs; exporting
-        overwrites the folder, which also removes its marker until all items are written.
-        """
-        root = self.path("item_exports")
+        """Folder of per-item CSV exports of the scaled readings, one folder per kept item."""
+        name = "item_exports"
         scaled, items = self.scaled_state_readings, [a for _, a, _ in self.covered_list]
-        with _step_lock(root):
-            if not self.current("item_exports"):
-                export_by_item(scaled, root, items)
-                if self.reuse:
-                    write_marker(self.spark, self.marker("item_exports"), self.fingerprint)
-        return root
+        with _step_lock(self.pointer(name)):
+            folder = self.reusable(name)
+            if folder is None:
+                folder = self.new_folder(name)
+                export_by_item(scaled, folder, items)
+                self.publish(name, folder)
+        return folder
 
     # -- hourly states ---------------------------------------------------------------
     @cached_property
@@ -287,39 +328,45 @@ class Pipeline:
     def feature_vectors(self) -> DataFrame:
         """Panel rows as vectors: covered features without Celsius, gender_n, age_n."""
         df = states.feature_vectors(self.ordered_imputed, self.patient_attributes,
-                                    self.covered_list, exclude=(self.preset.celsius,))
+                                    self.covered_list, self.preset)
         return self.save(df, "panel_feature_vectors")
 
+    @cached_property
+    def state_factors(self) -> DataFrame:
+        """Row factors W of the feature matrix; the item factors H are their model."""
+        name = "nmf_state_factors"
+        if folder := self.reusable(name):
+            return self.spark.read.parquet(folder)
+        w, h = states.factorise(self.feature_vectors, self.preset, self.new_folder("nmf_passes"))
+        rows = [(i, [float(x) for x in h[i]]) for i in range(h.shape[0])]
+        model = self.spark.createDataFrame(rows, "component int, item_factors array<double>")
+        return self.save(w, name, model=model)
+
     @cached_property
     def state_clusters(self) -> DataFrame:
-        """k-means clusters of the feature vectors; the centres are stored for new rows."""
-        if self.current("kmeans_state_clusters"):
-            return self.spark.read.parquet(self.path("kmeans_state_clusters"))
-        v = self.feature_vectors
-        k = min(self.preset.clusters, states.distinct_vectors(v))
-        if k == 0:
-            return self.spark.createDataFrame(
-                [], "stay_id bigint, hour timestamp_ntz, cluster int, centroid array<double>")
-        centres, _ = states.kmeans_fit(v, k, self.preset.seed, self.preset.kmeans_restarts,
-                                       self.preset.kmeans_max_iter)
-        self.save(states.centres_frame(self.spark, centres), "state_centres")
-        return self.save(states.label_rows(v, centres), "kmeans_state_clusters")
+        """k-means clusters of the row factors; the centres are their model, for new rows."""
+        name = "kmeans_state_clusters"
+        if folder := self.reusable(name):
+            return self.spark.read.parquet(folder)
+        factors = self.state_factors
+        centres = states.cluster_factors(factors, self.preset)
+        return self.save(states.label_rows(factors, centres), name,
+                         model=states.centres_frame(self.spark, centres))
 
     @cached_property
-    def state_factors(self) -> DataFrame:
-        """Row factors W of the feature matrix; the item factors H are stored beside them."""
-        if self.current("nmf_state_factors"):
-            return self.spark.read.parquet(self.path("nmf_state_factors"))
-        w, h, losses = states.nmf_fit(
-            self.feature_vectors, self.preset.nmf_rank, self.preset.seed,
-            self.preset.nmf_max_iter, self.preset.nmf_tol,
-            self.path("nmf_slots/a"), self.path("nmf_slots/b"))
-        rows = [(i, [float(x) for x in h[i]]) for i in range(h.shape[0])]
-        self.save(self.spark.createDataFrame(rows, "component int, item_factors array<double>"),
-                  "nmf_item_factors")
-        self.nmf_losses = losses
-        return self.save(w.select("stay_id", "hour", F.col("w").alias("factors")),
-                         "nmf_state_factors")
+    def trajectories(self) -> DataFrame:
+        """Every panel hour with its state, its doses and the state that follows."""
+        df = trajectories.state_action_trajectories(
+            self.state_clusters.select("stay_id", "hour", F.col("cluster").alias("state")),
+            self.hourly_doses, self.patient_attributes)
+        return self.save(df, "state_action_trajectories")
+
+    @cached_property
+    def hourly_doses(self) -> DataFrame:
+        """Every panel hour with its fluid and vasopressor dose and their levels."""
+        return trajectories.hourly_doses(
+            self.panel_row_hours, actions.hourly_volumes(self.fluid_interval_rates),
+            self.hourly_pressor_actions, self.preset)
 
     # -- whole run -------------------------------------------------------------------
     STORED_OUTPUTS = ("sepsis_cohort", "window_chart_readings", "window_infusions",
@@ -337,8 +384,7 @@ class Pipeline:
     def build_all(self) -> DataFrame:
         """Store every output of the preparation and return (output, rows) per table.
 
-        Each output overwrites its table, so a second run, or a rerun after a stop at any
-        point, leaves the same tables. Counts are read from the stored tables.
+        A second run, or a rerun after a stop at any point, leaves the same tables. Counts are read from the stored tables.
         """
         attr = {"sepsis_cohort": "cohort"}
         counts = [(name, getattr(self, attr.get(name, name)).count())

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.config import SEPSIS_PRESET
-from carepanel.operators import actions, cohort as cohort_ops, features, reports, resample
+from carepanel.operators import (
+    actions, cohort as cohort_ops, features, reports, resample, trajectories)
 from carepanel.operators.windows import anchor_windows as _anchor_windows
 from carepanel.plans.pipeline import Pipeline
-from carepanel.sources.dictionary import dictionary_frame
-from carepanel.sources.exports import read_item_exports, stage_in_batches
+from carepanel.sources.dictionary import read_dictionary_files, write_dictionary_files
+from carepanel.sources.exports import (
+    read_item_exports, read_result_csv, stage_in_batches, write_result_csv)
+from carepanel.sources.sinks import read_marker, write_marker
 from carepanel.sources.tables import Inputs
 
 
@@ -23,7 +26,7 @@ from carepanel.sources.tables import Inputs
 
 def sepsis_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onset rows passing the six cohort rules; stored as the cohort table."""
-    return Pipeline(spark, data_dir).cohort
+    return Pipeline(spark, data_dir, write="sepsis_cohort").cohort
 
 
 def anchor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,17 +80,17 @@ def cohort_stay_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_chart_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """State-item readings of cohort stays inside their onset window."""
-    return Pipeline(spark, data_dir).window_chart_readings
+    return Pipeline(spark, data_dir, write="window_chart_readings").window_chart_readings
 
 
 def window_infusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action-item infusions overlapping the window, clipped, amounts prorated."""
-    return Pipeline(spark, data_dir).window_infusions
+    return Pipeline(spark, data_dir, write="window_infusions").window_infusions
 
 
 def window_pressor_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vasopressor rate intervals overlapping the window, clipped."""
-    return Pipeline(spark, data_dir).window_pressor_doses
+    return Pipeline(spark, data_dir, write="window_pressor_doses").window_pressor_doses
 
 
 def window_readings_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,7 @@ def window_readings_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, gender and death per cohort stay, raw and encoded; stored."""
-    return Pipeline(spark, data_dir).patient_attributes
+    return Pipeline(spark, data_dir, write="patient_attributes").patient_attributes
 
 
 def age_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +117,15 @@ def cohort_attribute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.attribute_summary(Pipeline(spark, data_dir).patient_attributes)
 
 
+def attribute_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient attributes stored as text with a header line and read back."""
+    p = Pipeline(spark, data_dir)
+    attributes, folder = p.patient_attributes, p.new_folder("attribute_file")
+    write_result_csv(attributes, folder)
+    p.publish("attribute_file", folder)
+    return read_result_csv(spark, folder, attributes.schema)
+
+
 # -- state features -----------------------------------------------------------------
 
 def item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +161,12 @@ def log_scaled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_item_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted feature list with per-item scaling constants; stored for reuse."""
-    return Pipeline(spark, data_dir).scales
+    return Pipeline(spark, data_dir, write="state_item_scales").scales
 
 
 def scaled_state_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-window readings of covered items scaled to [0, 1]; stored by item."""
-    return Pipeline(spark, data_dir).scaled_state_readings.select(
+    return Pipeline(spark, data_dir, write="scaled_state_readings").scaled_state_readings.select(
         "stay_id", "charttime", "itemid", "abbr", "value")
 
 
@@ -164,6 +176,18 @@ def on_hour_reading_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.on_hour_reading_share(p.window_chart_readings, p.state_items)
 
 
+def standardized_state_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of covered items with zero mean and unit sample deviation per item."""
+    p = Pipeline(spark, data_dir)
+    return features.standardized_readings(p.window_chart_readings, p.covered, p.preset)
+
+
+def hourly_reading_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and number of each state item's raw readings per cohort stay and clock hour."""
+    p = Pipeline(spark, data_dir)
+    return resample.hourly_sums(p.window_chart_readings, p.state_items)
+
+
 # -- hourly states ------------------------------------------------------------------
 
 def on_hour_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +262,7 @@ def kmeans_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nmf_state_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-negative row factors of the panel's feature matrix (item factors stored)."""
-    return Pipeline(spark, data_dir).state_factors
+    return Pipeline(spark, data_dir, write="nmf_state_factors").state_factors
 
 
 def discrete_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,16 +274,44 @@ def discrete_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("cluster").alias("state"), F.col("dod_b").alias("mortality")))
 
 
+def state_action_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel hour with its state, doses and the state that follows; stored."""
+    return Pipeline(spark, data_dir, write="state_action_trajectories").trajectories
+
+
+def clinician_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of hours that clinicians gave each pair of dose levels, per patient state."""
+    return trajectories.clinician_policy(Pipeline(spark, data_dir).trajectories)
+
+
+def joint_action_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pair of dose levels was given, and how many of those patients died.
+
+    Also registers the tables it is made from as temporary views for SQL.
+    """
+    p = Pipeline(spark, data_dir)
+    p.register_views(("cohort_windows", "sepsis_cohort", "patient_attributes",
+                      "hourly_fluid_actions", "hourly_pressor_actions"))
+    return trajectories.joint_action_outcomes(p.hourly_doses, p.patient_attributes)
+
+
+def dose_level_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median dose of each fluid and vasopressor level, to map a level back to a dose."""
+    p = Pipeline(spark, data_dir)
+    return trajectories.dose_level_medians(p.hourly_fluid_actions, p.hourly_pressor_actions,
+                                           p.preset)
+
+
 # -- actions ------------------------------------------------------------------------
 
 def fluid_interval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped fluid infusions with duration and volume per minute; stored per fluid."""
-    return Pipeline(spark, data_dir).fluid_interval_rates
+    return Pipeline(spark, data_dir, write="fluid_interval_rates").fluid_interval_rates
 
 
 def pressor_interval_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped vasopressor rate intervals with their duration."""
-    return Pipeline(spark, data_dir).pressor_interval_durations
+    return Pipeline(spark, data_dir, write="pressor_interval_durations").pressor_interval_durations
 
 
 def hourly_fluid_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,12 +331,12 @@ def hourly_peak_pressor_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_pressor_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak vasopressor rate and dose level in every hour of each stay's dosing span; stored."""
-    return Pipeline(spark, data_dir).hourly_pressor_actions
+    return Pipeline(spark, data_dir, write="hourly_pressor_actions").hourly_pressor_actions
 
 
 def hourly_fluid_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fluid volumes, their total and its dose level; stored."""
-    return Pipeline(spark, data_dir).hourly_fluid_actions
+    return Pipeline(spark, data_dir, write="hourly_fluid_actions").hourly_fluid_actions
 
 
 def action_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,22 +402,38 @@ def approx_item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated item dictionaries; fails on an invalid dictionary."""
-    return dictionary_frame(spark, Pipeline(spark, data_dir).dictionary)
+    p = Pipeline(spark, data_dir)
+    p.dictionary
+    return p.inputs.item_labels.select("list_name", "ordinal", "itemid", "abbr")
+
+
+def dictionary_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item dictionaries written as two-column text files, one per list, and read back."""
+    p = Pipeline(spark, data_dir)
+    folder = p.new_folder("dictionary_files")
+    write_dictionary_files(p.inputs.item_labels, folder)
+    return read_dictionary_files(spark, folder)
 
 
 # -- stored outputs and exports -----------------------------------------------------
 
 def reading_batches_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State-item readings staged in four restartable batches by dictionary ordinal."""
+    """State-item readings staged in four batches by dictionary ordinal; a run that was stopped
+    goes on with the batches it lacks."""
     p = Pipeline(spark, data_dir)
     batches = [[i.itemid for i in p.dictionary.state if lo <= i.ordinal <= hi]
                for lo, hi in p.preset.reading_batches]
-    return stage_in_batches(p.inputs.chart_readings, batches, p.path("reading_batches"))
+    unfinished = f"{p.store}/reading_batches/unfinished-{p.fingerprint('reading_batches')}"
+    folder = read_marker(spark, unfinished) or p.new_folder("reading_batches")
+    write_marker(spark, unfinished, folder)
+    rows = stage_in_batches(p.inputs.chart_readings, batches, folder)
+    write_marker(spark, unfinished, "")
+    return rows
 
 
 def scaled_readings_item_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled readings exported as one time-ordered folder per kept item."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, write="item_exports")
     p.export_items()
     return p.scaled_state_readings.select("abbr", "stay_id", "charttime", "value")
 
@@ -377,4 +445,4 @@ def item_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trajectory_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every stored output from the raw tables and report each one's row count."""
-    return Pipeline(spark, data_dir).build_all()
+    return Pipeline(spark, data_dir, write="*").build_all()

@@ -412,10 +412,13 @@ PANEL_FEATURE_VECTORS = _GRID[:-1] + _ATTRS + """, ordered AS (
   LEFT JOIN interp i ON pi.stay_id = i.stay_id AND pi.itemid = i.itemid AND pi.hour = i.hour
   LEFT JOIN stay_means m ON pi.stay_id = m.stay_id AND pi.itemid = m.itemid)
 SELECT o.stay_id, o.hour,
-  list_concat(list(coalesce(o.value, 0.0) ORDER BY o.ordinal)
+  list_concat(list(coalesce(o.value, CASE WHEN o.abbr = 'TemperatureF'
+                     AND (SELECT count(*) FROM covered WHERE abbr = 'PH_A') > 0
+                     THEN c.value * 9.0 / 5.0 + 32.0 END, 0.0) ORDER BY o.ordinal)
                 FILTER (WHERE o.abbr <> 'TemperatureC'),
               [coalesce(CAST(a.gender_n AS DOUBLE), 0.0), coalesce(a.age_n, 0.0)]) AS features
 FROM ordered o LEFT JOIN attrs a ON o.stay_id = a.stay_id
+LEFT JOIN ordered c ON c.stay_id = o.stay_id AND c.hour = o.hour AND c.abbr = 'TemperatureC'
 GROUP BY o.stay_id, o.hour, a.gender_n, a.age_n"""
 
 _PANEL_ORDERED = """, ordered AS (

@@ -51,6 +51,7 @@ def store_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
     Outputs of different input folders never share a location.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:16]
     root = f"{checkpoint_dir(spark)}/carepanel/{key}"
     return "/".join([root, *parts]) if parts else root

@@ -1,20 +1,22 @@
 """The ordered item dictionaries (state and action lists) that every job uses.
 
-A dictionary is small and fixed in size: validation reads at most ``MAX_ITEMS`` rows and
-fails beyond that, which is what makes it safe to broadcast and to inline as literals.
+The rules that hold over all rows are checked by Spark. Only the state and the action list, which
+people keep by hand, are read by the driver; other lists may have any number of rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepanel.config import Preset, SEPSIS_PRESET
 
-MAX_ITEMS = 10_000
+# Quotes are doubled inside quoted texts; line breaks are part of a text.
+_FILE = {"header": True, "multiLine": True, "quoteAll": True, "quote": '"', "escape": '"',
+         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
 DICTIONARY_SCHEMA = T.StructType([
     T.StructField("list_name", T.StringType(), False),
@@ -103,13 +105,50 @@ def validate_dictionary(items: list[Item], preset: Preset = SEPSIS_PRESET) -> Di
 
 def load_dictionary(labels: DataFrame, preset: Preset = SEPSIS_PRESET) -> Dictionary:
     """Read and validate the item dictionary table (columns itemid, list_name, ordinal, abbr)."""
-    rows = labels.select("list_name", "ordinal", "itemid", "abbr").limit(MAX_ITEMS + 1).collect()
-    if len(rows) > MAX_ITEMS:
-        raise InvalidDictionary(f"more than {MAX_ITEMS} dictionary rows")
-    if any(v is None for r in rows for v in r):
+    rows = labels.select("list_name", "ordinal", "itemid", "abbr")
+    facts = rows.agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("itemid").alias("ids"),
+        F.countDistinct("abbr").alias("abbrs"),
+        F.count_if(F.greatest(*[F.col(c).isNull() for c in rows.columns])).alias("missing")).first()
+    if facts["missing"]:
         raise InvalidDictionary("dictionary has missing values")
-    items = [Item(r.list_name, int(r.ordinal), int(r.itemid), r.abbr) for r in rows]
-    return validate_dictionary(items, preset)
+    if facts["ids"] < facts["rows"]:
+        raise InvalidDictionary("item ids repeat")
+    if facts["abbrs"] < facts["rows"]:
+        raise InvalidDictionary("abbreviations repeat")
+    gaps = rows.groupBy("list_name").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("ordinal").alias("ordinals"),
+        F.min("ordinal").alias("low"), F.max("ordinal").alias("high"))
+    gap = gaps.where("ordinals < n OR low <> 1 OR high <> n").first()
+    if gap:
+        raise InvalidDictionary(f"ordinals of list {gap['list_name']!r} are not 1..n")
+    used = rows.where(F.col("list_name").isin("state", "action")).collect()
+    return validate_dictionary(
+        [Item(r.list_name, int(r.ordinal), int(r.itemid), r.abbr) for r in used], preset)
+
+
+def write_dictionary_files(labels: DataFrame, root: str) -> None:
+    """Write each list to its own folder under ``root`` as comma-separated lines Item,Abbr after
+    a header line, in order of ordinal, then item id."""
+    for r in labels.select("list_name").distinct().toLocalIterator():
+        lines = labels.where(F.col("list_name") == r["list_name"]).orderBy("ordinal", "itemid")
+        (lines.select(F.col("itemid").alias("Item"), F.col("abbr").alias("Abbr")).coalesce(1)
+         .write.mode("overwrite").options(**_FILE).csv(f"{root}/list_name={r['list_name']}"))
+
+
+def read_dictionary_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read two-column dictionary files back: list_name, ordinal, itemid, abbr.
+
+    The list is named by its folder. The ordinal is the place of the line in its file; the first
+    line is a header whatever it says. Texts come back exactly, with quotes and line breaks.
+    """
+    lines = (spark.read.schema("Item string, Abbr string, list_name string").options(**_FILE)
+             .option("enforceSchema", True).csv(root)
+             .withColumn("place", F.monotonically_increasing_id()))
+    ordinal = F.row_number().over(Window.partitionBy("list_name").orderBy("place"))
+    return lines.select("list_name", ordinal.alias("ordinal"),
+                        F.col("Item").cast("long").alias("itemid"),
+                        F.coalesce("Abbr", F.lit("")).alias("abbr"))
 
 
 def dictionary_frame(spark: SparkSession, dictionary: Dictionary) -> DataFrame:

@@ -22,6 +22,10 @@ from pyspark.sql import types as T
 
 # Zone-free timestamps keep their microseconds through the text files.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Empty text is quoted and a missing value is not, so that they stay apart.
+RESULT_FILE = {"header": True, "multiLine": True, "timestampNTZFormat": TIMESTAMP_FORMAT,
+               "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "emptyValue": '""', "nullValue": ""}
 EXPORT_TEXT_SCHEMA = T.StructType([
     T.StructField("stay_id", T.StringType()), T.StructField("charttime", T.StringType()),
     T.StructField("value", T.StringType())])
@@ -63,8 +67,7 @@ def read_item_exports(spark: SparkSession, root: str, label_col: str = "abbr") -
     return raw.select(
         label.alias(label_col),
         F.col("stay_id").try_cast("long").alias("stay_id"),
-        F.try_to_timestamp(F.col("charttime"), F.lit(TIMESTAMP_FORMAT))
-        .cast("timestamp_ntz").alias("charttime"),
+        F.col("charttime").try_cast("timestamp_ntz").alias("charttime"),
         F.col("value").try_cast("double").alias("value"))
 
 
@@ -111,11 +114,10 @@ def stage_in_batches(readings: DataFrame, batches: Sequence[Sequence[int]], stag
 
 def write_result_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header row (for sharing result tables)."""
-    (df.write.mode("overwrite").option("header", True)
-     .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))
+    df.write.mode("overwrite").options(**RESULT_FILE).csv(path)
 
 
 def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV result table with a header row using a declared schema."""
-    return (spark.read.schema(schema).option("header", True)
-            .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))
+    return (spark.read.schema(schema).options(**RESULT_FILE).option("emptyValue", "")
+            .option("enforceSchema", False).csv(path))

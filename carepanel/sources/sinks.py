@@ -19,7 +19,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    w = out.write.mode("overwrite")
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -15,7 +15,6 @@ from carepanel.functions.time import minutes_between
 from carepanel.sources.tables import SCHEMAS
 from carepanel.streaming.upsert import read_upserted, upsert
 
-DEFAULT_BUCKETS = 16
 
 
 def arriving(spark: SparkSession, source_dir: str, table: str,
@@ -51,31 +50,27 @@ def window_readings_stream(readings: DataFrame, windows: DataFrame, item_ids: Se
                 .option("path", output), checkpoint, available_now)
 
 
-def _hourly_upsert_stream(agg: DataFrame, keys: Sequence[str], table: str, checkpoint: str,
-                          buckets: int, available_now: bool):
+def _hourly_upsert_stream(agg: DataFrame, table: str, checkpoint: str, available_now: bool):
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, keys, buckets)
+        upsert(batch, table, batch_id)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(each), checkpoint,
                 available_now)
 
 
 def hourly_pressor_peak_stream(doses: DataFrame, windows: DataFrame, table: str,
-                               checkpoint: str, buckets: int = DEFAULT_BUCKETS,
-                               available_now: bool = True):
+                               checkpoint: str, available_now: bool = True):
     """Keep (stay_id, hour, peak_dose, ticks) up to date as rate intervals arrive."""
     d = doses.select("stay_id", "starttime", "endtime", clean_double(DOSE).alias(DOSE))
     clipped = intervals_in_window(d, windows).where(F.col(DOSE).isNotNull())
     ticks = tick_hours(clipped.select("stay_id", "starttime", "endtime", DOSE))
     agg = ticks.groupBy("stay_id", "hour").agg(
         F.max(DOSE).alias("peak_dose"), F.sum("ticks").cast("long").alias("ticks"))
-    return _hourly_upsert_stream(agg, ["stay_id", "hour"], table, checkpoint, buckets,
-                                 available_now)
+    return _hourly_upsert_stream(agg, table, checkpoint, available_now)
 
 
 def hourly_fluid_volume_stream(infusions: DataFrame, windows: DataFrame, fluids: DataFrame,
-                               table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS,
-                               available_now: bool = True):
+                               table: str, checkpoint: str, available_now: bool = True):
     """Keep (stay_id, abbr, hour, volume) up to date as infusion rows arrive.
 
     ``fluids`` holds itemid and abbr of the fluid items (a small fixed table).
@@ -91,8 +86,7 @@ def hourly_fluid_volume_stream(infusions: DataFrame, windows: DataFrame, fluids:
     t = tick_hours(rates.where(F.col("value_per_minute").isNotNull()))
     agg = t.groupBy("stay_id", "abbr", "hour").agg(
         F.sum(F.col("ticks") * F.col("value_per_minute")).alias("volume"))
-    return _hourly_upsert_stream(agg, ["stay_id", "abbr", "hour"], table, checkpoint, buckets,
-                                 available_now)
+    return _hourly_upsert_stream(agg, table, checkpoint, available_now)
 
 
 def item_coverage_stream(readings: DataFrame, windows: DataFrame, item_ids: Sequence[int],
@@ -112,9 +106,9 @@ def item_coverage_stream(readings: DataFrame, windows: DataFrame, item_ids: Sequ
                 available_now)
 
 
-def read_result(spark: SparkSession, table: str) -> DataFrame:
+def read_result(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """Current rows of a result table kept by the upserting jobs."""
-    return read_upserted(spark, table)
+    return read_upserted(spark, table, keys)
 
 
 def coverage_result(counts: DataFrame, items: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -1,48 +1,29 @@
 """Keyed upserts of micro-batch results into a Parquet table.
 
-The table is partitioned by a hash bucket of its leading key. A micro-batch replaces the
-rows of its keys: only the buckets it touches are read, merged and rewritten (dynamic
-partition overwrite). The merged rows are checkpointed to the shared checkpoint folder
-before the rewrite, because the write replaces the files the merge reads. Replaying a batch
-after a failure writes the same rows again, so the upsert is idempotent.
+Every micro-batch writes its rows to a partition of its own, and readers take each key's row from
+the newest batch. A batch that is replayed after a stop overwrites its own partition only, so no
+other batch's rows are ever rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-
-
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def upsert(batch: DataFrame, table: str, keys: Sequence[str], buckets: int) -> None:
-    """Replace the rows of ``batch``'s keys in ``table`` (created on first use)."""
-    spark = batch.sparkSession
-    staged = batch.withColumn(BUCKET, bucket_of(keys[0], buckets))
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    try:
-        existing = spark.read.schema(staged.schema).parquet(table).where(
-            F.col(BUCKET).isin(touched))
-        merged = (existing.join(staged.select(*keys), list(keys), "left_anti")
-                  .unionByName(staged)).checkpoint(eager=True)
-    except AnalysisException:
-        merged = staged
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
-
-
-def read_upserted(spark, table: str, like: DataFrame | None = None) -> DataFrame:
-    """The current rows of an upserted table, without the bucket column."""
-    df = spark.read.parquet(table).drop(BUCKET)
-    if like is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in like.schema.fields])
-    return df
+BATCH = "_batch"
+
+
+def upsert(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Store the rows of ``batch``, which replace earlier rows with the same keys."""
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{table}/{BATCH}={batch_id}"))
+
+
+def read_upserted(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key of an upserted table."""
+    rows = spark.read.parquet(table)
+    columns = [c for c in rows.columns if c != BATCH]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), BATCH).alias("row"))
+    return newest.select("row.*")

@@ -30,6 +30,19 @@ def test_export_round_trip_keeps_labels_and_order(spark):
     assert times == sorted(times)
 
 
+def test_export_keeps_hours_that_a_zone_skips(spark):
+    rows = [("A", 1, datetime(2030, 3, 10, 2, 30), 0.5)]
+    df = spark.createDataFrame(rows, "abbr string, stay_id long, charttime timestamp_ntz, "
+                                     "value double")
+    root, zone = _scratch(spark), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        export_by_item(df, root, ["A"])
+        assert list(map(tuple, read_item_exports(spark, root).collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_reload_tolerates_bad_keys(spark):
     root = _scratch(spark)
     folder = f"{root}/SpO2".replace("file:", "")
@@ -62,7 +75,8 @@ def test_staged_batches_resume_without_duplicates(spark):
 
 
 def test_result_csv_round_trip(spark):
-    rows = [(1, datetime(2150, 1, 1, 10, 0, 0, 5), 0.1, "M"), (2, None, None, None)]
+    rows = [(1, datetime(2150, 1, 1, 10, 0, 0, 5), 0.1, "M"), (2, None, None, None),
+            (3, None, 1e-300, 'a "b", \n c '), (4, None, None, "")]
     schema = "stay_id long, hour timestamp_ntz, value double, gender string"
     path = _scratch(spark)
     from carepanel.sources.exports import read_result_csv, write_result_csv

@@ -4,6 +4,7 @@ import uuid
 
 import numpy as np
 
+from carepanel.config import Preset
 from carepanel.operators import states
 from carepanel.session import checkpoint_dir
 
@@ -13,16 +14,20 @@ def _vectors(spark, points):
     return spark.createDataFrame(rows, "stay_id long, hour long, features array<double>")
 
 
+def _factors(vectors):
+    return vectors.withColumnRenamed("features", "factors")
+
+
 def test_kmeans_recovers_planted_clusters_and_satisfies_laws(spark):
     rng = np.random.default_rng(1)
     centres = np.array([[0, 0], [10, 0], [0, 10]], dtype=float)
     points = np.vstack([c + rng.normal(0, 0.3, (20, 2)) for c in centres])
     v = _vectors(spark, points)
-    found, sse = states.kmeans_fit(v, 3, seed=0, restarts=2, max_iter=50)
+    found, sse = states.kmeans_fit(v, 3, seed=0, restarts=2)
     assert sorted(map(tuple, np.round(found))) == sorted(map(tuple, centres))
     stored = states.centres_array(states.centres_frame(spark, found))
     assert np.array_equal(stored, found)
-    labelled = states.label_rows(v, stored).collect()
+    labelled = states.label_rows(_factors(v), stored).collect()
     assert {r.cluster for r in labelled} == {0, 1, 2}
     by = {}
     for r in labelled:
@@ -38,8 +43,8 @@ def test_kmeans_uses_every_cluster_with_duplicates(spark):
     v = _vectors(spark, points)
     k = states.distinct_vectors(v)
     assert k == 3
-    found, _ = states.kmeans_fit(v, k, seed=0, restarts=1, max_iter=20)
-    assert {r.cluster for r in states.label_rows(v, found).collect()} == {0, 1, 2}
+    found, _ = states.kmeans_fit(v, k, seed=0, restarts=1)
+    assert {r.cluster for r in states.label_rows(_factors(v), found).collect()} == {0, 1, 2}
 
 
 def test_nmf_factors_are_non_negative_and_loss_does_not_rise(spark):
@@ -47,7 +52,7 @@ def test_nmf_factors_are_non_negative_and_loss_does_not_rise(spark):
     x = rng.random((40, 5))
     v = _vectors(spark, x)
     root = f"{checkpoint_dir(spark)}/carepanel-test-{uuid.uuid4().hex}"
-    w, h, losses = states.nmf_fit(v, rank=3, seed=0, max_iter=15, tol=0.0,
+    w, h, losses = states.nmf_fit(v, rank=3, seed=0, tol=1e-3,
                                   slot_a=f"{root}/a", slot_b=f"{root}/b", check_every=5)
     rows = w.collect()
     assert len(rows) == 40
@@ -55,3 +60,23 @@ def test_nmf_factors_are_non_negative_and_loss_does_not_rise(spark):
     assert all(b <= a * (1 + 1e-9) for a, b in zip(losses, losses[1:]))
     wm = np.array([r.w for r in sorted(rows, key=lambda r: r.stay_id)])
     assert np.linalg.norm(x - wm @ h) ** 2 < losses[0]
+
+
+def test_clusters_settle_however_many_passes_they_need(spark):
+    rng = np.random.default_rng(3)
+    points = rng.random((3000, 2))
+    found, _ = states.kmeans_fit(_vectors(spark, points), 12, seed=0, restarts=1)
+    nearest = ((points[:, None] - found[None]) ** 2).sum(2).argmin(1)
+    for k, centre in enumerate(found):
+        assert np.allclose(points[nearest == k].mean(axis=0), centre, rtol=1e-6)
+
+
+def test_factors_reproduce_the_matrix_and_cluster(spark):
+    x = np.random.default_rng(4).random((30, 4))
+    preset = Preset(nmf_rank=6, clusters=5, kmeans_restarts=1)
+    w, h = states.factorise(_vectors(spark, x), preset, "unused")
+    rows = np.array([r.factors for r in w.orderBy("stay_id").collect()])
+    assert rows.shape == (30, 6) and (rows >= 0).all() and np.allclose(rows @ h, x)
+    centres = states.cluster_factors(w, preset)
+    labelled = states.label_rows(w, centres).collect()
+    assert centres.shape == (5, 6) and {r.cluster for r in labelled} == set(range(5))

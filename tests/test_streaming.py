@@ -10,7 +10,7 @@ from carepanel.operators import actions
 from carepanel.session import checkpoint_dir
 from carepanel.sources.tables import SCHEMAS
 from carepanel.streaming import jobs
-from carepanel.streaming.upsert import read_upserted
+from carepanel.streaming.upsert import read_upserted, upsert
 
 
 def _root(spark):
@@ -41,7 +41,7 @@ def test_pressor_peaks_restart_and_late_rows(spark):
     _doses(spark, late).write.mode("append").parquet(f"{root}/src")
     stream = jobs.arriving(spark, f"{root}/src", "pressor_doses", 1)
     jobs.hourly_pressor_peak_stream(stream, _windows(spark), f"{root}/table", f"{root}/ckpt")
-    got = sorted(tuple(r) for r in read_upserted(spark, f"{root}/table")
+    got = sorted(tuple(r) for r in read_upserted(spark, f"{root}/table", ["stay_id", "hour"])
                  .select("stay_id", "hour", "peak_dose", "ticks").collect())
     batch = actions.hourly_peaks(
         _doses(spark, first + late).join(_windows(spark), "stay_id").select(
@@ -51,6 +51,17 @@ def test_pressor_peaks_restart_and_late_rows(spark):
     assert dict(((r[0], r[1]), r[2]) for r in got)[(1, datetime(2150, 1, 1, 9))] == 0.3
 
 
+def test_replayed_batch_keeps_other_rows(spark):
+    table = f"{_root(spark)}/table"
+    schema = "k long, v long"
+    upsert(spark.createDataFrame([(1, 1), (2, 1)], schema), table, 0)
+    upsert(spark.createDataFrame([(2, 5)], schema), table, 1)
+    # The second batch was stopped while it was written, and comes again.
+    upsert(spark.createDataFrame([(2, 5), (3, 5)], schema), table, 1)
+    got = sorted(map(tuple, read_upserted(spark, table, ["k"]).collect()))
+    assert got == [(1, 1), (2, 5), (3, 5)]
+
+
 def test_window_readings_append_exactly_once(spark):
     root = _root(spark)
     t = datetime(2150, 1, 1, 9)
