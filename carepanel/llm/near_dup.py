@@ -25,7 +25,7 @@ from carepanel.llm.url_filter import bloom_table, possible_hits
 
 PLACES = 64       # minwise values per signature
 TREES = 16        # a pair at the threshold is missed by all trees once in about 10,000
-STEP = 3          # levels branched at a time
+STEPS = (3, 6)    # levels branched at first, and at a time in nodes that are still large
 SMALL = 24        # sets in a node that are compared exhaustively
 DEEPEST = 60      # levels after which a node is compared exhaustively whatever its size
 FAR = 17          # sketch bits that differ in no more than 1 of 10,000 pairs at the threshold
@@ -107,9 +107,9 @@ def _sets(size: int):
     return run
 
 
-def _branch(nodes: np.ndarray, owner: np.ndarray, signatures: np.ndarray):
-    """Children after ``STEP`` levels, as (node, index of the set)."""
-    for _ in range(STEP):
+def _branch(nodes: np.ndarray, owner: np.ndarray, signatures: np.ndarray, levels: int):
+    """Children after some levels, as (node, index of the set)."""
+    for _ in range(levels):
         choice = _mixed(nodes)
         first = (choice % _U(PLACES)).astype(np.int64)
         second = (first + 1 + ((choice >> _U(8)) % _U(PLACES - 1)).astype(np.int64)) % PLACES
@@ -131,11 +131,12 @@ def _branched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = batch.num_rows
             signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()),
                                        np.uint32).reshape(n, PLACES)
-            if batch.column("node").null_count == n:
+            first = batch.column("node").null_count == n
+            if first:
                 nodes, owner = np.tile(roots, n), np.repeat(np.arange(n), TREES)
             else:
                 nodes, owner = batch.column("node").to_numpy().view(_U), np.arange(n)
-            nodes, owner = _branch(nodes, owner, signatures)
+            nodes, owner = _branch(nodes, owner, signatures, STEPS[0] if first else STEPS[1])
             bits = np.packbits(signatures & np.uint32(1), axis=1).astype(np.uint8)
             sketch = np.ascontiguousarray(bits).view(np.int64).ravel()
             docs = batch.column("doc").to_numpy()
@@ -174,8 +175,8 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     """Links between documents with different sets, enough to connect every group."""
     rows = _branch_rows(classes.select(F.lit(None).cast("long").alias("node"), "doc",
                                        "signature"))
-    links, across, depth = None, None, STEP
-    order = F.xxhash64("doc")       # the same for all nodes, so that leaders recur
+    links, across, depth = None, None, STEPS[0]
+    order = F.xxhash64("node", "doc")       # a leader of its own for each node
     while True:
         rows = staged(rows, "nodes")
         nodes = rows.groupBy("node").agg(
@@ -208,7 +209,7 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         if onward.isEmpty():
             return links.union(similar_pairs(across, docs, size, percent))
         rows = _branch_rows(onward.select("node", "doc").join(classes, "doc"))
-        depth += STEP
+        depth += STEPS[1]
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
