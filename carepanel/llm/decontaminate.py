@@ -175,6 +175,9 @@ def _found(items: _Items, weights: np.ndarray, vectors: np.ndarray):
                 k, n = ks[j], len(items.words[ks[j]])
                 first = max(0, int(start) * STRIDE - n // 2 - STRIDE)
                 near = words[first:(int(start) + size) * STRIDE + n // 2 + STRIDE]
+                there = set(near)       # words in order are at most the words that are there
+                if sum(w in there for w in items.words[k]) < COVERED * n:
+                    continue
                 share = common_subsequence(items.words[k], near) / n
                 answer = items.answers[k]
                 if share >= COVERED and common_subsequence(
