@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 
 # Zone-free timestamps keep their microseconds through the text files.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# Empty text is quoted and a missing value is not, so that they stay apart.
+# A missing value is written as \\N, so that it stays apart from empty text.
 RESULT_FILE = {"header": True, "multiLine": True, "timestampNTZFormat": TIMESTAMP_FORMAT,
                "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
-               "ignoreTrailingWhiteSpace": False, "emptyValue": '""', "nullValue": ""}
+               "ignoreTrailingWhiteSpace": False, "emptyValue": '""', "nullValue": r"\N"}
 EXPORT_TEXT_SCHEMA = T.StructType([
     T.StructField("stay_id", T.StringType()), T.StructField("charttime", T.StringType()),
     T.StructField("value", T.StringType())])
