@@ -20,7 +20,7 @@ from carepanel.llm.staging import staged, text_or_empty
 from carepanel.llm.url_filter import bloom_table, possible_hits
 
 LEAST_WORDS = 5       # shorter lines, such as headings, may repeat
-PERCENT = 90          # edit similarity of linked lines
+PERCENT = 90          # edit similarity of linked lines, by words
 BLOCKS, BITS = 11, 23
 FAR = 20              # bits of 64 in which the hashes of similar lines may differ
 SMALL = 16            # lines in a block value that are compared exhaustively
@@ -79,12 +79,19 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("key", F.xxhash64("line")))
 
 
+def _one_letter_words(line: Column) -> Column:
+    """A line with one of 20,000 letters for each word, so that edits count by words."""
+    letters = F.transform(F.split(line, " "), lambda w: F.hex(
+        F.lit(0x4E00) + F.pmod(F.xxhash64(w), F.lit(20_000))))
+    return F.decode(F.unhex(F.array_join(letters, "")), "UTF-16BE")
+
+
 def _linked(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs of keys (a, b) whose lines are similar enough."""
     pairs = staged(pairs.distinct(), "line-pairs")
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     texts = staged(possible_hits(lines.select("key", "line"), bloom_table(keys))
-                   .join(keys, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")),
+                   .join(keys, "key", "left_semi").groupBy("key").agg(_one_letter_words(F.min("line")).alias("line")),
                    "line-texts")
     both = (pairs.join(texts.toDF("a", "la"), "a").join(texts.toDF("b", "lb"), "b"))
     most = F.floor(F.greatest(F.length("la"), F.length("lb")) * (100 - PERCENT) / 100).cast("int")
