@@ -36,7 +36,7 @@ PATTERNS = {
              r"(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "cloud key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "secret": r"""(?i:(?<=\b(?:password|passwd|pwd|secret|token|api_key|apikey)"""
-              r"""\s{0,3}[=:]\s{0,3}["']?)(?<![\s=:"'](?=[\s"']))[^\s"'<>]{6,200})""",
+              r"""\s{0,3}[=:]\s{0,3}["']?)(?<![\s=:"'](?=[\s"']))[^\s"'<>]{6,})""",
     "long token": r"\b(?=[a-f]*[0-9])[0-9a-f]{32,64}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"

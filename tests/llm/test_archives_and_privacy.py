@@ -62,3 +62,12 @@ def test_colliding_surrogates_are_drawn_again(spark):
     names = [("male latin", f"Name{i}") for i in range(60)]
     found = pii.surrogates(spark.createDataFrame(names, "kind string, value string"), "k").collect()
     assert len(found) == 60 == len({r.surrogate for r in found})
+
+
+def test_long_secrets_are_replaced_to_their_end(spark):
+    secret = "".join(f"Qz{i:03d}" for i in range(200))      # made up for this test
+    docs = spark.createDataFrame([(1, f"token={secret} ends")], "doc_id long, text string")
+    got = pii.replace_personal_data(docs, "key").first()
+    new = got.text.removeprefix("token=").removesuffix(" ends")
+    assert got.n_replaced == 1 and len(new) == len(secret) == 1000
+    assert not any(secret[i:i + 5] == new[i:i + 5] for i in range(0, 1000, 5))
