@@ -3,9 +3,10 @@
 Mentions are found by pattern. Different spellings of an entity (``+1 (212) 555-0100`` and
 ``+1 212 555 0100``) have one canonical form, and each canonical form one surrogate, drawn from a
 keyed digest: digits for digits, letters for letters of the same script, a given name of the same
-gender for a given name. Surrogates are poured back into the format of each mention. Two entities
-never share a surrogate, and no surrogate is another entity of the corpus: entities for which that
-fails draw again.
+gender for a given name. Surrogates are poured back into the format of each mention. Names are
+found by the title before them, and replaced wherever else they stand in the same document. Two
+entities never share a surrogate, and no surrogate is another entity of the corpus: entities for
+which that fails draw again.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ GIVEN = {
                             "Полина",
 }
 
-_NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+# A name ends with a letter, and before a possessive s.
+_NAME = r"\p{Lu}(?:(?!['’]s\b)['’-]?\p{L}){1,30}"
 # Kind: pattern, in the order in which they are tried. The value alone is replaced.
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9_+-][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}"
@@ -166,6 +168,17 @@ def _poured(mention: Column, kind: Column, parts: Column) -> Column:
             .when(kind.isin("email", "ip", "secret"), parts[0]).otherwise(formatted))
 
 
+def _names(mention: Column, parts: Column) -> Column:
+    """What a titled name may be called elsewhere: the whole name and each part, also in capitals,
+    with the surrogates."""
+    name = F.regexp_replace(mention, rf"^(?:{MALE}|{FEMALE})\.? ", "")
+    pair = lambda m, s: F.struct(m.alias("mention"), s.alias("surrogate"))
+    names = F.concat(F.array(pair(name, F.array_join(parts, " "))),
+                     F.zip_with(F.split(name, " "), parts, pair))
+    return F.concat(names, F.transform(names, lambda x: pair(F.upper(x["mention"]),
+                                                             F.upper(x["surrogate"]))))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced``, the number of mentions replaced.
 
@@ -185,19 +198,28 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     poured = (parts.join(names, "entity").groupBy("mention", "of")
               .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("parts"))
               .select("mention", _poured(F.col("mention"), F.col("of"),
-                                         F.col("parts.surrogate")).alias("surrogate")))
+                                         F.col("parts.surrogate")).alias("surrogate"),
+                      F.when(F.col("of") == "person", _names(
+                          F.col("mention"), F.col("parts.surrogate"))).alias("names")))
     by_doc = (found.join(poured, "mention").groupBy("doc_id")
-              .agg(F.map_from_entries(F.collect_set(F.struct("mention", "surrogate")))
-                   .alias("_surrogates")).withColumnRenamed("doc_id", "_doc_id"))
+              .agg(F.sort_array(F.collect_set(F.struct("mention", "surrogate"))).alias("_titled"),
+                   F.sort_array(F.array_distinct(F.flatten(F.collect_list("names"))), asc=False)
+                   .alias("_names")).withColumnRenamed("doc_id", "_doc_id"))
 
     # Only documents with mentions are shuffled to meet their surrogates.
     has = F.size(_mentions(text)) > 0
     joined = docs.where(has).join(by_doc, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    gaps = F.split("text", ANY, -1)
-    new = F.transform(_mentions(F.col("text")), lambda m: F.get(
-        F.map_values(F.map_filter("_surrogates", lambda k, v: k == m)), F.lit(0)))
-    filled = F.array_join(F.zip_with(gaps, new, lambda g, s: F.concat(
+    # Names in falling order, so that a whole name is tried before its first part.
+    pattern = F.when(F.size("_names") == 0, ANY).otherwise(F.concat(
+        F.lit(ANY + r"|(?<![\p{L}\p{M}\p{N}])(?:"), F.array_join("_names.mention", "|"),
+        F.lit(r")(?![\p{L}\p{M}\p{N}])")))
+    joined = joined.withColumn("_gaps", F.split("text", pattern, -1)).withColumn(
+        "_found", F.regexp_extract_all("text", F.concat(F.lit("("), F.replace(
+            pattern, F.lit(r"\1"), F.lit(r"\2")), F.lit(")")), F.lit(1)))
+    new = F.transform("_found", lambda m: F.get(F.filter(
+        F.concat("_titled", "_names"), lambda x: x["mention"] == m), F.lit(0))["surrogate"])
+    filled = F.array_join(F.zip_with("_gaps", new, lambda g, s: F.concat(
         g, F.coalesce(s, F.lit("")))), "")
-    replaced = joined.withColumns({"n_replaced": F.size(_mentions(F.col("text"))),
-                                   "text": filled}).drop("_doc_id", "_surrogates")
+    replaced = joined.withColumns({"n_replaced": F.size("_found"), "text": filled}).drop(
+        "_doc_id", "_titled", "_names", "_gaps", "_found")
     return replaced.unionByName(docs.where(~has).withColumn("n_replaced", F.lit(0)))

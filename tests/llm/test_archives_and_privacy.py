@@ -71,3 +71,16 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     new = got.text.removeprefix("token=").removesuffix(" ends")
     assert got.n_replaced == 1 and len(new) == len(secret) == 1000
     assert not any(secret[i:i + 5] == new[i:i + 5] for i in range(0, 1000, 5))
+
+
+def test_names_are_replaced_wherever_they_stand_in_their_document(spark):
+    # Names made up for this test.
+    texts = ["Mr. John Smith called. Smith said: John Smith's car, SMITH! Smithson, a.smith@b.org",
+             "Smith stands without a title here, 10.0.0.1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in pii.replace_personal_data(docs, "key").collect()}
+    _, given, family, *_ = got[0].text.replace(".", "").split(" ")
+    assert got[0].text.startswith(
+        f"Mr. {given} {family} called. {family} said: {given} {family}'s car, {family.upper()}! "
+        "Smithson, ")
+    assert got[0].n_replaced == 5 and got[1].text.startswith(texts[1][:-8])
