@@ -62,6 +62,16 @@ class PieceIds(dict):
                         or t["single_word"] for t in added))
         self.special = [t["content"] for t in added]
         self.quick = self._same_merges(spec["model"]) if self.in_pieces else None
+        model = spec["model"]
+        # Whether counts follow from those of shorter prefixes; else each prefix is encoded.
+        self.stepwise = (
+            self.in_pieces and model.get("type") == "BPE" and not model.get("ignore_merges")
+            and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix",
+                                               "end_of_word_suffix"))
+            and not any(a != b and a in b for a in self.special for b in self.special))
+        self.any_special = re.compile("|".join(map(re.escape, self.special)))
+        self.vocabulary = model["vocab"] if self.stepwise else {}
+        self.longest = max(map(len, self.vocabulary), default=0)
 
     def _same_merges(self, model: dict):
         """A faster encoder of the same vocabulary, where ids follow the order of merges."""
@@ -104,6 +114,67 @@ class PieceIds(dict):
 
     __hash__ = object.__hash__
 
+    def _plain_counts(self, text: str) -> np.ndarray:
+        """Tokens of the first 0, 1, 2... characters of a text in which added tokens don't count.
+
+        Words of the pre-tokenizer before the one that a prefix ends in are the same in the prefix
+        and in the text, but for white space right before the end, which may join.
+        """
+        counts, total, before = np.zeros(len(text) + 1, np.int32), 0, (0, 0)
+        for word, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            part = text[start:end]
+            if part[0] == "'" and len(part) < 4:    # parts of 're are words of their own
+                n = [len(self.tokenizer.encode(part[:i + 1], add_special_tokens=False).ids)
+                     for i in range(len(part))]
+            else:
+                ends = np.cumsum([len(c.encode()) for c in part])
+                n = self._word_counts(word)[ends]
+            counts[start + 1:end + 1] = np.add(n, total)
+            if start and text[start - 1:start + 1].isspace():
+                joined = self.tokenizer.encode(text[before[0]:start + 1], add_special_tokens=False)
+                counts[start + 1] = before[1] + len(joined.ids)
+            before, total = (start, total), total + int(n[-1])
+        return counts
+
+    def _word_counts(self, word: str) -> np.ndarray:
+        """Tokens of the first 0, 1, 2... bytes of a word, written as byte-level characters.
+
+        A row of tokens is what merging gives if each two neighbours are. So the tokens of a
+        prefix are one last token, and those of the prefix before it.
+        """
+        counts, last = np.zeros(len(word) + 1, np.int32), [""]
+        for i in range(1, len(word) + 1):
+            for k in range(min(i, self.longest), 0, -1):
+                token = word[i - k:i]
+                if token in self.vocabulary and self._neighbours(last[i - k], token):
+                    counts[i] = counts[i - k] + 1
+                    last.append(token)
+                    break
+            else:
+                raise ValueError("the tokenizer's vocabulary lacks some bytes")
+        return counts
+
+    @lru_cache(maxsize=500_000)
+    def _neighbours(self, a: str, b: str) -> bool:
+        return [t.value for t in self.tokenizer.model.tokenize(a + b)] == ([a, b] if a else [b])
+
+    def counts(self, text: str) -> np.ndarray:
+        """Tokens of the first 0, 1, 2... characters of a text."""
+        if not self.stepwise:
+            return np.array([len(self.tokenizer.encode(text[:i], add_special_tokens=False).ids)
+                             for i in range(len(text) + 1)], np.int32)
+        found = self.any_special.finditer(text) if self.special else ()
+        counts, start, total = np.zeros(len(text) + 1, np.int32), 0, 0
+        for special in found:
+            # Until its last character is there, an added token is text like any other.
+            n = self._plain_counts(text[start:special.end() - 1])
+            counts[start:special.end()] = n + total
+            total += int(n[0] if special.start() == start else self._plain_counts(
+                text[start:special.start()])[-1]) + 1
+            start = special.end()
+        counts[start:] = self._plain_counts(text[start:]) + total
+        return counts
+
     def pieces(self, text: str) -> tuple[list[str], list[bytes]]:
         """The pieces of a text, without the blank between them, and the ids of each."""
         if not self.in_pieces:
@@ -112,6 +183,56 @@ class PieceIds(dict):
         return parts, [self.encode(parts[0]), *map(self.__getitem__, parts[1:])]
 
 
+class PieceCounts(dict):
+    """Token counts at the prefixes of a piece with a blank before it, from the blank on, as
+    little-endian 32-bit numbers."""
+
+    def __init__(self, encoder: PieceIds):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(_MARKS)
+        if len(word) < len(piece) < LONGEST_CACHED and word.isalpha():
+            n = np.frombuffer(self[word], "<i4")
+            counts = self[word] + (n[-1] + self.marks(piece[len(word):])).astype("<i4").tobytes()
+        elif piece.isascii() and piece.isalpha() and self.encoder.quick:
+            encode = self.encoder.quick.encode_ordinary
+            counts = np.array([len(encode(" " + piece[:i])) for i in range(len(piece) + 1)]
+                              if len(piece) < 16 else self.encoder.counts(" " + piece)[1:],
+                              "<i4").tobytes()
+        else:
+            counts = self.encoder.counts(" " + piece)[1:].astype("<i4").tobytes()
+        if len(piece) < LONGEST_CACHED:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = counts
+        return counts
+
+    @lru_cache(maxsize=10_000)
+    def marks(self, marks: str) -> np.ndarray:
+        return self.encoder.counts(marks)[1:]
+
+    __hash__ = object.__hash__
+
+    def of_text(self, text: str) -> np.ndarray:
+        """Tokens of the first 0, 1, 2... characters of a text."""
+        if not self.encoder.in_pieces:
+            return self.encoder.counts(text)
+        parts = _SAFE_CUT.split(text) if _RISKY.search(text) else text.split(" ")
+        first = self.encoder.counts(parts[0]).astype("<i4").tobytes()
+        counts = np.frombuffer(b"".join([first, *map(self.__getitem__, parts[1:])]), "<i4")
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
+        whole = counts[np.cumsum(sizes) - 1]
+        return counts + np.repeat(np.cumsum(whole, dtype=np.int32) - whole, sizes)
+
+
+@lru_cache(maxsize=2)
+def piece_counts(path: str) -> PieceCounts:
+    """The worker's token counts for a tokenizer file."""
+    return PieceCounts(piece_ids(path))
+
+
 @lru_cache(maxsize=2)
 def piece_ids(path: str) -> PieceIds:
     """The worker's encoder for a tokenizer file; environment variables in ``path`` are read
@@ -120,52 +241,49 @@ def piece_ids(path: str) -> PieceIds:
 
 
 def prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_tokens`` and exact token counts at the prefixes of each text.
+    """``doc_id``, ``n_bytes``, ``n_tokens`` and exact token counts at all prefixes of each text.
 
-    Element i of ``prefix_tokens`` is the number of tokens of the first ``prefix_chars[i]``
-    characters, each found from the count before it and the ids of one piece. Prefixes end where
-    a blank begins, and at the end of the text. A null text is empty and has one prefix of no
-    characters. Repeated rows are each counted; other columns are ignored.
+    Element i of ``prefix_tokens`` is the number of tokens of the first i characters, which
+    ``prefix_chars`` repeats. A null text is empty and has one prefix of no characters. Repeated
+    rows are each counted; other columns are ignored. Byte-level tokenizers that merge pairs count
+    in one pass; others encode every prefix, which takes long for long texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_ids(tokenizer)
-        for batch in batches:
-            texts = batch.column("text")
-            chars, tokens, sizes = [], [], [0]
-            for text in texts:
-                parts, ids = encoder.pieces(text.as_py())
-                n = np.fromiter(map(len, parts), np.int64, len(parts))
-                n[1:] += 1
-                chars.append(np.cumsum(n).astype(np.int32))
-                tokens.append(np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
-                              .astype(np.int32))
-                sizes.append(len(parts))
-            at = pa.array(np.cumsum(sizes), pa.int32())
-            none = [np.zeros(0, np.int32)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_bytes"),
-                 pa.array([int(t[-1]) for t in tokens], pa.int64()),
-                 pa.ListArray.from_arrays(at, pa.array(np.concatenate(chars or none))),
-                 pa.ListArray.from_arrays(at, pa.array(np.concatenate(tokens or none)))],
-                ["doc_id", "n_bytes", "n_tokens", "prefix_chars", "prefix_tokens"])
+        counts = piece_counts(tokenizer)
+        for whole in batches:
+            for k in range(0, whole.num_rows, 500):     # to bound memory
+                batch = whole.slice(k, 500)
+                tokens = [counts.of_text(t.as_py()) for t in batch.column("text")]
+                at = pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("n_bytes"),
+                     pa.array([int(t[-1]) for t in tokens], pa.int64()),
+                     pa.ListArray.from_arrays(at, pa.array(np.concatenate(tokens)))],
+                    ["doc_id", "n_bytes", "n_tokens", "prefix_tokens"])
 
     text = text_or_empty(docs)
     return (docs.select(docs["doc_id"].cast("long"), text.alias("text"),
                         F.octet_length(text).cast("long").alias("n_bytes"))
             .mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, "
-                               "prefix_chars array<int>, prefix_tokens array<int>"))
+                               "prefix_tokens array<int>")
+            .select("doc_id", "n_bytes", "n_tokens",
+                    F.sequence(F.lit(0), F.size("prefix_tokens") - 1).alias("prefix_chars"),
+                    "prefix_tokens"))
 
 
 def tokens_before(chars: Column | int) -> Column:
-    """Tokens of the longest stored prefix of at most ``chars`` characters, from the columns of
-    :func:`prefix_counts`."""
+    """Tokens of the first ``chars`` characters, or of the whole text if it is shorter, from the
+    columns of :func:`prefix_counts`."""
     limit = F.lit(chars) if isinstance(chars, int) else chars
-    n = F.size(F.filter("prefix_chars", lambda c: c <= limit))
-    return F.when(n == 0, F.lit(0)).otherwise(F.get("prefix_tokens", n - 1))
+    return F.get("prefix_tokens", F.greatest(F.lit(0), F.least(
+        limit, F.size("prefix_tokens") - 1)))
 
 
 def chars_within(tokens: Column | int) -> Column:
-    """Characters of the longest stored prefix that fits a budget of ``tokens``."""
+    """Characters of the longest prefix that fits a budget of ``tokens``."""
     limit = F.lit(tokens) if isinstance(tokens, int) else tokens
-    n = F.size(F.filter("prefix_tokens", lambda t: t <= limit))
-    return F.when(n == 0, F.lit(0)).otherwise(F.get("prefix_chars", n - 1))
+    size = F.size("prefix_tokens")
+    # One more character can take a token away, so the last prefix that fits is looked for.
+    last = F.array_position(F.transform(F.reverse("prefix_tokens"), lambda t: t <= limit), True)
+    return F.when(F.col("n_tokens") <= limit, size - 1).when(
+        last == 0, 0).otherwise(size - last).cast("int")

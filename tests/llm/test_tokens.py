@@ -59,3 +59,20 @@ def test_fullest_sequence_closes_first():
     assert [open_.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
     assert open_.place(2) == (1, 7)     # the sequence with 2 free has closed
     assert open_.place(4) == (0, 6)
+
+
+def test_every_prefix_and_budget_has_its_true_count(spark, encode):
+    rng = random.Random(3)
+    long = ["日本語の文" * 60, "aGVsbG8gd29ybGQ" * 20, "unbelievably  'really' we'll <|endoftext|> so",
+            "x" * 300, "".join(rng.choices(PARTS, k=80))]
+    rows = tokens.prefix_counts(_docs(spark, long), PATH).withColumns(
+        {f"fit{n}": tokens.chars_within(n) for n in (0, 7, 40)} | {
+            f"before{n}": tokens.tokens_before(n) for n in (0, 5, 33, 9999)}).collect()
+    for r in rows:
+        text = long[r.doc_id]
+        true = [len(encode(text[:i])) for i in range(len(text) + 1)]
+        assert r.prefix_tokens == true and r.prefix_chars == list(range(len(text) + 1))
+        for n in (0, 7, 40):
+            assert r[f"fit{n}"] == max(i for i, t in enumerate(true) if t <= n)
+        for n in (0, 5, 33, 9999):
+            assert r[f"before{n}"] == true[min(n, len(text))]
