@@ -1,9 +1,10 @@
 """Remove lines that repeat elsewhere in the corpus, also where a few characters differ.
 
-Lines are normalised, and equal ones count once. The others get a SimHash of 253 bits in eleven
-blocks: of two lines whose hashes differ in up to ten bits, one block is equal for sure, and mostly
-so for twice as many. Lines that meet in a block are linked if their edit similarity is high
-enough, and of every connected group the first occurrence stays.
+Lines are normalised, and equal ones count once. Two lines that are similar enough share a run of
+at least ``PHRASE`` words, since few edits leave long runs between them. So lines are keyed by the
+phrases of that length, or by so many of them that one of each such run is surely chosen. Lines that
+share a phrase are linked if their edit similarity is high enough, and of every connected group the
+first occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,18 +16,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepanel.llm.components import connected_components
+from carepanel.llm.components import connected_components, partial_components
 from carepanel.llm.staging import staged, text_or_empty
 from carepanel.llm.url_filter import bloom_table, possible_hits
 
 LEAST_WORDS = 5       # shorter lines, such as headings, may repeat
 PERCENT = 90          # edit similarity of linked lines, by words
-BLOCKS, BITS = 11, 23
-FAR = 20              # bits of 64 in which the hashes of similar lines may differ
-SMALL = 16            # lines in a block value that are compared exhaustively
+PHRASE = 5            # words that similar lines share in a row
+FAR = 20              # SimHash bits of 64 that differ in fewer than 1 of 1,000 similar pairs
 
-_SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                   0xD6E8FEB86659FD93], dtype=np.uint64)
+
+def _windows() -> np.ndarray:
+    """Neighbouring phrases of which one is chosen, by the number of words of a line.
+
+    Similar lines share a run that holds as many phrases, also if the other line is longer.
+    """
+    words = np.arange(1000)
+    edits = words * (100 - PERCENT) // 100
+    runs = -(-(words - edits) // (edits + 1))
+    runs[edits == 0] = len(words)       # only equal lines are as similar
+    return np.minimum.accumulate(runs[::-1])[::-1] - PHRASE + 1
+
+
+WINDOWS = _windows()
 
 
 def normalised(line: Column) -> Column:
@@ -35,39 +47,36 @@ def normalised(line: Column) -> Column:
                                    r"[^\p{L}\p{M}0]+", " "))
 
 
-def simhashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The SimHash of each line over its words: its blocks, each with its number in front, and 64
-    of its bits for a first comparison."""
+def phrases_and_sketch(line: bytes) -> tuple[np.ndarray, int]:
+    """Hashes of the chosen phrases of a line, and its SimHash of 64 bits over its words."""
     from xxhash import xxh64_intdigest
 
-    words = [line.split() for line in lines]
-    hashes = np.fromiter((xxh64_intdigest(w) for line in words for w in line), np.uint64)
-    wide = hashes[:, None] * _SEEDS
-    wide ^= wide >> np.uint64(29)
-    wide *= np.uint64(0xBF58476D1CE4E5B9)
-    wide ^= wide >> np.uint64(32)
-    bits = np.zeros((len(lines), 256), np.uint8)
-    at = 0
-    for i, line in enumerate(words):
-        n = len(line)
-        ones = np.unpackbits(wide[at:at + n].view(np.uint8), axis=1).sum(axis=0, dtype=np.int32)
-        bits[i] = 2 * ones > n
-        at += n
-    blocks = bits[:, :BLOCKS * BITS].reshape(-1, BLOCKS, BITS) @ (1 << np.arange(BITS))
-    sketch = np.packbits(bits[:, ::4], axis=1).view(np.int64).ravel()
-    return blocks + (np.arange(BLOCKS) << BITS), sketch
+    words = line.split()
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int32)
+    sketch = int(np.packbits(2 * ones > len(words)).view(np.int64)[0])
+    # A line that is one word too short for an edit may be similar to a longer one.
+    if (len(words) + 1) * (100 - PERCENT) < 100:
+        return np.zeros(0, np.int64), sketch
+    rolled = np.zeros(len(words) - PHRASE + 1, np.uint64)
+    for i in range(PHRASE):
+        rolled = (rolled ^ hashes[i:i + len(rolled)]) * np.uint64(0x9E3779B97F4A7C15)
+        rolled ^= rolled >> np.uint64(29)
+    window = WINDOWS[min(len(words), 900)]
+    chosen = np.lib.stride_tricks.sliding_window_view(rolled, window).min(axis=1)
+    return np.unique(chosen).view(np.int64), sketch
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for k in range(0, whole.num_rows, 500):
             batch = whole.slice(k, 500)
-            blocks, sketch = simhashes(batch.column("line").to_pylist())
-            at = np.arange(0, blocks.size + 1, BLOCKS, dtype=np.int32)
+            phrases, sketches = zip(*map(phrases_and_sketch, batch.column("line").to_pylist()))
+            at = np.cumsum([0, *map(len, phrases)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("first"),
-                 pa.ListArray.from_arrays(pa.array(at), pa.array(blocks.ravel())),
-                 pa.array(sketch)], ["key", "first", "blocks", "sketch"])
+                 pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(phrases))),
+                 pa.array(sketches, pa.int64())], ["key", "first", "phrases", "sketch"])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -100,49 +109,35 @@ def _linked(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def similar_lines(hashed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links (a, b) between the keys of lines that share a SimHash block.
+    """Links (a, b) between the keys of lines that share a phrase, enough to connect every group.
 
-    Few lines with one block value are all compared. Where many share one, they must agree in a
-    second block as well, so that chance meetings stay rare in a large corpus. Of many lines that
-    do, each is compared with one leader, and those that aren't linked to it go on to the next.
+    All lines with a phrase are first compared with one of them. Then those outside the largest
+    connected part are compared with all lines of other parts.
     """
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= FAR
-    rows = hashed.select("key", "sketch", F.explode("blocks").alias("block"))
-    links, blocks_shared = None, 1
-    while True:
-        # One shuffle serves the counts and the join.
-        rows = rows.repartition("block")
-        sizes = rows.groupBy("block").agg(
-            F.count(F.lit(1)).alias("size"),
-            F.min(F.struct("key", "sketch")).alias("leader")).where("size > 1")
-        shared = staged(rows.join(sizes, "block"), "line-blocks")
-        few = shared.where(F.col("size") <= SMALL).groupBy("block").agg(
-            F.sort_array(F.collect_set(F.struct("key", "sketch"))).alias("keys"))
-        pairs = (few.select("keys", F.posexplode("keys").alias("i", "x"))
-                 .select("x", F.explode(F.slice("keys", F.col("i") + 2, F.size("keys")))
-                         .alias("y"))
-                 .where(near("x.sketch", "y.sketch")).select("x.key", F.col("y.key").alias("b")))
-        many = shared.where((F.col("size") > SMALL)
-                            & ((F.col("key") != F.col("leader.key")) | F.lit(blocks_shared == 1)))
-        if blocks_shared == 1:
-            links = staged(_linked(pairs.toDF("a", "b"), lines), "line-links")
-            if many.isEmpty():
-                return links
-            others = many.join(hashed.select("key", F.explode("blocks").alias("other")), "key")
-            rows = staged(others.where("other <> block").select("key", "sketch", F.xxhash64(
-                F.least("block", "other"), F.greatest("block", "other")).alias("block"))
-                .distinct(), "line-rest")
-            blocks_shared = 2
-            continue
-        led = many.where(near("sketch", "leader.sketch")).select("leader.key", F.col("key"))
-        found = staged(_linked(pairs.union(led).toDF("a", "b"), lines), "line-links")
-        links = links.union(found)
-        if many.isEmpty():
-            return links
-        done = found.select(F.col("a").alias("led_by"), F.col("b").alias("key"))
-        rows = staged(many.withColumn("led_by", F.col("leader.key"))
-                      .join(done, ["led_by", "key"], "left_anti")
-                      .select("key", "sketch", "block"), "line-rest")
+    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    rows = hashed.select("key", "sketch", F.explode("phrases").alias("phrase"))
+    leaders = rows.groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.min(F.struct(F.xxhash64("phrase", "key").alias("order"), "key", "sketch"))
+        .alias("leader")).where("size > 1")
+    shared = staged(rows.join(leaders, "phrase"), "line-phrases")
+    led = shared.where((F.col("key") != F.col("leader.key")) & near("sketch", "leader.sketch"))
+    links = staged(_linked(led.select(*pair("key", "leader.key")), lines), "line-links")
+
+    parts = partial_components(links)
+    members = shared.join(parts, shared["key"] == parts["node"], "left").select(
+        "phrase", "key", "sketch", "size", F.coalesce("component", "key").alias("component"))
+    main = (members.groupBy("phrase", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("phrase").agg(F.max(F.struct("n", "component")).alias("main")))
+    members = staged(members.join(main, "phrase").where(F.col("size") > F.col("main.n")),
+                     "line-members")
+    rest = members.where(F.col("component") != F.col("main.component")).select(
+        "phrase", F.col("key").alias("x"), F.col("sketch").alias("sx"),
+        F.col("component").alias("cx"))
+    across = members.join(rest, "phrase").where(
+        (F.col("component") != F.col("cx")) & near("sketch", "sx")).select(*pair("key", "x"))
+    return links.union(_linked(across, lines))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -158,7 +153,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = staged(lines.groupBy("key").agg(
         F.min(F.struct("doc_id", "place")).alias("first"),
         F.min("line").cast("binary").alias("line")).mapInArrow(
-            _hashed, "key long, first struct<doc_id:long,place:int>, blocks array<long>, "
+            _hashed, "key long, first struct<doc_id:long,place:int>, phrases array<long>, "
                      "sketch long"),
         "lines")
     parts = connected_components(similar_lines(distinct, lines))

@@ -93,3 +93,26 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     found = decontaminate.benchmark_matches(docs, benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == leaks
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
+
+
+def _letters(rng, n):
+    """Words without digits, which count as equal in lines."""
+    return [w.translate(str.maketrans("0123456789", "abcdefghij")) for w in _text(rng, n)]
+
+
+def test_similar_lines_are_found_in_a_crowd(spark):
+    rng = random.Random(6)
+    start = _letters(rng, 5)
+    texts, first = [], []
+    for i in range(400):        # many lines begin alike, and half of them are repeated with a change
+        line = start + _letters(rng, 5 + i % 20)
+        texts.append(" ".join(line))
+        first.append(True)
+        if i % 2:
+            line[rng.randrange(len(line))] = "changed"
+            texts.append(" ".join(line))
+            first.append(False)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_lines_removed == 0 for r in
+           line_dedup.without_repeated_lines(df).collect()}
+    assert [got[i] for i in range(len(texts))] == first
