@@ -116,3 +116,14 @@ def test_similar_lines_are_found_in_a_crowd(spark):
     got = {r.doc_id: r.n_lines_removed == 0 for r in
            line_dedup.without_repeated_lines(df).collect()}
     assert [got[i] for i in range(len(texts))] == first
+
+
+def test_lines_that_drift_step_by_step_are_one_group(spark):
+    rng = random.Random(7)
+    start, end = _letters(rng, 5), _letters(rng, 5)
+    texts = [" ".join(start + ["new"] * i + end[i:]) for i in range(6)]
+    texts += [" ".join(start + _letters(rng, 5)) for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.without_repeated_lines(df).collect()
+               if r.n_lines_removed}
+    assert removed == {1, 2, 3, 4, 5}
