@@ -1,7 +1,8 @@
 """Find documents that contain benchmark items, also reworded ones.
 
 Benchmark items and passages of documents are compared in a latent space: a randomised singular
-value decomposition of the TF-IDF matrix of all passages. The matrix is never built; every task
+value decomposition of the TF-IDF matrix of all passages and, with a weight above theirs, of the items, so
+that each item keeps its direction however much text there is. The matrix is never built; every task
 multiplies its own passages with a few random vectors and the products are summed. Passages close
 to an item are then compared with it word by word: their longest common subsequence must cover
 most of the item, and its last sentence, which holds the answer, must be there as well.
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from carepanel.llm.staging import text_or_empty
 
 ITEMS = 256           # items searched for in one pass, which bounds what tasks are sent
-RANK = 192            # dimensions of the latent space; rare items need about one each
+SPARE = 64            # dimensions of the latent space besides one for each item
 EXTRA = 8             # more random vectors than dimensions
+ITEM_WEIGHT = 1000    # of the items in the decomposition, against all passages together
 STRIDE = 8            # words between the starts of passages
 OUTSIDE = 0.03        # weight in a passage's length of words that no item has
 COSINE = 0.65         # of passages that are compared word by word
@@ -64,6 +66,7 @@ class _Items:
         self.answers = [_last_sentence(t) for _, t in items]
         self.index = {w: k for k, w in enumerate(sorted({w for x in self.words for w in x}))}
         self.unknown = len(self.index)
+        self.rank = len(items) + SPARE
 
     def places(self, words: list[bytes]) -> np.ndarray:
         """Vocabulary places of words; words that no item has share the last place."""
@@ -88,11 +91,26 @@ def _strides(places: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.add.reduceat(vectors[places], np.arange(0, len(places), STRIDE), axis=0)
 
 
+def _random_vectors(items: _Items) -> np.ndarray:
+    return np.random.default_rng(0).standard_normal(
+        (items.unknown + 1, items.rank + EXTRA)).astype(np.float32)
+
+
+def _with_items(product: np.ndarray, items: _Items, weights: np.ndarray) -> np.ndarray:
+    """The summed products of all passages, and those of the items with a weight above them."""
+    rows = np.zeros((len(items.words), len(weights)))
+    for row, words in zip(rows, items.words):
+        np.add.at(row, items.places(words), 1)
+    rows *= weights
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    own = rows.T @ (rows @ _random_vectors(items))
+    return product + own * (ITEM_WEIGHT * max(np.linalg.norm(product), 1.0)
+                            / max(np.linalg.norm(own), 1e-9))
+
+
 def _products(items: _Items, weights: np.ndarray):
     """The task's part of (A'A) R for its passages A and random vectors R, by vocabulary row."""
-    rng = np.random.default_rng(0)
-    random = rng.standard_normal((items.unknown + 1, RANK + EXTRA)).astype(np.float32)
-    random *= weights[:, None]
+    random = _random_vectors(items) * weights[:, None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(random.shape, np.float32)
@@ -117,7 +135,7 @@ def _products(items: _Items, weights: np.ndarray):
         total *= weights[:, None]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total))), *map(pa.array, total.T.copy())],
-            ["place", *(f"c{i}" for i in range(RANK + EXTRA))])
+            ["place", *(f"c{i}" for i in range(items.rank + EXTRA))])
     return run
 
 
@@ -131,13 +149,14 @@ def latent_space(docs: DataFrame, items: _Items) -> tuple[np.ndarray, np.ndarray
     weights = np.log1p(total / n)
     weights[-1] = np.log1p(total / 2)       # a word that no item has counts as rare
     hidden = np.where(np.arange(len(n)) < items.unknown, weights, 0).astype(np.float32)
-    columns = [f"c{i}" for i in range(RANK + EXTRA)]
+    columns = [f"c{i}" for i in range(items.rank + EXTRA)]
     summed = (docs.mapInArrow(_products(items, hidden), "place long, " + ", ".join(
         f"{c} float" for c in columns))
         .groupBy("place").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
     product = np.zeros((len(n), len(columns)))
     product[summed["place"]] = summed[columns]
-    basis = np.linalg.svd(product, full_matrices=False)[0][:, :RANK]
+    product = _with_items(product, items, hidden)
+    basis = np.linalg.svd(product, full_matrices=False)[0][:, :items.rank]
     return weights, (basis * hidden[:, None]).astype(np.float32)
 
 

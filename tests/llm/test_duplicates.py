@@ -127,3 +127,16 @@ def test_lines_that_drift_step_by_step_are_one_group(spark):
     removed = {r.doc_id for r in line_dedup.without_repeated_lines(df).collect()
                if r.n_lines_removed}
     assert removed == {1, 2, 3, 4, 5}
+
+
+def test_leaks_are_found_whatever_the_amount_of_clean_text(spark):
+    rng = random.Random(8)
+    items = [_text(rng, 20) for _ in range(250)]
+    leaks = [_text(rng, 40) + item + _text(rng, 40) for item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                      "item_id long, text string")
+    clean = [[f"w{int(3000 * rng.random() ** 3)}" for _ in range(300)] for _ in range(4000)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(leaks + clean)],
+                                 "doc_id long, text string")
+    found = decontaminate.benchmark_matches(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(250)}
