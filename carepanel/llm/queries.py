@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.llm import (
-    decontaminate, line_dedup, near_dup, packing, pii, quality, tokens, url_filter)
+    alignment, decontaminate, line_dedup, near_dup, packing, pii, quality, tokens, url_filter)
 
 # Rules on whole sites and sections: host, path, verdict.
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -14,6 +14,7 @@ SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
 
 # Read by each Python worker, which has its own copy of the tokenizer files.
 TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
+PIECE_TOKENIZER = "$TOKENIZER_DIR/piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 
 # Anyone with this key can tell whether a guessed value became a given surrogate.
@@ -79,3 +80,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items found in documents, also reworded."""
     return decontaminate.benchmark_matches(table(spark, data_dir, "documents"),
                                            table(spark, data_dir, "benchmark"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    return alignment.aligned_tokens(table(spark, data_dir, "documents"), TOKENIZER,
+                                    PIECE_TOKENIZER)
