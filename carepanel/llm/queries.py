@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.llm import (
-    alignment, decontaminate, line_dedup, near_dup, packing, pii, quality, tokens, url_filter)
+    alignment, credentials, decontaminate, line_dedup, near_dup, packing, pii, quality, tokens, url_filter)
 
 # Rules on whole sites and sections: host, path, verdict.
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -86,3 +86,8 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers fit together in every document."""
     return alignment.aligned_tokens(table(spark, data_dir, "documents"), TOKENIZER,
                                     PIECE_TOKENIZER)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets stand in every document, by rules and by formats learnt from all documents."""
+    return credentials.find_secrets(table(spark, data_dir, "documents"))
