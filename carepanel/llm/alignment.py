@@ -7,18 +7,17 @@ vector, so that counts are summed up a tree as plain vectors. A second pass alig
 and looks the counts up; the stored key at a place tells whether it is the pair's own.
 
 Neither tokenizer joins text across a single blank between two other characters, so texts are cut
-there, and every distinct piece is aligned once per task.
+there, and distinct pieces are aligned once by each worker.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepanel.llm.staging import staged, text_or_empty
-from carepanel.llm.tokens import PieceIds
+from carepanel.llm.tokens import piece_ids
 
 PAIRS = 2_000_000       # looked up in one pass, about 60 MB that every task is sent
-PIECES = 400_000        # aligned pieces that a task remembers
+PIECES = 200_000        # aligned pieces that a worker remembers
 COUNTED = 2_000_000     # pairs that a task counts before it writes them
 
 # White space by any library's definition.
@@ -76,88 +75,121 @@ class PerfectHash:
         return places, (places >= 0) & (self.keys[places] == keys)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after another."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
+
+
 class _Aligner:
-    """Aligned pieces of texts, by number. ``about`` has their tokens, groups and links."""
+    """Aligned pieces of texts, by number.
+
+    ``about`` has the tokens, groups and links of each. Its pairs lie between its ``ends`` and those of the
+    piece before it: ``pairs`` as first token * ``width`` + second, with their links in ``times``.
+    """
 
     def __init__(self, first: str, second: str):
         from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
 
-        of_first = PieceIds(first)
-        self.first = of_first.tokenizer
+        self.first = Tokenizer.from_file(os.path.expandvars(first))
         self.first.encode_special_tokens = True
+        self.first_size = self.first.get_vocab_size()
         # Byte-level tokens are written with one character for each byte.
-        self.sizes = {i: len(t) for t, i in self.first.get_vocab().items()}
+        self.first_bytes = np.array([len(self.first.id_to_token(i) or "")
+                                     for i in range(self.first_size)])
         self.second = SentencePieceProcessor(model_file=os.path.expandvars(second))
         self.width = self.second.get_piece_size()
         pieces = [self.second.id_to_piece(i) for i in range(self.width)]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i)
                       else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.in_pieces = of_first.in_pieces and not any(
+        self.second_bytes = np.array([len(x) for x in self.bytes])
+        self.in_pieces = piece_ids(first).in_pieces and not any(
             "▁" in p.lstrip("▁") for p in pieces)
+        # Tokens as they are written in groups: within one, and at its end.
+        self.written = np.array([f"{i}{mark}" for size, marks in (
+            (self.first_size, ",|"), (self.width, ",;")) for mark in marks for i in range(size)],
+            object)
         self.clear()
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.about = np.zeros((1024, 4), np.int64)
-        self.groups: list[str | None] = []      # None: the bytes of the tokens are not the text's
-        self.pairs: list[np.ndarray] = []       # a * width + b, each once
-        self.times: list[np.ndarray] = []       # links of each pair
-
-    def _align(self, a: list[int], b: list[int], text: bytes) -> None:
-        """Append the alignment of a piece."""
-        number = len(self.groups)
-        if number == len(self.about):
-            self.about = np.concatenate([self.about, np.zeros_like(self.about)])
-        if b"".join([self.bytes[t] for t in b]) != text or sum(
-                [self.sizes[t] for t in a]) != len(text):
-            a = b = []
-        groups, links, i, j = [], Counter(), 0, 0
-        while i < len(a):
-            k, m = i + 1, j + 1
-            ahead = self.sizes[a[i]] - len(self.bytes[b[j]])
-            while ahead:
-                if ahead < 0:
-                    ahead += self.sizes[a[k]]
-                    k += 1
-                else:
-                    ahead -= len(self.bytes[b[m]])
-                    m += 1
-            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-            if k - i == m - j == 1:
-                links[a[i] * self.width + b[j]] += 1
-            else:       # by distinct tokens, as a group may hold the same ones many times
-                others = Counter(b[j:m]).items()
-                for x, n in Counter(a[i:k]).items():
-                    for y, times in others:
-                        links[x * self.width + y] += n * times
-            i, j = k, m
-        times = np.fromiter(links.values(), np.int64, len(links))
-        self.about[number] = len(a), len(b), len(groups), times.sum()
-        self.groups.append(";".join(groups) if a else None)
-        self.pairs.append(np.fromiter(links, np.int64, len(links)))
-        self.times.append(times)
-
-    def pieces(self, texts: list[str]) -> list[np.ndarray]:
-        """The numbers of the pieces of each text, in order; new ones are aligned.
-
-        Numbers hold until the next call.
+        self.groups: list[str] = []
+        self.about = np.zeros((0, 4), np.int64)
+        self.pairs = self.times = np.zeros(0, np.int64)
+        self.ends = np.zeros(1, np.int64)
+
+    def _align(self, new: list[str]) -> None:
+        """Append the alignment of new pieces. One whose bytes a tokenizer changes has no tokens."""
+        texts = [" " + p for p in new]
+        firsts = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        seconds = self.second.encode(new, num_threads=1)
+        for k, (text, ids) in enumerate(zip(texts, seconds)):
+            if b"".join([self.bytes[i] for i in ids]) != text.encode():
+                firsts[k], seconds[k] = [], []
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(new)) for x in (firsts, seconds))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum())
+                for x, n in ((firsts, n_a), (seconds, n_b)))
+
+        # As if all pieces were one text: each ends with a token of both.
+        a_ends, b_ends = np.cumsum(self.first_bytes[a]), np.cumsum(self.second_bytes[b])
+        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+        piece = np.repeat(np.arange(len(new)), n_a)[np.searchsorted(a_ends, ends)]  # of groups
+
+        # By distinct tokens, as a group may hold the same ones many times.
+        size = max(self.first_size, self.width)
+        a_keys, a_times = np.unique(a_group * size + a, return_counts=True)
+        b_keys, b_times = np.unique(b_group * size + b, return_counts=True)
+        of_group = np.bincount(b_keys // size, minlength=len(ends))
+        group = a_keys // size
+        i = np.repeat(np.arange(len(a_keys)), of_group[group])
+        j = _ranges((np.cumsum(of_group) - of_group)[group], of_group[group])
+        times, of_piece = a_times[i] * b_times[j], piece[group[i]]
+        links = np.zeros(len(new), np.int64)
+        np.add.at(links, of_piece, times)
+        self.about = np.concatenate([self.about, np.stack(
+            [n_a, n_b, np.bincount(piece, minlength=len(new)), links], axis=1)])
+        self.pairs = np.concatenate([self.pairs, a_keys[i] % size * self.width + b_keys[j] % size])
+        self.times = np.concatenate([self.times, times])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(
+            np.bincount(of_piece, minlength=len(new)))])
+
+        last = lambda of: np.append(of[1:] != of[:-1], True)[:len(of)]
+        marked = np.concatenate([a + self.first_size * last(a_group),
+                                 b + self.width * last(b_group) + 2 * self.first_size])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        written, start = self.written[marked[order]].tolist(), 0
+        for end in np.cumsum(n_a + n_b).tolist():
+            self.groups.append("".join(written[start:end]))
+            start = end
+
+    def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the pieces of all texts, in order, and how many each text has.
+
+        A text with a piece that has no tokens has none. Numbers hold until the next call.
         """
         if len(self.groups) > PIECES:
             self.clear()
         cut = [[] if not t else [t] if not self.in_pieces else
                _CUT.split(t) if _UNEVEN.search(t) else t.split(" ") for t in texts]
         new = [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in self.numbers]
-        spaced = [" " + p for p in new]
-        firsts = self.first.encode_batch_fast(spaced, add_special_tokens=False)
-        for p, text, a, b in zip(new, spaced, firsts, self.second.encode(new, num_threads=1)):
-            self.numbers[p] = len(self.groups)
-            self._align(a.ids, b, text.encode())
-        number = self.numbers.__getitem__
-        return [np.fromiter(map(number, c), np.int64, len(c)) for c in cut]
+        if new:
+            self.numbers.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+            self._align(new)
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64,
+                              sizes.sum())
+        text = np.repeat(np.arange(len(cut)), sizes)
+        changed = np.zeros(len(cut), bool)
+        changed[text[self.about[numbers, 0] == 0]] = True
+        return numbers[~changed[text]], np.where(changed, 0, sizes)
 
-    def whole(self, pieces: np.ndarray) -> bool:
-        """Whether a text has tokens, and their bytes are the text's own."""
-        return len(pieces) > 0 and bool((self.about[pieces, 0] > 0).all())
+
+@lru_cache(maxsize=1)
+def _aligner(first: str, second: str) -> _Aligner:
+    """The worker's aligner, which later tasks use again."""
+    return _Aligner(first, second)
 
 
 def _some(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
@@ -167,28 +199,37 @@ def _some(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Rec
             yield batch.slice(k, rows)
 
 
+def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(np.concatenate(pairs), return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, at, np.concatenate(counts))
+    return keys, total
+
+
 def _count_pairs(first: str, second: str):
     """The task's distinct pairs, with the number of its documents that link each."""
-    def write(counts: dict[int, int]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.fromiter(x, np.int64, len(counts))) for x in (counts, counts.values())],
-            ["pair", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, counts = _Aligner(first, second), Counter()
+        aligner = _aligner(first, second)
+        top = aligner.first_size * aligner.width
+        pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for batch in _some(batches):
-            seen = [np.empty(0, np.int64)]
-            for pieces in aligner.pieces(batch.column("text").to_pylist()):
-                if aligner.whole(pieces):
-                    of = [aligner.pairs[p] for p in np.unique(pieces)]
-                    seen.append(np.unique(np.concatenate(of)))
-            pairs, n = np.unique(np.concatenate(seen), return_counts=True)
-            for pair, k in zip(pairs.tolist(), n.tolist()):
-                counts[pair] += k
-            if len(counts) > COUNTED:
-                yield write(counts)
-                counts.clear()
-        yield write(counts)
+            pieces, sizes = aligner.pieces(batch.column("text").to_pylist())
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            once = np.unique(text * len(aligner.groups) + pieces)
+            text, pieces = np.divmod(once, len(aligner.groups) or 1)
+            n = np.diff(aligner.ends)[pieces]
+            linked = aligner.pairs[_ranges(aligner.ends[pieces], n)]
+            found, times = np.unique(np.unique(np.repeat(text, n) * top + linked) % top,
+                                     return_counts=True)
+            pairs.append(found)
+            counts.append(times)
+            if sum(map(len, pairs)) > COUNTED:
+                keys, total = _summed(pairs, counts)
+                pairs, counts = [keys], [total]
+                if len(keys) > COUNTED // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total)], ["pair", "n"])
+                    pairs, counts = [keys[:0]], [total[:0]]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, _summed(pairs, counts))], ["pair", "n"])
     return run
 
 
@@ -210,34 +251,33 @@ _OUT = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long,
 def _look_up(first: str, second: str, sent):
     """The columns of every document, with the counts of those pairs that were sent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _Aligner(first, second)
+        aligner = _aligner(first, second)
         places, counts, best = sent.value
         groups, sums = None, None
         for batch in _some(batches):
-            texts = aligner.pieces(batch.column("text").to_pylist())
+            pieces, sizes = aligner.pieces(batch.column("text").to_pylist())
             if groups is not aligner.groups:        # at first, and when all pieces are forgotten
                 groups, sums = aligner.groups, np.zeros((0, 2), np.int64)
-            if new := aligner.pairs[len(sums):]:
-                pairs, times = np.concatenate(new), np.concatenate(aligner.times[len(sums):])
-                at, known = places.find(pairs)
-                n = np.where(known, counts[at], 0) if len(counts) else np.zeros_like(pairs)
+            if len(sums) < len(groups):             # best links and counts of new pieces
+                ends = aligner.ends[len(sums):]
+                pairs, times = aligner.pairs[ends[0]:], aligner.times[ends[0]:]
+                n, known = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
+                if len(counts):
+                    at, known = places.find(pairs)
+                    n = np.where(known, counts[at], 0)
                 highest = known & (n == best[pairs // aligner.width])
-                ends = np.cumsum([0, *map(len, new)])
-                add = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[ends])
-                # Best links and counts of every piece.
-                sums = np.concatenate([sums, np.stack([add(times * highest), add(times * n)], 1)])
-            rows, digests = [], []
-            for pieces in texts:
-                if aligner.whole(pieces):
-                    rows.append([*aligner.about[pieces].sum(axis=0), *sums[pieces].sum(axis=0)])
-                    digests.append(sha256(";".join(
-                        [aligner.groups[p] for p in pieces.tolist()]).encode()).hexdigest())
-                else:
-                    rows.append([0] * 6)
-                    digests.append("")
+                until = lambda x: np.append(0, np.cumsum(x))[ends - ends[0]]
+                sums = np.concatenate([sums, np.stack(
+                    [np.diff(until(times * highest)), np.diff(until(times * n))], axis=1)])
+            ends = np.append(0, np.cumsum(sizes))
+            about = np.hstack([aligner.about[pieces], sums[pieces]])
+            total = np.diff(np.vstack([np.zeros((1, 6), np.int64), np.cumsum(about, axis=0)])[ends],
+                            axis=0)
+            written = list(map(groups.__getitem__, pieces.tolist()))
+            digests = [sha256("".join(written[a:b])[:-1].encode()).hexdigest() if a < b else ""
+                       for a, b in pairwise(ends.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"),
-                 *map(pa.array, np.array(rows, np.int64).reshape(-1, 6).T.copy()),
+                [batch.column("row"), batch.column("doc_id"), *map(pa.array, total.T.copy()),
                  pa.array(digests, pa.string())], [c.split()[0] for c in _OUT.split(", ")])
     return run
 
@@ -264,7 +304,7 @@ def aligned_tokens(docs: DataFrame, first: str, second: str, at_once: int = PAIR
     passes = -(-distinct.count() // at_once) or 1
     if passes > 1:
         texts = staged(texts, "aligned-texts")      # so that rows keep their numbers
-    aligner = _Aligner(first, second)
+    aligner = _aligner(first, second)
     # All pairs of one first token share a pass, which so finds the most frequent of them.
     of_pass = F.pmod(F.xxhash64(F.floor(F.col("pair") / aligner.width)), F.lit(passes))
     found = []
@@ -274,7 +314,7 @@ def aligned_tokens(docs: DataFrame, first: str, second: str, at_once: int = PAIR
         counts = (counted.where(of_pass == k).mapInArrow(_vector(places), "vector binary").rdd
                   .map(lambda r: np.frombuffer(r["vector"], np.int64))
                   .treeAggregate(np.zeros(len(keys), np.int64), np.add, np.add))
-        best = np.zeros(max(aligner.sizes) + 1, np.int64)       # of each first token
+        best = np.zeros(aligner.first_size, np.int64)       # of each first token
         np.maximum.at(best, places.keys // aligner.width, counts)
         sent = spark.sparkContext.broadcast((places, counts, best))
         found.append(texts.mapInArrow(_look_up(first, second, sent), _OUT))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.llm import (
-    alignment, credentials, decontaminate, line_dedup, near_dup, packing, pii, quality, tokens, url_filter)
+    alignment, credentials, decontaminate, line_dedup, near_dup, packing, pii, quality, tokens,
+    url_filter)
 
 # Rules on whole sites and sections: host, path, verdict.
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
