@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepanel.config import Preset, SEPSIS_PRESET
@@ -162,34 +162,66 @@ def panel_row_hours(samples: DataFrame, items: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("int").alias("features")))
 
 
-def _expand_items(rows: DataFrame, items: Sequence[tuple[int, str, int]]) -> DataFrame:
-    """Every row once per given (itemid, abbr, ordinal): a bounded, literal fan-out."""
-    arr = F.array(*[F.struct(F.lit(i).cast("long").alias("itemid"), F.lit(a).alias("abbr"),
-                             F.lit(o).cast("int").alias("ordinal")) for i, a, o in items])
-    return rows.withColumn("_it", F.explode(arr)).select(
-        "*", "_it.itemid", "_it.abbr", "_it.ordinal").drop("_it")
+def dense_panel(interpolated: DataFrame, items: Sequence[tuple[int, str, int]],
+                ordered: bool = True) -> DataFrame:
+    """One row per panel hour with the values of all given items as one array.
 
+    ``items`` are (itemid, abbr, ordinal) of every item in ``interpolated``. Panel hours are
+    those in the span of any of a stay's series. Gaps are filled with the stay's own mean of the
+    feature. With ``ordered`` an hour is filled only when the first feature covering it comes no later
+    in the dictionary than the item, which is what merging features one by one and imputing after each
+    merge produces.
 
-def impute_stay_mean(interpolated: DataFrame, row_hours: DataFrame,
-                     items: Sequence[tuple[int, str, int]], ordered: bool) -> DataFrame:
-    """Fill gaps with the stay's own mean of the feature on every panel hour.
+    A series becomes one array where it already lies, and a stay's arrays meet in the only shuffle: at
+    most one value for each hour of the observation window and item. Output: stay_id, hour, values
+    (array<double> in dictionary order).
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    points = F.sort_array(F.collect_list(F.struct("hour", "value")))
+    series = interpolated.groupBy("stay_id", "itemid").agg(points.alias("points"),
+                                                           F.avg("value").alias("mean"))
+    series = series.select("stay_id", "itemid", F.struct(
+        F.timestamp_diff("HOUR", epoch, F.col("points")[0]["hour"]).alias("first"),
+        F.col("points.value").alias("values"), "mean").alias("series"))
+    stays = series.groupBy("stay_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("itemid", "series"))).alias("of"))
+
+    items = sorted(items, key=lambda t: t[2])
+    known = F.array(*[F.struct(F.lit(o).alias("ordinal"), F.try_element_at(
+        "of", F.lit(i).cast("long")).alias("s")) for i, _, o in items])
+    end = lambda x: x["s"]["first"] + F.size(x["s"]["values"])
+    covers = lambda x, h: x["s"].isNotNull() & (h >= x["s"]["first"]) & (h < end(x))
+    hours = F.sequence(F.array_min(F.transform("known", lambda x: x["s"]["first"])),
+                       F.array_max(F.transform("known", end)) - 1)
+    opened = F.transform(hours, lambda h: F.struct(h.alias("h"), F.get(
+        F.filter("known", lambda x: covers(x, h)), F.lit(0))["ordinal"].alias("first_ordinal")))
+
+    def value(x, hour):
+        mean = x["s"]["mean"]
+        if ordered:
+            mean = F.when(hour["first_ordinal"] <= x["ordinal"], mean)
+        at = (hour["h"] - x["s"]["first"]).cast("int")
+        return F.coalesce(F.when(covers(x, hour["h"]), F.get(x["s"]["values"], at)), mean)
+
+    filled = F.transform(F.filter(opened, lambda h: h["first_ordinal"].isNotNull()),
+                         lambda h: F.struct(h["h"].alias("h"), F.transform(
+                             "known", lambda x: value(x, h)).alias("values")))
+    return (stays.select("stay_id", known.alias("known"))
+            .select("stay_id", F.inline(filled))
+            .select("stay_id", F.timestamp_add("HOUR", F.col("h"), epoch).alias("hour"), "values"))
+
+
+def imputed_values(panel: DataFrame, items: Sequence[tuple[int, str, int]]) -> DataFrame:
+    """The values of :func:`dense_panel` as one row per panel hour and item.
 
-    One row per panel hour and given item. With ``ordered`` an hour is filled only when the
-    first feature covering it comes no later in the dictionary than the item, which is
-    what merging features one by one and imputing after each merge produces.
     Output: stay_id, hour, itemid, abbr, ordinal, value.
     """
-    means = (interpolated.groupBy("stay_id", "itemid")
-             .agg(F.avg("value").alias("stay_mean")))
-    rows = _expand_items(row_hours.select("stay_id", "hour", "first_ordinal"), items)
-    j = (rows.join(interpolated.select("stay_id", "itemid", "hour", "value"),
-                   ["stay_id", "itemid", "hour"], "left")
-         .join(means, ["stay_id", "itemid"], "left"))
-    fill = F.col("stay_mean")
-    if ordered:
-        fill = F.when(F.col("first_ordinal") <= F.col("ordinal"), fill)
-    return j.select("stay_id", "hour", "itemid", "abbr", "ordinal",
-                    F.coalesce(F.col("value"), fill).alias("value"))
+    names = F.array(*[F.struct(F.lit(i).cast("long").alias("itemid"), F.lit(a).alias("abbr"),
+                               F.lit(o).cast("int").alias("ordinal"))
+                      for i, a, o in sorted(items, key=lambda t: t[2])])
+    return (panel.select("stay_id", "hour", F.inline(F.arrays_zip(
+        names.alias("item"), F.col("values").alias("value"))))
+        .select("stay_id", "hour", "item.*", "value"))
 
 
 def temperature_merge(interpolated: DataFrame, preset: Preset = SEPSIS_PRESET) -> DataFrame:
@@ -203,26 +235,28 @@ def temperature_merge(interpolated: DataFrame, preset: Preset = SEPSIS_PRESET) -
                     (F.col("f").isNull() & F.col("c").isNotNull()).alias("from_celsius"))
 
 
-def wide_panel(imputed: DataFrame, items: Sequence[tuple[int, str, int]],
-               preset: Preset = SEPSIS_PRESET) -> DataFrame:
-    """The wide hourly state panel: stay_id, chartdatetime and one column per feature.
+def panel_columns(items: Sequence[tuple[int, str, int]], preset: Preset) -> dict[str, Column]:
+    """The value of each feature in a row of :func:`dense_panel`, in dictionary order.
 
-    When the unit-merge trigger item is among the features, missing Fahrenheit is completed
-    from Celsius and the Celsius column is dropped. One shuffle on (stay, hour) with an
-    explicit column list.
+    When the unit-merge trigger item is among the features, missing Fahrenheit is completed from
+    Celsius and Celsius is left out.
     """
-    abbrs = [a for _, a, _ in sorted(items, key=lambda t: t[2])]
-    wide = imputed.groupBy("stay_id", "hour").pivot("abbr", abbrs).agg(F.first("value"))
-    cols = [F.col(f"`{a}`").alias(a) for a in abbrs]
-    if preset.unit_merge_trigger in abbrs and preset.celsius in abbrs:
-        f, c = preset.fahrenheit, preset.celsius
-        merged = F.coalesce(F.col(f"`{f}`"), F.col(f"`{c}`") * 9.0 / 5.0 + 32.0) \
-            if f in abbrs else F.col(f"`{c}`") * 9.0 / 5.0 + 32.0
-        cols = [merged.alias(f) if a == f else F.col(f"`{a}`").alias(a)
-                for a in abbrs if a != c]
-        if f not in abbrs:
-            cols.insert(0, merged.alias(f))
-    return wide.select(F.col("hour").alias("chartdatetime"), *cols, "stay_id")
+    value = {a: F.col("values")[k] for k, (_, a, _) in enumerate(sorted(items, key=lambda t: t[2]))}
+    f, c = preset.fahrenheit, preset.celsius
+    if preset.unit_merge_trigger in value and c in value:
+        converted = value.pop(c) * 9.0 / 5.0 + 32.0
+        if f in value:
+            value[f] = F.coalesce(value[f], converted)
+        else:
+            value = {f: converted} | value
+    return value
+
+
+def wide_panel(panel: DataFrame, items: Sequence[tuple[int, str, int]],
+               preset: Preset = SEPSIS_PRESET) -> DataFrame:
+    """The wide hourly state panel: chartdatetime, one column per feature, and stay_id."""
+    return panel.select(F.col("hour").alias("chartdatetime"),
+                        *[v.alias(a) for a, v in panel_columns(items, preset).items()], "stay_id")
 
 
 def hourly_sums(readings: DataFrame, items: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepanel.config import Preset
+from carepanel.operators.resample import panel_columns
 
 # The task functions below are shipped to Python workers by value, so executors need not
 # have this package installed to run them.
@@ -30,28 +31,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # -- feature vectors --------------------------------------------------------------------
 
-def feature_vectors(imputed: DataFrame, attributes: DataFrame,
+def feature_vectors(panel: DataFrame, attributes: DataFrame,
                     items: Sequence[tuple[int, str, int]], preset: Preset,
                     extra: Sequence[str] = ("gender_n", "age_n")) -> DataFrame:
-    """One vector per (stay, hour): the imputed features in dictionary order without Celsius,
-    then ``extra`` attribute columns; missing values as 0.
+    """One vector per row of :func:`~carepanel.operators.resample.dense_panel`: the features in
+    dictionary order without Celsius, then ``extra`` attribute columns; missing values as 0.
 
-    Where the unit-merge trigger is among the items, missing Fahrenheit comes from Celsius.
     Output: stay_id, hour, features (array<double>).
     """
-    items = sorted(items, key=lambda t: t[2])
-    by_abbr = {a: i for i, a, _ in items}
-    wide = (imputed.groupBy("stay_id", "hour").pivot("itemid", [i for i, _, _ in items])
-            .agg(F.first("value")))
-    joined = wide.join(attributes.select("stay_id", *extra), "stay_id", "left")
-    value = {a: F.col(f"`{i}`").cast("double") for a, i in by_abbr.items()}
-    if {preset.unit_merge_trigger, preset.fahrenheit, preset.celsius} <= set(value):
-        value[preset.fahrenheit] = F.coalesce(
-            value[preset.fahrenheit], value[preset.celsius] * 9.0 / 5.0 + 32.0)
-    parts = [value[a] for _, a, _ in items if a != preset.celsius]
-    parts += [F.col(c).cast("double") for c in extra]
-    return joined.select("stay_id", "hour", F.array(
-        *[F.coalesce(p, F.lit(0.0)) for p in parts]).alias("features"))
+    values = panel_columns(items, preset)
+    names = [a for _, a, _ in sorted(items, key=lambda t: t[2]) if a != preset.celsius]
+    parts = [*[values[a] for a in names], *[F.col(c).cast("double") for c in extra]]
+    return panel.join(attributes.select("stay_id", *extra), "stay_id", "left").select(
+        "stay_id", "hour", F.array(*[F.coalesce(p, F.lit(0.0)) for p in parts]).alias("features"))
 
 
 # -- k-means ----------------------------------------------------------------------------

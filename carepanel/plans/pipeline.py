@@ -11,7 +11,7 @@ other inputs or presets never share or overwrite a table. It also holds a digest
 files; a table whose files were changed or lost is built again. The pointer is written last: a run
 that stops leaves the earlier version in place. The job that owns a table always writes it, and
 other jobs reuse it. Setting the session option ``carepanel.reuseStored`` to ``false`` builds every
-step anew. Older versions stay until the shared folder is cleared, since results may still read
+step anew and leaves no pointers. Older versions stay until the shared folder is cleared, since results may still read
 them.
 """
 
@@ -147,13 +147,19 @@ class Pipeline:
 
         ``model`` is stored inside the same version, so that both always belong together.
         """
+        def write() -> str:
+            folder = self.new_folder(name)
+            write_table(df, folder, partition_by, sort_within)
+            if model is not None:
+                write_table(model, f"{folder}/_model")
+            return folder
+
+        if not self.reuse:      # nobody looks for it, so its files need no digest
+            return read_stored(self.spark, write(), df)
         with _step_lock(self.pointer(name)):
             folder = self.reusable(name)
             if folder is None:
-                folder = self.new_folder(name)
-                write_table(df, folder, partition_by, sort_within)
-                if model is not None:
-                    write_table(model, f"{folder}/_model")
+                folder = write()
                 self.publish(name, folder)
             return read_stored(self.spark, folder, df)
 
@@ -257,6 +263,9 @@ class Pipeline:
         """Folder of per-item CSV exports of the scaled readings, one folder per kept item."""
         name = "item_exports"
         scaled, items = self.scaled_state_readings, [a for _, a, _ in self.covered_list]
+        if not self.reuse:
+            export_by_item(scaled, folder := self.new_folder(name), items)
+            return folder
         with _step_lock(self.pointer(name)):
             folder = self.reusable(name)
             if folder is None:
@@ -278,18 +287,16 @@ class Pipeline:
     def panel_row_hours(self) -> DataFrame:
         return resample.panel_row_hours(self.on_hour_samples, self.state_items)
 
-    def imputed(self, ordered: bool) -> DataFrame:
-        return resample.impute_stay_mean(self.interpolated, self.panel_row_hours,
-                                         self.covered_list, ordered)
+    def panel(self, ordered: bool = True) -> DataFrame:
+        """Every panel hour with the values of all covered items as one array."""
+        return resample.dense_panel(self.interpolated, self.covered_list, ordered)
 
-    @cached_property
-    def ordered_imputed(self) -> DataFrame:
-        """Ordered stay-mean imputation; each job consumes it once, so it is not stored."""
-        return self.imputed(True)
+    def imputed(self, ordered: bool) -> DataFrame:
+        return resample.imputed_values(self.panel(ordered), self.covered_list)
 
     @cached_property
     def hourly_state_panel(self) -> DataFrame:
-        return resample.wide_panel(self.ordered_imputed, self.covered_list, self.preset)
+        return resample.wide_panel(self.panel(), self.covered_list, self.preset)
 
     # -- actions ---------------------------------------------------------------------
     @cached_property
@@ -327,7 +334,7 @@ class Pipeline:
     @cached_property
     def feature_vectors(self) -> DataFrame:
         """Panel rows as vectors: covered features without Celsius, gender_n, age_n."""
-        df = states.feature_vectors(self.ordered_imputed, self.patient_attributes,
+        df = states.feature_vectors(self.panel(), self.patient_attributes,
                                     self.covered_list, self.preset)
         return self.save(df, "panel_feature_vectors")
 

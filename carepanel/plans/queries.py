@@ -227,7 +227,7 @@ def stay_mean_imputed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_imputed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay-mean imputation limited to hours open when each feature is merged."""
-    return Pipeline(spark, data_dir).ordered_imputed.drop("ordinal")
+    return Pipeline(spark, data_dir).imputed(True).drop("ordinal")
 
 
 def temperature_unit_merge(spark: SparkSession, data_dir: str) -> DataFrame:

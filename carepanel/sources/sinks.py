@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` with ``df`` and return the stored rows."""
+                sort_within: list[str] | None = None) -> None:
+    """Overwrite the Parquet table at ``path`` with ``df``."""
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
@@ -23,19 +23,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return read_stored(df.sparkSession, path, df)
 
 
 def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """Read a stored table; with ``like``, columns come back in its order and types."""
-    stored = spark.read.parquet(path)
-    if like is not None:
-        types = {f.name: f.dataType for f in stored.schema.fields}
-        stored = stored.select(*[
-            stored[f.name] if types[f.name].simpleString() == f.dataType.simpleString()
-            else stored[f.name].cast(f.dataType).alias(f.name)
-            for f in like.schema.fields])
-    return stored
+    """Read a stored table; with ``like``, columns come back in its order and types.
+
+    Its schema is then known, so no file needs to be opened before the rows are read.
+    """
+    if like is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(like.schema).parquet(path).select(like.columns)
 
 
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:

@@ -119,9 +119,11 @@ def test_hourly_states_interpolation_and_ordered_imputation(spark):
     first = {x.hour: x.first_ordinal for x in hours.collect()}
     assert first == {ts(10): 1, ts(11): 1, ts(12): 1, ts(13): 1, ts(14): 2}
     ordered = {(x.itemid, x.hour): x.value for x in
-               resample.impute_stay_mean(interp, hours, STATE_ITEMS, True).collect()}
+               resample.imputed_values(resample.dense_panel(
+                   interp, STATE_ITEMS, True), STATE_ITEMS).collect()}
     full = {(x.itemid, x.hour): x.value for x in
-            resample.impute_stay_mean(interp, hours, STATE_ITEMS, False).collect()}
+            resample.imputed_values(resample.dense_panel(
+                   interp, STATE_ITEMS, False), STATE_ITEMS).collect()}
     assert ordered[(1, ts(14))] is None
     assert full[(1, ts(14))] == pytest.approx(0.45)
     for h, v in {10: 0.3, 11: 0.3, 12: 0.1, 13: 0.3, 14: 0.5}.items():
@@ -129,6 +131,15 @@ def test_hourly_states_interpolation_and_ordered_imputation(spark):
         assert full[(2, ts(h))] == pytest.approx(v)
 
 
+def test_the_panel_shuffles_once_after_sampling(spark):
+    interp = resample.interpolate(resample.on_hour_samples(
+        _readings(spark, [(1, 1, "A", ts(10), 0.2)])))
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    panel = resample.dense_panel(interp, STATE_ITEMS)
+    assert shuffles(panel) == shuffles(interp) + 1
+    assert shuffles(resample.wide_panel(panel, STATE_ITEMS)) == shuffles(panel)
+
+
 def test_hourly_spaced_series_moves_to_the_hour(spark):
     three = _readings(spark, [(1, 1, "A", ts(10, 20), 0.1), (1, 1, "A", ts(11, 20), 0.2),
                               (1, 1, "A", ts(12, 20), 0.3)])
