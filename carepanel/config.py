@@ -48,6 +48,8 @@ class Preset:
     # Discrete states.
     nmf_rank: int = 1250
     nmf_tol: float = 1e-4
+    low_rank: int = 10                     # patterns that summarise the panel's features
+    low_rank_tol: float = 1e-3
     clusters: int = 1250
     kmeans_restarts: int = 5
     seed: int = 0

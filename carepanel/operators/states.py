@@ -237,6 +237,21 @@ def factorise(vectors: DataFrame, preset: Preset, folder: str) -> tuple[DataFram
     return w.select("stay_id", "hour", F.col("w").alias("factors")), h
 
 
+def with_approximation(factors: DataFrame, vectors: DataFrame, patterns: np.ndarray) -> DataFrame:
+    """Each row's factors with their product with the patterns, and how far it is from the features.
+
+    Output: stay_id, hour, factors, approximation, error.
+    """
+    products = [sum((F.col("factors")[k] * float(v) for k, v in enumerate(column)), F.lit(0.0))
+                for column in patterns.T]
+    missed = F.aggregate(F.zip_with("features", "approximation", lambda x, y: (x - y) * (x - y)),
+                         F.lit(0.0), lambda a, b: a + b)
+    return (factors.join(vectors, ["stay_id", "hour"])
+            .select("stay_id", "hour", "features", "factors",
+                    F.array(*products).cast("array<double>").alias("approximation"))
+            .select("stay_id", "hour", "factors", "approximation", F.sqrt(missed).alias("error")))
+
+
 def nmf_fit(vectors: DataFrame, rank: int, seed: int, tol: float, slot_a: str, slot_b: str,
             keys: Sequence[str] = ("stay_id", "hour"), check_every: int = 10):
     """Factorise X (rows of ``vectors``) as W H with alternating multiplicative updates.

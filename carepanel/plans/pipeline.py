@@ -21,6 +21,7 @@ import hashlib
 import threading
 import uuid
 from collections import defaultdict
+from dataclasses import replace
 from functools import cached_property
 from pathlib import Path
 
@@ -349,6 +350,20 @@ class Pipeline:
         model = self.spark.createDataFrame(rows, "component int, item_factors array<double>")
         return self.save(w, name, model=model)
 
+    @cached_property
+    def low_rank_factors(self) -> DataFrame:
+        """Every panel row as a mix of ``low_rank`` patterns; the patterns are its model."""
+        names = [a for _, a, _ in self.covered_list if a != self.preset.celsius]
+        names += ["gender_n", "age_n"]
+        small = replace(self.preset, nmf_rank=min(self.preset.low_rank, len(names)),
+                        nmf_tol=self.preset.low_rank_tol)
+        w, h = states.factorise(self.feature_vectors, small, self.new_folder("nmf_passes"))
+        patterns = self.spark.createDataFrame(
+            [(n, [float(x) for x in column]) for n, column in zip(names, h.T)],
+            "feature string, weights array<double>")
+        return self.save(states.with_approximation(w, self.feature_vectors, h),
+                         "low_rank_state_factors", model=patterns)
+
     @cached_property
     def state_clusters(self) -> DataFrame:
         """k-means clusters of the row factors; the centres are their model, for new rows."""

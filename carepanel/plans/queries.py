@@ -252,12 +252,12 @@ def panel_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numeric vector per panel row: covered features without Celsius, then gender and
     scaled age, missing as zero."""
-    return Pipeline(spark, data_dir).feature_vectors
+    return Pipeline(spark, data_dir, write="panel_feature_vectors").feature_vectors
 
 
 def kmeans_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows clustered into discrete states by k-means, with their centroids."""
-    return Pipeline(spark, data_dir).state_clusters
+    return Pipeline(spark, data_dir, write="kmeans_state_clusters").state_clusters
 
 
 def nmf_state_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +265,11 @@ def nmf_state_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir, write="nmf_state_factors").state_factors
 
 
+def low_rank_state_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel row as a mix of a few patterns, and how much of it they miss; stored."""
+    return Pipeline(spark, data_dir, write="low_rank_state_factors").low_rank_factors
+
+
 def discrete_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row with its discrete state and the patient's mortality flag."""
     p = Pipeline(spark, data_dir)

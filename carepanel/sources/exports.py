@@ -118,6 +118,14 @@ def write_result_csv(df: DataFrame, path: str) -> None:
 
 
 def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a CSV result table with a header row using a declared schema."""
-    return (spark.read.schema(schema).options(**RESULT_FILE).option("emptyValue", "")
-            .option("enforceSchema", False).csv(path))
+    """Read a CSV result table whose header names its columns, in any order.
+
+    Returns the columns of ``schema``; others in the file are left out.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    declared = {f.name: f for f in schema}
+    in_file = T.StructType([declared.get(c, T.StructField(c, T.StringType()))
+                            for c in spark.read.options(**RESULT_FILE).csv(path).columns])
+    return (spark.read.schema(in_file).options(**RESULT_FILE).option("emptyValue", "")
+            .option("enforceSchema", False).csv(path).select(schema.names))

@@ -68,7 +68,12 @@ _MEASURES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` with its declared schema; NaN measures become NULL."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return cleaned(spark.read.schema(SCHEMAS[name]).parquet(
+        f"{data_dir.rstrip('/')}/{name}.parquet"), name)
+
+
+def cleaned(df: DataFrame, name: str) -> DataFrame:
+    """Input table ``name`` with NULL for NaN measures."""
     cols = _MEASURES.get(name)
     if cols:
         df = df.withColumns({c: clean_double(F.col(c)) for c in cols})

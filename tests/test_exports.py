@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from carepanel.session import checkpoint_dir
+from carepanel.sources import exports
 from carepanel.sources.exports import export_by_item, read_item_exports, stage_in_batches
 
 
@@ -83,3 +84,12 @@ def test_result_csv_round_trip(spark):
     write_result_csv(spark.createDataFrame(rows, schema), path)
     back = sorted(map(tuple, read_result_csv(spark, path, schema).collect()), key=str)
     assert back == sorted(rows, key=str)
+
+
+def test_result_columns_are_found_by_name(spark, tmp_path):
+    rows = [(1, "a, b", None), (2, "", 0.5)]
+    df = spark.createDataFrame(rows, "id long, note string, share double")
+    exports.write_result_csv(df.select("share", "note", F.lit("x").alias("more"), "id"),
+                             str(tmp_path / "t"))
+    back = exports.read_result_csv(spark, str(tmp_path / "t"), df.schema)
+    assert back.columns == df.columns and sorted(map(tuple, back.collect())) == rows

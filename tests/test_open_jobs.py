@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +72,18 @@ def test_panel_with_attributes_keeps_every_row(spark, folder):
     joined = queries.panel_with_attributes(spark, folder)
     assert joined.count() == panel.count()
     assert {"age", "gender", "dod", "dod_b", "gender_n", "age_n"} <= set(joined.columns)
+
+
+def test_few_patterns_come_close_to_the_panel(spark, folder):
+    rows = queries.low_rank_state_factors(spark, folder).collect()
+    vectors = {(r.stay_id, r.hour): r.features
+               for r in queries.panel_feature_vectors(spark, folder).collect()}
+    assert {(r.stay_id, r.hour) for r in rows} == set(vectors) and len(rows) == len(vectors)
+    x = np.array([vectors[r.stay_id, r.hour] for r in rows])
+    near = np.array([r.approximation for r in rows])
+    rank = len(rows[0].factors)
+    assert rank == min(10, x.shape[1])
+    assert near.min() >= 0 and min(min(r.factors) for r in rows) >= 0
+    assert np.allclose([r.error for r in rows], np.linalg.norm(x - near, axis=1))
+    least = np.sqrt((np.linalg.svd(x, compute_uv=False)[rank:] ** 2).sum())
+    assert np.linalg.norm(x - near) <= 1.5 * least + 0.02 * np.linalg.norm(x)
