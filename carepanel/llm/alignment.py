@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepanel.llm.staging import staged, text_or_empty
-from carepanel.llm.tokens import piece_ids
+from carepanel.llm.tokens import _SETTLED, PieceIds
 
 PAIRS = 2_000_000       # looked up in one pass, about 60 MB that every task is sent
-PIECES = 200_000        # aligned pieces that a worker remembers
+PIECES = 160_000        # aligned pieces that a worker remembers
 COUNTED = 2_000_000     # pairs that a task counts before it writes them
 
 # White space by any library's definition.
@@ -88,7 +88,7 @@ class _Aligner:
     piece before it: ``pairs`` as first token * ``width`` + second, with their links in ``times``.
     """
 
-    def __init__(self, first: str, second: str):
+    def __init__(self, first: str, second: str, spell: bool = True):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -104,8 +104,10 @@ class _Aligner:
         self.bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i)
                       else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.second_bytes = np.array([len(x) for x in self.bytes])
-        self.in_pieces = piece_ids(first).in_pieces and not any(
-            "▁" in p.lstrip("▁") for p in pieces)
+        of_first = PieceIds(first)
+        self.in_pieces = of_first.in_pieces and not any("▁" in p.lstrip("▁") for p in pieces)
+        self.quick = of_first.quick     # the same ids faster, for common characters
+        self.spell = spell              # whether groups are written
         # Tokens as they are written in groups: within one, and at its end.
         self.written = np.array([f"{i}{mark}" for size, marks in (
             (self.first_size, ",|"), (self.width, ",;")) for mark in marks for i in range(size)],
@@ -114,7 +116,7 @@ class _Aligner:
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.groups: list[str] = []
+        self.groups: list[str] = []     # as written, by piece
         self.about = np.zeros((0, 4), np.int64)
         self.pairs = self.times = np.zeros(0, np.int64)
         self.ends = np.zeros(1, np.int64)
@@ -122,7 +124,9 @@ class _Aligner:
     def _align(self, new: list[str]) -> None:
         """Append the alignment of new pieces. One whose bytes a tokenizer changes has no tokens."""
         texts = [" " + p for p in new]
-        firsts = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        # One by one: a batch would start threads, each of which keeps memory.
+        firsts = [self.quick.encode_ordinary(t) if self.quick and _SETTLED.fullmatch(t, 1)
+                  else self.first.encode(t, add_special_tokens=False).ids for t in texts]
         seconds = self.second.encode(new, num_threads=1)
         for k, (text, ids) in enumerate(zip(texts, seconds)):
             if b"".join([self.bytes[i] for i in ids]) != text.encode():
@@ -155,6 +159,8 @@ class _Aligner:
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(
             np.bincount(of_piece, minlength=len(new)))])
 
+        if not self.spell:
+            return
         last = lambda of: np.append(of[1:] != of[:-1], True)[:len(of)]
         marked = np.concatenate([a + self.first_size * last(a_group),
                                  b + self.width * last(b_group) + 2 * self.first_size])
@@ -169,13 +175,13 @@ class _Aligner:
 
         A text with a piece that has no tokens has none. Numbers hold until the next call.
         """
-        if len(self.groups) > PIECES:
+        if len(self.about) > PIECES:
             self.clear()
         cut = [[] if not t else [t] if not self.in_pieces else
                _CUT.split(t) if _UNEVEN.search(t) else t.split(" ") for t in texts]
         new = [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in self.numbers]
         if new:
-            self.numbers.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+            self.numbers.update(zip(new, range(len(self.about), len(self.about) + len(new))))
             self._align(new)
         sizes = np.fromiter(map(len, cut), np.int64, len(cut))
         numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64,
@@ -187,9 +193,9 @@ class _Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(first: str, second: str) -> _Aligner:
+def _aligner(first: str, second: str, spell: bool) -> _Aligner:
     """The worker's aligner, which later tasks use again."""
-    return _Aligner(first, second)
+    return _Aligner(first, second, spell)
 
 
 def _some(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
@@ -209,14 +215,14 @@ def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 def _count_pairs(first: str, second: str):
     """The task's distinct pairs, with the number of its documents that link each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(first, second)
+        aligner = _aligner(first, second, spell=False)
         top = aligner.first_size * aligner.width
         pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for batch in _some(batches):
             pieces, sizes = aligner.pieces(batch.column("text").to_pylist())
             text = np.repeat(np.arange(len(sizes)), sizes)
-            once = np.unique(text * len(aligner.groups) + pieces)
-            text, pieces = np.divmod(once, len(aligner.groups) or 1)
+            once = np.unique(text * len(aligner.about) + pieces)
+            text, pieces = np.divmod(once, len(aligner.about) or 1)
             n = np.diff(aligner.ends)[pieces]
             linked = aligner.pairs[_ranges(aligner.ends[pieces], n)]
             found, times = np.unique(np.unique(np.repeat(text, n) * top + linked) % top,
@@ -251,7 +257,7 @@ _OUT = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long,
 def _look_up(first: str, second: str, sent):
     """The columns of every document, with the counts of those pairs that were sent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(first, second)
+        aligner = _aligner(first, second, spell=True)
         places, counts, best = sent.value
         groups, sums = None, None
         for batch in _some(batches):
@@ -304,7 +310,7 @@ def aligned_tokens(docs: DataFrame, first: str, second: str, at_once: int = PAIR
     passes = -(-distinct.count() // at_once) or 1
     if passes > 1:
         texts = staged(texts, "aligned-texts")      # so that rows keep their numbers
-    aligner = _aligner(first, second)
+    aligner = _Aligner(first, second)
     # All pairs of one first token share a pass, which so finds the most frequent of them.
     of_pass = F.pmod(F.xxhash64(F.floor(F.col("pair") / aligner.width)), F.lit(passes))
     found = []
