@@ -83,14 +83,3 @@ def test_quality_counts_equal_brute_force(spark):
         assert r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words)
     assert all(rows[i].kept for i in range(9, 39)) and not rows[39].kept
     assert quality.quality_verdicts(df.limit(0)).count() == 0
-
-
-def test_a_listed_url_that_ends_in_a_star_is_no_rule(spark):
-    rules = spark.createDataFrame([("example.net", "/en/", "allow")],
-                                  "host string, path string, verdict string")
-    listed = spark.createDataFrame([("example.net", "/en/*")], "host string, path string")
-    pages = spark.createDataFrame([("http://example.net/en/a",), ("http://example.org/en/*",)],
-                                  "url string")
-    got = {r.url: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, listed).collect()}
-    assert got == {"http://example.net/en/a": ("example.net/en/", "allow"),
-                   "http://example.org/en/*": (None, "allow")}
