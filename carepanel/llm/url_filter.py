@@ -53,10 +53,11 @@ def possible_hits(rows: DataFrame, bloom: DataFrame, key: str = "key", blocks: i
     With ``missed``, the other rows: those whose key is surely not in the filter.
     """
     place, lanes = _key_bits(key)
-    found = rows.withColumn("block", F.pmod(place, F.lit(blocks))).join(
-        F.broadcast(bloom), "block", "left")
+    words = bloom.select(*[F.col(c).alias(f"_bloom_{c}") for c in bloom.columns])
+    found = rows.withColumn("_bloom_block", F.pmod(place, F.lit(blocks))).join(
+        F.broadcast(words), "_bloom_block", "left")
     hit = F.coalesce(reduce(Column.__and__, [
-        F.col(f"w{i}").bitwiseAND(bit) != 0 for i, bit in enumerate(lanes)]), F.lit(False))
+        F.col(f"_bloom_w{i}").bitwiseAND(bit) != 0 for i, bit in enumerate(lanes)]), F.lit(False))
     return found.where(~hit if missed else hit).select(rows.columns)
 
 
