@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from carepanel.llm import decontaminate, line_dedup, near_dup
@@ -140,3 +141,65 @@ def test_leaks_are_found_whatever_the_amount_of_clean_text(spark):
                                  "doc_id long, text string")
     found = decontaminate.benchmark_matches(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(250)}
+
+
+def test_most_lines_with_the_most_edits_share_a_block():
+    rng = random.Random(9)
+    for n in (10, 19, 20, 29, 59, 100, 300):
+        found = 0
+        for _ in range(200):
+            line = [rng.getrandbits(64) for _ in range(n)]
+            other = list(line)
+            for i in rng.sample(range(n), n // 10):
+                other[i] = rng.getrandbits(64)
+            lines, blocks = line_dedup.blocks_of(np.array(line + other, np.uint64),
+                                                 np.array([n, n]))
+            found += bool(set(blocks[lines == 0]) & set(blocks[lines == 1]))
+        assert found >= 180, n
+
+
+def test_lines_equal_a_brute_force_comparison(spark):
+    rng = random.Random(10)
+    lines = []
+    for _ in range(60):
+        line = _letters(rng, rng.randrange(5, 70))
+        for _ in range(rng.randrange(1, 5)):
+            lines.append(list(line))
+            for _ in range(rng.randrange(3)):
+                at = rng.randrange(len(line))
+                line[at:at + rng.randrange(2)] = _letters(rng, 1)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            old, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(old[j] + 1, row[-1] + 1, old[j - 1] + (x != y)))
+        return row[-1]
+
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if distance(a, b) <= max(len(a), len(b)) // 10:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    repeated = {i for i, g in enumerate(group) if g != i}
+    df = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)],
+                               "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.without_repeated_lines(df).collect()
+               if r.n_lines_removed}
+    assert removed <= repeated and len(removed) >= 0.9 * len(repeated)
+
+
+def test_odd_lines(spark):
+    chinese = "这是一行在两个文件中重复出现的文字"
+    rows = [(1, chinese, "a"), (2, f"{chinese}。", "b"), (3, "目录", "c"), (4, "目录", None),
+            (None, chinese, "d"), (5, "1 2 3 4 5", "e"), (6, "1 2 3 4 5", "f"),
+            (7, "a line that this row repeats", "g"), (7, "a line that this row repeats", "g")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, block string")
+    got = sorted(map(tuple, line_dedup.without_repeated_lines(df).select(
+        "doc_id", "text", "block", "n_lines_removed").collect()), key=str)
+    want = [(*r, 0) for r in rows]
+    want[1] = (2, "", "b", 1)
+    assert got == sorted(want, key=str)
+    assert line_dedup.without_repeated_lines(df.limit(0)).count() == 0
