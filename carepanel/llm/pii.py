@@ -39,7 +39,7 @@ PATTERNS = {
     "cloud key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "secret": r"""(?i:(?<=\b(?:password|passwd|pwd|secret|token|api_key|apikey)"""
               r"""\s{0,3}[=:]\s{0,3}["']?)(?<![\s=:"'](?=[\s"']))[^\s"'<>]{6,})""",
-    "long token": r"\b(?=[a-f]*[0-9])[0-9a-f]{32,64}\b",
+    "long token": r"\b(?=[a-f]*[0-9])[0-9a-f]{32,}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
           r"(?!\.?\d)",
@@ -104,7 +104,13 @@ def _drawn(key: str, kind: Column, value: Column, attempt: Column) -> Column:
         kept(i), c).when(c.rlike("[0-9]"), pick("0123456789", i)).when(
         hexadecimal, pick("abcdef", i)).when(
         c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i)).when(
-        c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i)).otherwise(c)), "")
+        c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i)).when(
+        c.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхцчшэюя", i)).when(
+        c.rlike(r"[\p{L}\p{N}]"), pick("abcdefghijklmnopqrstuvwxyz", i)).otherwise(c)), "")
+    # One letter more with every further attempt, so that short values can't run out.
+    more = F.array_join(F.transform(
+        F.slice(F.sequence(F.lit(0), attempt), F.lit(2), attempt),
+        lambda i: pick("abcdefghijklmnopqrstuvwxyz", -i)), "")
     address = F.concat_ws(".", *[(number(F.lit(i), 254) + 1).cast("string") for i in range(4)])
 
     def several(names: list[str]) -> Column:
@@ -120,7 +126,7 @@ def _drawn(key: str, kind: Column, value: Column, attempt: Column) -> Column:
         syllables = [pick(ends if i % 2 else starts.lower() if i else starts, F.lit(i))
                      for i in range(8)]
         drawn = drawn.when(kind == f"family {script}", F.concat(*syllables))
-    return drawn.otherwise(poured)
+    return drawn.when(kind.isin("email", "secret"), F.concat(more, poured)).otherwise(poured)
 
 
 def _luhn(number: Column) -> Column:

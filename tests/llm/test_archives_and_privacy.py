@@ -84,3 +84,20 @@ def test_names_are_replaced_wherever_they_stand_in_their_document(spark):
         f"Mr. {given} {family} called. {family} said: {given} {family}'s car, {family.upper()}! "
         "Smithson, ")
     assert got[0].n_replaced == 5 and got[1].text.startswith(texts[1][:-8])
+
+
+def test_surrogates_of_short_and_masked_values(spark):
+    """All values are made up for this test."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [("email", f"{a}@{b}.com") for a in letters for b in letters]
+    rows += [("secret", v) for v in ("********", "******", "пароль", "密码密码密码", "------")]
+    got = pii.surrogates(spark.createDataFrame(rows, "kind string, value string"), "k").collect()
+    values, new = {r.value for r in got}, {r.surrogate for r in got}
+    assert len(got) == len(new) == len(rows) and not values & new
+
+
+def test_long_hex_keys_are_replaced(spark):
+    key = "0123456789abcdef" * 8      # made up for this test
+    df = spark.createDataFrame([(1, f"key {key} end")], "doc_id long, text string")
+    row = pii.replace_personal_data(df, "k").first()
+    assert row.n_replaced == 1 and key[:32] not in row.text and row.text.endswith(" end")
