@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepanel.llm.components import connected_components, partial_components
@@ -188,6 +188,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _sketched(*rows)
 
 
+def _near(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= FAR
+
+
 def _linked(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs of keys (a, b) whose lines are similar enough."""
     pairs = staged(pairs.distinct(), "line-pairs")
@@ -195,7 +199,7 @@ def _linked(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     texts = staged(possible_hits(lines.select("key", "line", "sketch"), bloom_table(keys))
                    .join(keys, "key", "left_semi").dropDuplicates(["key"]), "line-texts")
     both = (pairs.join(texts.toDF("a", "la", "sa"), "a").join(texts.toDF("b", "lb", "sb"), "b")
-            .where(F.bit_count(F.col("sa").bitwiseXOR(F.col("sb"))) <= FAR))
+            .where(_near("sa", "sb")))
     most = F.floor(F.greatest(F.length("la"), F.length("lb")) * (100 - PERCENT) / 100).cast("int")
     near = F.call_function("levenshtein", "la", "lb", most) >= 0
     return both.where((F.abs(F.length("la") - F.length("lb")) <= most) & near).select("a", "b")
@@ -208,7 +212,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     connected part are compared with all lines of other parts.
     """
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    rows = lines.select("key", F.explode("blocks").alias("block"))
+    rows = lines.select("key", "sketch", F.explode("blocks").alias("block"))
     mixed = F.col("key").bitwiseXOR(F.col("block"))     # another leader for every block
     blocks = staged(rows.groupBy("block").agg(F.min(mixed).alias("least"), F.max(mixed).alias("most"))
                     .where("least <> most")
@@ -221,14 +225,16 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     parts = partial_components(links)
     members = shared.join(parts, shared["key"] == parts["node"], "left").select(
-        "block", "key", F.coalesce("component", "key").alias("component"))
+        "block", "key", "sketch", F.coalesce("component", "key").alias("component"))
     main = (members.groupBy("block", "component").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("block").agg(F.max(F.struct("n", "component")).alias("main"),
                                   F.sum("n").alias("size")).where("size > main.n"))
     members = staged(members.join(main, "block"), "line-parts")
     rest = members.where(F.col("component") != F.col("main.component")).select(
-        "block", F.col("key").alias("x"), F.col("component").alias("cx"))
-    across = members.join(rest, "block").where(F.col("component") != F.col("cx"))
+        "block", F.col("key").alias("x"), F.col("sketch").alias("sx"),
+        F.col("component").alias("cx"))
+    across = members.join(rest, "block").where(
+        (F.col("component") != F.col("cx")) & _near("sketch", "sx"))
     return links.union(_linked(across.select(*pair("key", "x")), lines))
 
 
