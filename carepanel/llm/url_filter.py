@@ -83,11 +83,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed_urls: DataFrame, url:
     if not bound["ok"]:
         raise ValueError("the path of a rule must begin and end with /")
 
-    listing = (rules.select(F.concat("host", "path", F.lit("*")).alias("key"), "verdict",
+    # No host or path holds a question mark, so a rule's key never equals that of a URL.
+    listing = (rules.select(F.concat("host", "path", F.lit("?")).alias("key"), "verdict",
                             F.concat("host", "path").alias("rule"))
                .unionByName(listed_urls.select(F.concat("host", "path").alias("key"),
                                                F.lit("block").alias("verdict"),
-                                               F.lit(None).cast("string").alias("rule")))
+                                               F.lit(None).cast("string").alias("rule"))
+                            .where(~F.col("key").contains("?")))
                .where("key IS NOT NULL")
                .groupBy("key").agg(F.max("verdict").alias("verdict"), F.max("rule").alias("rule")))
 
@@ -95,14 +97,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed_urls: DataFrame, url:
     rule_keys = [
         F.when((F.size(labels) >= n) & (F.size(levels) > depth), F.concat(
             F.array_join(F.slice(labels, -n, n), "."),
-            F.array_join(F.slice(levels, 1, depth), "/"), F.lit("/*")))
+            F.array_join(F.slice(levels, 1, depth), "/"), F.lit("/?")))
         for n in range(1, bound["labels"] + 1) for depth in range(1, bound["levels"])]
     keys = (pages.select("host", "path").distinct()
             .withColumn("key", F.explode(F.array_compact(
                 F.array(F.concat("host", "path"), *rule_keys)))))
     # A rule may hold for a large part of all URLs, so its key is spread over SALTS values. The
     # key of a whole URL occurs once here.
-    is_rule = F.col("key").endswith("*")
+    is_rule = F.col("key").endswith("?")
     hits = possible_hits(keys, bloom_table(listing, blocks=blocks), blocks=blocks).withColumn(
         "salt", F.when(is_rule, F.pmod(F.xxhash64("host", "path"), F.lit(SALTS))).otherwise(0))
     listing = listing.withColumn("salt", F.explode(F.when(

@@ -30,6 +30,14 @@ def test_longest_rule_wins_and_listed_urls_are_blocked(spark):
         7: ("a.com", "/P", None, "allow"), 8: ("a.net", "", None, "allow")}
 
 
+def test_listed_url_that_ends_in_a_star_leaves_rules_alone(spark):
+    listed = [("example.net", "/en/*"), ("example.net", "/en/?"), ("a.com", "/*"), (None, "/")]
+    assert _verdicts(spark, ["http://example.net/en/1", "http://a.com/*", "http://a.com/b"],
+                     listed) == {
+        0: ("example.net", "/en/1", "example.net/en/", "allow"),
+        1: ("a.com", "/*", None, "block"), 2: ("a.com", "/b", None, "allow")}
+
+
 def test_bloom_filter_passes_every_listed_key(spark):
     keys = spark.range(3000).selectExpr("concat('k', id) AS key")
     bloom = url_filter.bloom_table(keys.where("hash(key) % 2 = 0"), blocks=64)
