@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one stored stage after another.
 
 Each stage reads all that the one before it kept. All but the last return the columns of
-``documents``.
+``documents``. Documents without an id pass through every stage like the others.
 """
 
 from __future__ import annotations
@@ -14,10 +14,26 @@ from carepanel.llm.queries import TOKENIZER, table
 from carepanel.llm.staging import staged
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``: the document's id, or without one a number above 2^62 drawn from its
+    values, so that equal rows share it."""
+    drawn = F.shiftrightunsigned(F.xxhash64("source", "lang", "text"), 1).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("long"), drawn))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The numbered documents with their number as id."""
+    return docs.withColumn("doc_id", F.col("_row"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    kept = quality.quality_verdicts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Drop the documents that the quality rules reject.
+
+    Rows are matched by all that the rules read, as texts that share an id may differ in quality.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "source", "lang", "text"))
+    kept = quality.quality_verdicts(_by_row(rows)).where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,15 +45,23 @@ def line_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_dup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, and repeated rows once."""
+    rows = _numbered(docs)
+    kept = staged(near_dup.near_duplicates(_by_row(rows)).where("kept")
+                  .groupBy(F.col("doc_id").alias("_row"))
+                  .agg((F.count(F.lit(1)) > 1).alias("_repeated")), "kept-documents")
+    found = rows.join(kept, "_row")
+    # Only texts whose id occurs again are compared.
+    again = found.where("_repeated").dropDuplicates(["_row", "text"])
+    return found.where("NOT _repeated").unionByName(again).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    found = decontaminate.benchmark_matches(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    rows = _numbered(docs)
+    found = decontaminate.benchmark_matches(_by_row(rows), table(spark, data_dir, "benchmark"))
+    found = found.select(F.col("doc_id").alias("_row"))
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
