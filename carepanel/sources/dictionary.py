@@ -129,26 +129,36 @@ def load_dictionary(labels: DataFrame, preset: Preset = SEPSIS_PRESET) -> Dictio
 
 def write_dictionary_files(labels: DataFrame, root: str) -> None:
     """Write each list to its own folder under ``root`` as comma-separated lines Item,Abbr after
-    a header line, in order of ordinal, then item id."""
-    for r in labels.select("list_name").distinct().toLocalIterator():
-        lines = labels.where(F.col("list_name") == r["list_name"]).orderBy("ordinal", "itemid")
-        (lines.select(F.col("itemid").alias("Item"), F.col("abbr").alias("Abbr")).coalesce(1)
-         .write.mode("overwrite").options(**_FILE).csv(f"{root}/list_name={r['list_name']}"))
+    a header line, in order of ordinal, then item id.
+
+    Lines are sorted over all tasks, so a list has one file unless it is too long for one task;
+    the names of its files then follow the order of its lines.
+    """
+    (labels.orderBy("list_name", "ordinal", "itemid")
+     .select("list_name", F.col("itemid").alias("Item"), F.col("abbr").alias("Abbr"))
+     .write.mode("overwrite").partitionBy("list_name").options(**_FILE).csv(root))
 
 
 def read_dictionary_files(spark: SparkSession, root: str) -> DataFrame:
     """Read two-column dictionary files back: list_name, ordinal, itemid, abbr.
 
-    The list is named by its folder. The ordinal is the place of the line in its file; the first
-    line is a header whatever it says. Texts come back exactly, with quotes and line breaks.
+    The list is named by its folder. The ordinal is the place of the line in its list, whose files
+    follow each other by name; the first line of each is a header whatever it says. Texts come
+    back exactly, with quotes and line breaks. Lines are numbered where they are read: only the
+    number of lines of each file is added up over its list.
     """
     lines = (spark.read.schema("Item string, Abbr string, list_name string").options(**_FILE)
              .option("enforceSchema", True).csv(root)
-             .withColumn("place", F.monotonically_increasing_id()))
-    ordinal = F.row_number().over(Window.partitionBy("list_name").orderBy("place"))
-    return lines.select("list_name", ordinal.alias("ordinal"),
-                        F.col("Item").cast("long").alias("itemid"),
-                        F.coalesce("Abbr", F.lit("")).alias("abbr"))
+             .withColumns({"file": F.col("_metadata.file_path"),
+                           "place": F.monotonically_increasing_id()}))
+    # A file with line breaks in its texts is read by one task, so its places have no gaps.
+    files = lines.groupBy("list_name", "file").agg(F.min("place").alias("first"),
+                                                   F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("list_name").orderBy("file")) - F.col("n")
+    files = files.select("file", (earlier - F.col("first") + 1).alias("shift"))
+    return lines.join(files, "file").select(
+        "list_name", (F.col("place") + F.col("shift")).cast("int").alias("ordinal"),
+        F.col("Item").cast("long").alias("itemid"), F.coalesce("Abbr", F.lit("")).alias("abbr"))
 
 
 def dictionary_frame(spark: SparkSession, dictionary: Dictionary) -> DataFrame:

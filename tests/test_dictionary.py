@@ -1,6 +1,7 @@
 import pytest
 
-from carepanel.sources.dictionary import InvalidDictionary, Item, validate_dictionary
+from carepanel.sources.dictionary import (
+    InvalidDictionary, Item, read_dictionary_files, validate_dictionary, write_dictionary_files)
 
 
 def _valid():
@@ -31,3 +32,22 @@ def test_valid_dictionary_orders_lists():
 def test_invalid_dictionary_fails(change):
     with pytest.raises(InvalidDictionary):
         validate_dictionary(change(_valid()))
+
+
+def test_files_bring_every_text_back_in_order(spark, tmp_path):
+    odd = ['a "b", c', "", " x ", "line\r\nbreak", "é %", "Item", 'q""', "\\"]
+    rows = [(name, i + 1, 1000 * k + i, f"{odd[i % len(odd)]}")
+            for k, name in enumerate(["state", "action", "other list"]) for i in range(300)]
+    labels = spark.createDataFrame(rows, "list_name string, ordinal int, itemid long, abbr string")
+    write_dictionary_files(labels, str(tmp_path / "short"))
+    # As for lists too long for one task: several tasks write and read each of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_dictionary_files(labels, str(tmp_path / "long"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {k: len(list((tmp_path / k).glob("*/*.csv"))) for k in ("short", "long")}
+    assert files["short"] == 3 and files["long"] > 3
+    for k in files:
+        back = read_dictionary_files(spark, str(tmp_path / k))
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
