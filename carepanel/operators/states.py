@@ -48,45 +48,99 @@ def feature_vectors(panel: DataFrame, attributes: DataFrame,
 
 # -- k-means ----------------------------------------------------------------------------
 
-_SUMS_SCHEMA = "cluster int, n long, sse double, s array<double>"
+_SUMS_SCHEMA = "cluster int, n long, compared long, sse double, s array<double>"
+_NEAR = 16          # centres remembered for each row; as many that moved most are always compared
+_STALE = 0.2        # share of rows compared with all centres at which the remembered ones are renewed
 
 
-def _assign(x: np.ndarray, centres: np.ndarray, c2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of x from every centre."""
+    return (x * x).sum(1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(1)[None, :]
+
+
+def _assign(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centre (first on ties) and squared distance for each row of x."""
-    d = (x * x).sum(1)[:, None] - 2.0 * (x @ centres.T) + c2[None, :]
+    d = _distances(x, centres)
     lab = d.argmin(1)
-    best = np.maximum(d[np.arange(len(x)), lab], 0.0)
-    return lab, best
+    return lab, np.maximum(d[np.arange(len(x)), lab], 0.0)
+
+
+def _compare_all(pdf: pd.DataFrame, x: np.ndarray, centres: np.ndarray):
+    """Nearest centre, squared distance and number of compared centres for each row of a batch."""
+    return *_assign(x, centres), np.full(len(x), len(centres))
+
+
+def _compare_near(start: np.ndarray):
+    """As :func:`_compare_all`, for rows of :func:`_located` under the centres ``start``.
+
+    A row is compared with its remembered centres and those that have moved most since. All others
+    are at least as far as before, less the longest way any of them went. Only rows for which that
+    leaves a doubt are compared with all centres.
+    """
+    def compare(pdf: pd.DataFrame, x: np.ndarray, centres: np.ndarray):
+        moved = np.sqrt(((centres - start) ** 2).sum(1))
+        order = np.argsort(-moved, kind="stable")
+        ids = np.hstack([np.stack(pdf["near"].to_numpy()),
+                         np.tile(order[:_NEAR], (len(x), 1))])
+        d = np.empty(ids.shape)
+        step = max(1, (1 << 21) // (ids.shape[1] * x.shape[1]))
+        for i in range(0, len(x), step):
+            d[i:i + step] = ((x[i:i + step, None] - centres[ids[i:i + step]]) ** 2).sum(2)
+        best = d.argmin(1)
+        lab, dist = ids[np.arange(len(x)), best], d[np.arange(len(x)), best]
+        compared = np.full(len(x), ids.shape[1])
+        doubt = np.sqrt(dist) > pdf["rest"].to_numpy() - moved[order[_NEAR]]
+        if doubt.any():
+            lab[doubt], dist[doubt] = _assign(x[doubt], centres)
+            compared[doubt] += len(centres)
+        return lab, dist, compared
+    return compare
+
+
+def _located(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Rows with ``near``, the centres nearest to them, and ``rest``, the distance of the next."""
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                d = _distances(np.stack(pdf["features"].to_numpy()), centres)
+                nearest = np.argpartition(d, _NEAR, axis=1)
+                rest = d[np.arange(len(d)), nearest[:, _NEAR]]
+                yield pdf.assign(near=list(nearest[:, :_NEAR].astype(np.int32)),
+                                 rest=np.sqrt(np.maximum(rest, 0.0)))
+
+    return vectors.select("features").mapInPandas(
+        run, "features array<double>, near array<int>, rest double")
 
 
-def _lloyd_pass(vectors: DataFrame, centres: np.ndarray):
-    """One assignment pass under ``centres``: per cluster, members and summed vectors, and the
-    total squared distance."""
+def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, compare=_compare_all):
+    """One assignment pass under ``centres``: per cluster, members and summed vectors; the total
+    squared distance; and how many distances were calculated."""
     spark = vectors.sparkSession
     bc = spark.sparkContext.broadcast(centres)
     k, d = centres.shape
 
     def run(batches):
         c = bc.value
-        c2 = (c * c).sum(1)
-        n = np.zeros(k, dtype=np.int64)
+        n, compared = np.zeros(k, dtype=np.int64), np.zeros(k)
         s = np.zeros((k, d))
         sse = np.zeros(k)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf["features"].to_numpy())
-            lab, dist = _assign(x, c, c2)
+            lab, dist, count = compare(pdf, x, c)
             n += np.bincount(lab, minlength=k)
             np.add.at(s, lab, x)
             sse += np.bincount(lab, weights=dist, minlength=k)
+            compared += np.bincount(lab, weights=count, minlength=k)
         used = np.nonzero(n)[0]
-        yield pd.DataFrame({"cluster": used.astype(np.int32), "n": n[used], "sse": sse[used],
+        yield pd.DataFrame({"cluster": used.astype(np.int32), "n": n[used],
+                            "compared": compared[used].astype(np.int64), "sse": sse[used],
                             "s": list(s[used])})
 
-    parts = vectors.select("features").mapInPandas(run, _SUMS_SCHEMA)
+    parts = vectors.mapInPandas(run, _SUMS_SCHEMA)
     rows = parts.groupBy("cluster").agg(
-        F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+        F.sum("n").alias("n"), F.sum("compared").alias("compared"), F.sum("sse").alias("sse"),
         F.array(*[F.sum(F.col("s")[j]) for j in range(d)]).alias("s")).collect()
     bc.unpersist()
     n = np.zeros(k, dtype=np.int64)
@@ -94,7 +148,7 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray):
     for r in rows:
         n[r["cluster"]] = r["n"]
         s[r["cluster"]] = r["s"]
-    return n, s, sum(r["sse"] for r in rows)
+    return n, s, sum(r["sse"] for r in rows), sum(r["compared"] for r in rows)
 
 
 def _farthest(vectors: DataFrame, centres: np.ndarray, m: int) -> np.ndarray:
@@ -104,12 +158,11 @@ def _farthest(vectors: DataFrame, centres: np.ndarray, m: int) -> np.ndarray:
 
     def run(batches):
         c = bc.value
-        c2 = (c * c).sum(1)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf["features"].to_numpy())
-            _, dist = _assign(x, c, c2)
+            _, dist = _assign(x, c)
             keep = np.argsort(-dist, kind="stable")[:m]
             yield pd.DataFrame({"dist": dist[keep], "features": list(x[keep])})
 
@@ -120,25 +173,52 @@ def _farthest(vectors: DataFrame, centres: np.ndarray, m: int) -> np.ndarray:
     return np.array([r["features"] for r in top], dtype=float)
 
 
+def _means(vectors: DataFrame, centres: np.ndarray, n: np.ndarray, s: np.ndarray) -> np.ndarray:
+    """The mean of each cluster; empty ones are reseeded with the rows farthest from their centres."""
+    full = n > 0
+    new = centres.copy()
+    new[full] = s[full] / n[full][:, None]
+    if not full.all():
+        empty = np.nonzero(~full)[0]
+        seeds = _farthest(vectors, new, len(empty))
+        new[empty[:len(seeds)]] = seeds
+    return new
+
+
+def _settled(new: np.ndarray, old: np.ndarray, n: np.ndarray) -> bool:
+    return bool((n > 0).all()) and np.allclose(new, old, rtol=1e-9, atol=1e-12)
+
+
+def _approach(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd passes that compare most rows with few centres, until the total distance stops falling."""
+    c, rows, before = centres, None, np.inf
+    while True:
+        if rows is None:
+            start, rows = c, _located(vectors, c).persist(StorageLevel.MEMORY_AND_DISK)
+        n, s, sse, compared = _lloyd_pass(rows, c, _compare_near(start))
+        new = _means(vectors, c, n, s)
+        over = sse >= before or _settled(new, c, n)
+        if over or compared > (2 * _NEAR + _STALE * len(c)) * n.sum():
+            rows.unpersist()
+            rows = None
+        if over:
+            return c
+        c, before = new, sse
+
+
 def refine(vectors: DataFrame, centres: np.ndarray):
     """Lloyd passes until every centre is the mean of the rows nearest to it.
 
-    There is no limit on passes: each one lowers the total squared distance, so they end. Empty
-    clusters are reseeded with the rows farthest from their centres. Returns (centres, total
-    squared distance).
+    There is no limit on passes: each one lowers the total squared distance, so they end. With many
+    centres, most passes compare a row with few of them; the last ones always with all, so that
+    ties fall as in :func:`label_rows`. Returns (centres, total squared distance).
     """
-    c = centres
+    c = _approach(vectors, centres) if len(centres) > 4 * _NEAR else centres
     while True:
-        n, s, sse = _lloyd_pass(vectors, c)
-        full = n > 0
-        new = c.copy()
-        new[full] = s[full] / n[full][:, None]
-        if full.all() and np.allclose(new, c, rtol=1e-9, atol=1e-12):
+        n, s, sse, _ = _lloyd_pass(vectors.select("features"), c)
+        new = _means(vectors, c, n, s)
+        if _settled(new, c, n):
             return c, sse
-        if not full.all():
-            empty = np.nonzero(~full)[0]
-            seeds = _farthest(vectors, new, len(empty))
-            new[empty[:len(seeds)]] = seeds
         c = new
 
 
@@ -190,11 +270,10 @@ def label_rows(factors: DataFrame, centres: np.ndarray) -> DataFrame:
 
     def run(batches):
         c = bc.value
-        c2 = (c * c).sum(1)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            lab, _ = _assign(np.stack(pdf["factors"].to_numpy()), c, c2)
+            lab, _ = _assign(np.stack(pdf["factors"].to_numpy()), c)
             yield pdf.assign(cluster=lab.astype(np.int32), centroid=list(c[lab]))
 
     return factors.select("stay_id", "hour", "factors").mapInPandas(run, schema)

@@ -80,3 +80,25 @@ def test_factors_reproduce_the_matrix_and_cluster(spark):
     centres = states.cluster_factors(w, preset)
     labelled = states.label_rows(w, centres).collect()
     assert centres.shape == (5, 6) and {r.cluster for r in labelled} == set(range(5))
+
+
+def test_rows_compared_with_few_centres_get_the_nearest_of_all(spark):
+    rng = np.random.default_rng(5)
+    points = rng.random((4000, 6))
+    start = points[:300]
+    centres = start + rng.normal(0, 0.005, start.shape)
+    centres[7] = points[3999]                           # one that went far
+    v = _vectors(spark, points).select("features")
+    n, s, sse, compared = states._lloyd_pass(states._located(v, start), centres,
+                                             states._compare_near(start))
+    all_n, all_s, all_sse, all_compared = states._lloyd_pass(v, centres)
+    assert np.array_equal(n, all_n) and np.allclose(s, all_s) and np.isclose(sse, all_sse)
+    assert all_compared == 4000 * 300 and compared < all_compared / 4
+
+
+def test_many_clusters_settle(spark):
+    points = np.random.default_rng(6).random((2000, 3)).round(2)
+    found, _ = states.refine(_vectors(spark, points), points[:100])
+    nearest = ((points[:, None] - found[None]) ** 2).sum(2).argmin(1)
+    for k, centre in enumerate(found):
+        assert np.allclose(points[nearest == k].mean(axis=0), centre, rtol=1e-6)
