@@ -26,7 +26,9 @@ from carepanel.llm.url_filter import bloom_table, possible_hits
 PLACES = 64       # minwise values per signature
 TREES = 16        # a pair at the threshold is missed by all trees once in about 10,000
 STEPS = (3, 6)    # levels branched at first, and at a time in nodes that are still large
-SMALL = 24        # sets in a node that are compared exhaustively
+AGAIN = (0.25, 0.385)    # chance of a second child there; more than 0.25 keeps pairs at the
+                         # threshold from parting in all trees as nodes get deeper
+SMALL = 96        # sets outside the largest component up to which a node is compared exhaustively
 DEEPEST = 60      # levels after which a node is compared exhaustively whatever its size
 FAR = 17          # sketch bits that differ in no more than 1 of 10,000 pairs at the threshold
 
@@ -107,13 +109,14 @@ def _sets(size: int):
     return run
 
 
-def _branch(nodes: np.ndarray, owner: np.ndarray, signatures: np.ndarray, levels: int):
+def _branch(nodes: np.ndarray, owner: np.ndarray, signatures: np.ndarray, levels: int,
+            again: float):
     """Children after some levels, as (node, index of the set)."""
     for _ in range(levels):
         choice = _mixed(nodes)
         first = (choice % _U(PLACES)).astype(np.int64)
         second = (first + 1 + ((choice >> _U(8)) % _U(PLACES - 1)).astype(np.int64)) % PLACES
-        two = (choice >> _U(40)) % _U(4) == 0      # 1.25 children on average: 1 / 0.8
+        two = (choice >> _U(40)) % _U(1000) < _U(round(1000 * again))
         nodes, owner, place = (np.concatenate([nodes, nodes[two]]),
                                np.concatenate([owner, owner[two]]),
                                np.concatenate([first, second[two]]))
@@ -123,7 +126,7 @@ def _branch(nodes: np.ndarray, owner: np.ndarray, signatures: np.ndarray, levels
 
 
 def _branched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of node, doc and signature, branched; a null node stands for all roots."""
+    """Rows of node, doc, component and signature, branched; a null node stands for all roots."""
     roots = _mixed(np.arange(1, TREES + 1, dtype=_U) << _U(20))
     for whole in batches:
         for k in range(0, whole.num_rows, 20_000):
@@ -136,18 +139,19 @@ def _branched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 nodes, owner = np.tile(roots, n), np.repeat(np.arange(n), TREES)
             else:
                 nodes, owner = batch.column("node").to_numpy().view(_U), np.arange(n)
-            nodes, owner = _branch(nodes, owner, signatures, STEPS[0] if first else STEPS[1])
+            deep = 0 if first else 1
+            nodes, owner = _branch(nodes, owner, signatures, STEPS[deep], AGAIN[deep])
             bits = np.packbits(signatures & np.uint32(1), axis=1).astype(np.uint8)
             sketch = np.ascontiguousarray(bits).view(np.int64).ravel()
-            docs = batch.column("doc").to_numpy()
+            docs, component = (batch.column(c).to_numpy()[owner] for c in ("doc", "component"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes.view(np.int64)), pa.array(docs[owner]), pa.array(sketch[owner])],
-                ["node", "doc", "sketch"])
+                [pa.array(nodes.view(np.int64)), pa.array(docs), pa.array(component),
+                 pa.array(sketch[owner])], ["node", "doc", "component", "sketch"])
 
 
 def _branch_rows(rows: DataFrame) -> DataFrame:
-    return (rows.select("node", "doc", "signature")
-            .mapInArrow(_branched, "node long, doc long, sketch long"))
+    return (rows.select("node", "doc", "component", "signature")
+            .mapInArrow(_branched, "node long, doc long, component long, sketch long"))
 
 
 def _near(a: str, b: str):
@@ -174,16 +178,20 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
 def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between documents with different sets, enough to connect every group."""
     rows = _branch_rows(classes.select(F.lit(None).cast("long").alias("node"), "doc",
-                                       "signature"))
+                                       F.col("doc").alias("component"), "signature"))
     links, across, depth = None, None, STEPS[0]
     order = F.xxhash64("node", "doc")       # a leader of its own for each node
     while True:
         rows = staged(rows, "nodes")
         nodes = rows.groupBy("node").agg(
             F.count(F.lit(1)).alias("size"),
-            F.min(F.struct(order.alias("order"), "doc", "sketch")).alias("leader"))
-        shared = staged(rows.join(nodes.where("size > 1"), "node"), "shared-nodes")
-        pairs = (shared.where("doc <> leader.doc").where(_near("sketch", "leader.sketch"))
+            F.min("component").alias("least"), F.max("component").alias("most"),
+            F.min(F.struct(order.alias("order"), "doc", "component", "sketch")).alias("leader"))
+        # Sets that earlier links connect need no comparison, nor do nodes that hold only such.
+        nodes = nodes.where("least <> most").drop("least", "most")
+        shared = staged(rows.join(nodes, "node"), "shared-nodes")
+        pairs = (shared.where("component <> leader.component")
+                 .where(_near("sketch", "leader.sketch"))
                  .select(F.least("doc", "leader.doc").alias("a"),
                          F.greatest("doc", "leader.doc").alias("b")))
         pairs = pairs if across is None else pairs.union(across)
@@ -193,7 +201,7 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         parts = partial_components(links)
         members = shared.join(parts, shared["doc"] == parts["node"], "left").select(
             shared["node"], "doc", "sketch", "size",
-            F.coalesce("component", "doc").alias("component"))
+            F.coalesce(parts["component"], "doc").alias("component"))
         main = (members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("node").agg(F.max(F.struct("n", "component")).alias("main")))
         members = staged(members.join(main, "node").withColumn(
@@ -208,7 +216,7 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         onward = members.where(~done)
         if onward.isEmpty():
             return links.union(similar_pairs(across, docs, size, percent))
-        rows = _branch_rows(onward.select("node", "doc").join(classes, "doc"))
+        rows = _branch_rows(onward.select("node", "doc", "component").join(classes, "doc"))
         depth += STEPS[1]
 
 

@@ -203,3 +203,31 @@ def test_odd_lines(spark):
     want[1] = (2, "", "b", 1)
     assert got == sorted(want, key=str)
     assert line_dedup.without_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_pairs_are_found_in_a_large_group_of_texts_just_below_the_threshold(spark):
+    rng = random.Random(9)
+    base = _text(rng, 300)
+
+    def changed(words, n):
+        out = list(words)
+        for at in rng.sample(range(5, 295), n):
+            out[at] = f"new{rng.randrange(10**9)}"
+        return out
+
+    texts = [changed(base, 6) for _ in range(900)]            # about 0.67 similar to each other
+    texts += [changed(t, 5) for t in texts[:200]]             # at least 0.84 similar to one of them
+    sets = [{tuple(t[i:i + 5]) for i in range(296)} for t in texts]
+    linked = {(a, b) for b in range(len(sets)) for a in range(b)
+              if 100 * (n := len(sets[a] & sets[b])) >= 80 * (len(sets[a]) + len(sets[b]) - n)}
+    assert {(i, 900 + i) for i in range(200)} <= linked
+    group = list(range(len(texts)))
+    for a, b in sorted(linked):
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)],
+                               "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dup.near_duplicates(df).collect()}
+    wrong = [i for i in got if got[i] != group[i]]
+    assert all(got[i] == i for i in wrong) and len(wrong) <= 2      # chance leaves few apart
