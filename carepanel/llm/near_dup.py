@@ -24,10 +24,10 @@ from carepanel.llm.staging import staged, text_or_empty
 from carepanel.llm.url_filter import bloom_table, possible_hits
 
 PLACES = 64       # minwise values per signature
-TREES = 16        # a pair at the threshold is missed by all trees once in about 10,000
+TREES = 16        # more trees miss fewer pairs at the threshold
 STEPS = (3, 6)    # levels branched at first, and at a time in nodes that are still large
-AGAIN = (0.25, 0.385)    # chance of a second child there; more than 0.25 keeps pairs at the
-                         # threshold from parting in all trees as nodes get deeper
+AGAIN = (0.25, 0.385)    # chance of a second child there; more than 0.25 loses fewer pairs
+                         # at the threshold as nodes get deeper
 SMALL = 96        # sets outside the largest component up to which a node is compared exhaustively
 DEEPEST = 60      # levels after which a node is compared exhaustively whatever its size
 FAR = 17          # sketch bits that differ in no more than 1 of 10,000 pairs at the threshold
