@@ -102,3 +102,38 @@ def test_many_clusters_settle(spark):
     nearest = ((points[:, None] - found[None]) ** 2).sum(2).argmin(1)
     for k, centre in enumerate(found):
         assert np.allclose(points[nearest == k].mean(axis=0), centre, rtol=1e-6)
+
+
+def test_fits_share_their_passes_and_settle_as_they_do_alone(spark):
+    points = np.random.default_rng(7).random((1500, 3)).round(2)
+    v = _vectors(spark, points)
+    fits = [points[:80], points[80:160], points[160:240]]
+    passes, one_pass = [], states._lloyd_passes
+
+    def counted(*args):
+        passes.append(len(args[1]))
+        return one_pass(*args)
+
+    states._lloyd_passes = counted
+    try:
+        together = states.refine_all(v, fits)
+        shared = len(passes)
+        alone = [states.refine(v, f) for f in fits]
+    finally:
+        states._lloyd_passes = one_pass
+    assert shared < (len(passes) - shared) / 2
+    for (centres, sse), (own, own_sse) in zip(together, alone):
+        assert np.isclose(sse, own_sse, rtol=0.02)
+        nearest = ((points[:, None] - centres[None]) ** 2).sum(2).argmin(1)
+        for k, centre in enumerate(centres):
+            assert np.allclose(points[nearest == k].mean(axis=0), centre, rtol=1e-6)
+
+
+def test_labelling_reads_only_components_that_centres_use(spark):
+    x = np.pad(np.random.default_rng(8).random((50, 3)), ((0, 0), (0, 5)))
+    centres = x[:4]
+    rows = states.label_rows(_factors(_vectors(spark, x)), centres).collect()
+    assert len(rows) == 50
+    for r in rows:
+        assert r.cluster == ((centres - x[r.stay_id]) ** 2).sum(1).argmin()
+        assert r.centroid == list(centres[r.cluster]) and r.factors == list(x[r.stay_id])
