@@ -137,3 +137,35 @@ def test_labelling_reads_only_components_that_centres_use(spark):
     for r in rows:
         assert r.cluster == ((centres - x[r.stay_id]) ** 2).sum(1).argmin()
         assert r.centroid == list(centres[r.cluster]) and r.factors == list(x[r.stay_id])
+
+
+def test_rows_that_surely_stay_are_not_compared(spark):
+    points = np.random.default_rng(9).random((4000, 6))
+    start = points[:300]
+    centres = start.copy()
+    centres[5] += 0.001
+    v = _vectors(spark, points).select("features")
+    n, s, sse, compared = states._lloyd_pass(states._located(v, start), centres,
+                                             states._compare_near(start))
+    all_n, all_s, all_sse, _ = states._lloyd_pass(v, centres)
+    assert np.array_equal(n, all_n) and np.allclose(s, all_s) and np.isclose(sse, all_sse)
+    assert compared < 4000
+
+
+def test_starts_are_spread_over_far_groups(spark):
+    rng = np.random.default_rng(10)
+    groups = 10.0 * np.array([[i, j] for i in range(5) for j in range(4)])
+    points = np.vstack([g + rng.normal(0, 0.01, (30, 2)) for g in groups])
+    v = _vectors(spark, points)
+    starts = states._starts(v, states._packed(v), 20, [0, 1])
+    for found in starts:
+        assert len({tuple(p) for p in np.round(found / 10)}) == len(found) == 20
+
+
+def test_factors_are_widened_without_a_change(spark):
+    x = np.random.default_rng(11).random((10, 4))
+    v, preset = _vectors(spark, x), Preset(nmf_rank=6)
+    narrow, h = states.factorise(v, preset, "unused", wide=False)
+    assert {len(r.factors) for r in narrow.collect()} == {4} and h.shape == (6, 4)
+    rows = states.widened(narrow, 6).orderBy("stay_id").collect()
+    assert np.array_equal([r.factors for r in rows], np.pad(x, ((0, 0), (0, 2))))
