@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +23,8 @@ from carepanel.llm.staging import text_or_empty
 
 CACHED_PIECES = 700_000     # about 200 MB per Python worker
 LONGEST_CACHED = 64         # characters
+SHORT = 32                  # characters of pieces whose prefixes are encoded together
+LEARNT_AT_ONCE = 2_000      # such pieces, to bound memory
 
 # White space in any reading: Python's, and characters that other libraries count as such.
 _BLANKS = r"\s\u0085᠎​﻿"
@@ -190,17 +192,21 @@ class PieceCounts(dict):
     def __init__(self, encoder: PieceIds):
         super().__init__()
         self.encoder = encoder
+        self.blank_first = None     # by id, whether a token begins with a blank
+        if encoder.quick and encoder.stepwise:
+            self.blank_first = np.zeros(max(encoder.vocabulary.values()) + 1, bool)
+            self.blank_first[[i for t, i in encoder.vocabulary.items() if t[0] == "Ġ"]] = True
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(_MARKS)
+        above, _, last = piece.rpartition("\n")
         if len(word) < len(piece) < LONGEST_CACHED and word.isalpha():
             n = np.frombuffer(self[word], "<i4")
-            counts = self[word] + (n[-1] + self.marks(piece[len(word):])).astype("<i4").tobytes()
-        elif piece.isascii() and piece.isalpha() and self.encoder.quick:
-            encode = self.encoder.quick.encode_ordinary
-            counts = np.array([len(encode(" " + piece[:i])) for i in range(len(piece) + 1)]
-                              if len(piece) < 16 else self.encoder.counts(" " + piece)[1:],
-                              "<i4").tobytes()
+            counts = self[word] + (n[-1] + self.bare(piece[len(word):])).astype("<i4").tobytes()
+        elif above and last and above[-1] != "\n" and _SETTLED.fullmatch(piece):
+            # A line end between other characters is a token of its own.
+            n = np.frombuffer(self[above], "<i4")[-1] + 1
+            counts = self[above] + np.append(n, n + self.bare(last)).astype("<i4").tobytes()
         else:
             counts = self.encoder.counts(" " + piece)[1:].astype("<i4").tobytes()
         if len(piece) < LONGEST_CACHED:
@@ -209,17 +215,44 @@ class PieceCounts(dict):
             self[piece] = counts
         return counts
 
-    @lru_cache(maxsize=10_000)
-    def marks(self, marks: str) -> np.ndarray:
-        return self.encoder.counts(marks)[1:]
+    @lru_cache(maxsize=50_000)
+    def bare(self, text: str) -> np.ndarray:
+        """Tokens of the first 1, 2... characters of a text with no blank before it."""
+        return self.encoder.counts(text)[1:]
 
     __hash__ = object.__hash__
 
+    def learn(self, words: Iterable[str]) -> None:
+        """Count short words that are not known yet, many at a time.
+
+        All their prefixes are encoded as one text, each with a blank before it. Tokens never
+        join across these blanks, so each prefix begins with a token that begins with one.
+        """
+        if self.blank_first is None:
+            return
+        special = self.encoder.special
+        new = [w for w in set(words) if w not in self and len(w) <= SHORT
+               and _SETTLED.fullmatch(w) and not any(s in w for s in special)]
+        for k in range(0, len(new), LEARNT_AT_ONCE):
+            part = new[k:k + LEARNT_AT_ONCE]
+            if len(self) + len(part) > CACHED_PIECES:
+                self.clear()
+            ids = np.array(self.encoder.quick.encode_ordinary("".join(
+                [f" {w[:i]}" for w in part for i in range(1, len(w) + 1)])))
+            starts = np.flatnonzero(self.blank_first[ids])
+            sizes = np.fromiter(map(len, part), np.int64, len(part))
+            # Before the first character there is the blank, a token as well.
+            counts = np.insert(np.diff(starts, append=len(ids)), np.cumsum(sizes) - sizes, 1)
+            found, at = counts.astype("<i4").tobytes(), 0
+            for word in part:
+                self[word] = found[at:(at := at + 4 * len(word) + 4)]
+
     def of_text(self, text: str) -> np.ndarray:
         """Tokens of the first 0, 1, 2... characters of a text."""
         if not self.encoder.in_pieces:
             return self.encoder.counts(text)
         parts = _SAFE_CUT.split(text) if _RISKY.search(text) else text.split(" ")
+        self.learn(text.split())
         first = self.encoder.counts(parts[0]).astype("<i4").tobytes()
         counts = np.frombuffer(b"".join([first, *map(self.__getitem__, parts[1:])]), "<i4")
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 1

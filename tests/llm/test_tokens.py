@@ -76,3 +76,14 @@ def test_every_prefix_and_budget_has_its_true_count(spark, encode):
             assert r[f"fit{n}"] == max(i for i, t in enumerate(true) if t <= n)
         for n in (0, 5, 33, 9999):
             assert r[f"before{n}"] == true[min(n, len(text))]
+
+
+def test_prefixes_of_new_words_are_counted_together(encode):
+    counts = tokens.PieceCounts(tokens.piece_ids(PATH))
+    single = []
+    counts.encoder, whole = tokens.PieceIds(PATH), counts.encoder.counts
+    counts.encoder.counts = lambda text: single.append(text) or whole(text)
+    # Made-up words, also with marks, digits and line ends.
+    text = "Ouelle mentrevi don'thes queja, reinor$$$ x12y3 éeuxelleen.\nQuelo Denschkeittzö a'"
+    assert counts.of_text(text).tolist() == [len(encode(text[:i])) for i in range(len(text) + 1)]
+    assert set(single) <= {"Ouelle", "Quelo"}
