@@ -203,7 +203,8 @@ class PieceCounts(dict):
         if len(word) < len(piece) < LONGEST_CACHED and word.isalpha():
             n = np.frombuffer(self[word], "<i4")
             counts = self[word] + (n[-1] + self.bare(piece[len(word):])).astype("<i4").tobytes()
-        elif above and last and above[-1] != "\n" and _SETTLED.fullmatch(piece):
+        elif (above and last and above[-1] != "\n" and len(piece) < LONGEST_CACHED
+              and _SETTLED.fullmatch(piece)):
             # A line end between other characters is a token of its own.
             n = np.frombuffer(self[above], "<i4")[-1] + 1
             counts = self[above] + np.append(n, n + self.bare(last)).astype("<i4").tobytes()

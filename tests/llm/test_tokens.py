@@ -87,3 +87,5 @@ def test_prefixes_of_new_words_are_counted_together(encode):
     text = "Ouelle mentrevi don'thes queja, reinor$$$ x12y3 éeuxelleen.\nQuelo Denschkeittzö a'"
     assert counts.of_text(text).tolist() == [len(encode(text[:i])) for i in range(len(text) + 1)]
     assert set(single) <= {"Ouelle", "Quelo"}
+    many = tokens.PieceCounts(whole.__self__).of_text("so " + "x\n" * 3000 + "x")
+    assert len(many) == 6005 and many[-1] == 6002
