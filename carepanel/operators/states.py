@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -475,6 +476,17 @@ def _row_seed(keys: pd.DataFrame, seed: int) -> np.ndarray:
     return (h ^ np.uint64(seed)) % np.uint64(2**32 - 1)
 
 
+def _rows_of(lists: pa.Array, width: int) -> np.ndarray:
+    """An Arrow column of lists of ``width`` numbers as an array with a row for each, not copied."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _lists_of(rows: np.ndarray) -> pa.Array:
+    """The reverse of :func:`_rows_of`."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))
+
+
 def widened(rows: DataFrame, rank: int) -> DataFrame:
     """Rows whose ``factors`` have all ``rank`` components; those left out are 0."""
     rest = F.array_repeat(F.lit(0.0), F.lit(rank) - F.size("factors"))
@@ -519,10 +531,11 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, tol: float, slot_a: str, s
     """Factorise X (rows of ``vectors``) as W H with alternating multiplicative updates.
 
     Each row of W stays beside its row of X. One Spark pass per iteration broadcasts H,
-    updates every row of W (W <- W * X H^T / ((W H) H^T)) and, in the same task, sums that
-    task's share of W^T X and W^T (W H) under the new W, which are rank x d each, and of
-    |W H|^2 for the loss. The shares are added pairwise in a tree on the executors, as
-    Spark's own linear-algebra aggregations do, and the driver updates H
+    updates every row of W (W <- W * X H^T / ((W H) H^T)) and, in the same task, sums each
+    batch's share of W^T X and W^T (W H) under the new W, which are rank x d each, and of
+    |W H|^2 for the loss. Rows stay in Arrow's buffers, so no row is handled by itself. The
+    first row of each batch carries its share. The shares are added pairwise in a tree on
+    the executors, as Spark's own linear-algebra aggregations do, and the driver updates H
     (H <- H * W^T X / (W^T W H)) from these model-sized sums. No rank x rank
     product is ever formed. Each pass is kept in the executors' block stores and written to
     one of two alternating Parquet slots every ``check_every`` passes, which cuts its
@@ -545,7 +558,7 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, tol: float, slot_a: str, s
     xx = float(stats["xx"] or 0.0)
     h = scale * np.abs(np.random.default_rng(seed).standard_normal((rank, d)))
     key_list = list(keys)
-    key_fields = [f for f in vectors.schema.fields if f.name in key_list]
+    key_fields = [vectors.schema[k] for k in key_list]
     schema = T.StructType(key_fields + [
         T.StructField("features", T.ArrayType(T.DoubleType())),
         T.StructField("w", T.ArrayType(T.DoubleType())),
@@ -553,36 +566,28 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, tol: float, slot_a: str, s
     eps = np.finfo(float).eps
 
     def make_pass(h_bc, init: bool):
-        """Task body: new rows of W, then one row with the task's shares."""
+        """Task body: new rows of W, with each batch's share in its first row."""
         def run(batches):
             hh = h_bc.value
-            wtx = np.zeros((rank, d))
-            wtwh = np.zeros((rank, d))
-            fit = 0.0
-            for pdf in batches:
-                if len(pdf) == 0:
+            for batch in batches:
+                if batch.num_rows == 0:
                     continue
-                x = np.stack(pdf["features"].to_numpy())
+                x = _rows_of(batch.column("features"), d)
                 if init:
-                    seeds = _row_seed(pdf[key_list], seed)
+                    keyed = batch.select(key_list).to_pandas(coerce_temporal_nanoseconds=True)
+                    seeds = _row_seed(keyed, seed)
                     w = np.stack([scale * np.abs(np.random.default_rng(int(v))
                                                  .standard_normal(rank)) for v in seeds])
                 else:
-                    w = np.stack(pdf["w"].to_numpy())
+                    w = _rows_of(batch.column("w"), rank)
                     w = w * (x @ hh.T) / ((w @ hh) @ hh.T + eps)
                 wh = w @ hh
-                wtx += w.T @ x
-                wtwh += w.T @ wh
-                fit += float((wh * wh).sum())
-                out = pdf[key_list + ["features"]].copy()
-                out["w"] = list(w)
-                out["share"] = None
-                yield out
-            tail = pd.DataFrame({k: [None] for k in key_list})
-            tail["features"] = None
-            tail["w"] = None
-            tail["share"] = [np.hstack([wtx, wtwh, np.full((rank, 1), fit / rank)]).tobytes()]
-            yield tail
+                fit = np.full((rank, 1), float((wh * wh).sum()) / rank)
+                share = np.hstack([w.T @ x, w.T @ wh, fit]).tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(k) for k in key_list], batch.column("features"), _lists_of(w),
+                     pa.array([share] + [None] * (len(w) - 1), pa.binary())],
+                    [*key_list, "features", "w", "share"])
         return run
 
     def sums(frame: DataFrame):
@@ -593,7 +598,7 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, tol: float, slot_a: str, s
     bc = spark.sparkContext.broadcast(h)
     current = (vectors.select(*key_list, "features")
                .withColumn("w", F.lit(None).cast("array<double>"))
-               .mapInPandas(make_pass(bc, True), schema).persist(StorageLevel.DISK_ONLY))
+               .mapInArrow(make_pass(bc, True), schema).persist(StorageLevel.DISK_ONLY))
     wtx, wtwh, fit = sums(current)
     bc.unpersist()
     losses = []
@@ -602,8 +607,7 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, tol: float, slot_a: str, s
         losses.append(max(xx - 2.0 * float(np.sum(h * wtx)) + fit, 0.0))
         h = h * wtx / (wtwh + eps)
         bc = spark.sparkContext.broadcast(h)
-        rows = current.where(F.col("share").isNull())
-        nxt = rows.mapInPandas(make_pass(bc, False), schema).persist(StorageLevel.DISK_ONLY)
+        nxt = current.mapInArrow(make_pass(bc, False), schema).persist(StorageLevel.DISK_ONLY)
         if it % check_every == 0:
             slot = slots[(it // check_every) % 2]
             nxt.write.mode("overwrite").parquet(slot)
@@ -622,7 +626,6 @@ def nmf_fit(vectors: DataFrame, rank: int, seed: int, tol: float, slot_a: str, s
             prev = err
     final = len(losses) // check_every
     slot = slots[(final + 1) % 2]
-    (current.where(F.col("share").isNull()).select(*key_list, "features", "w")
-     .write.mode("overwrite").parquet(slot))
+    current.select(*key_list, "features", "w").write.mode("overwrite").parquet(slot)
     current.unpersist()
     return spark.read.parquet(slot), h, losses

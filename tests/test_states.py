@@ -3,6 +3,7 @@
 import uuid
 
 import numpy as np
+import pyarrow as pa
 
 from carepanel.config import Preset
 from carepanel.operators import states
@@ -169,3 +170,11 @@ def test_factors_are_widened_without_a_change(spark):
     assert {len(r.factors) for r in narrow.collect()} == {4} and h.shape == (6, 4)
     rows = states.widened(narrow, 6).orderBy("stay_id").collect()
     assert np.array_equal([r.factors for r in rows], np.pad(x, ((0, 0), (0, 2))))
+
+
+def test_rows_of_a_fit_are_read_and_stored_without_copies():
+    lists = pa.array([[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]])
+    rows = states._rows_of(lists[1:], 2)
+    assert rows.tolist() == [[3.0, 4.0], [5.0, 6.0]]
+    assert np.shares_memory(rows, lists.flatten().to_numpy())
+    assert states._lists_of(rows).to_pylist() == lists[1:].to_pylist()
