@@ -1,9 +1,10 @@
 """Find documents that contain benchmark items, also reworded ones.
 
-Benchmark items and passages of documents are compared in a latent space: a randomised singular
-value decomposition of the TF-IDF matrix of all passages and, with a weight above theirs, of the items, so
-that each item keeps its direction however much text there is. The matrix is never built; every task
-multiplies its own passages with a few random vectors and the products are summed. Passages close
+Benchmark items and passages of documents are compared in a latent space. It holds the TF-IDF vectors
+of the items, so that each keeps its direction however much text there is, and beside them the main
+directions of all passages, by a randomised singular value decomposition of their TF-IDF matrix. The
+matrix is never built; every task multiplies its own passages with a few random vectors, as many for any
+number of items, and the products are summed. Passages close
 to an item are then compared with it word by word: their longest common subsequence must cover
 most of the item, and its last sentence, which holds the answer, must be there as well.
 """
@@ -21,9 +22,8 @@ from pyspark.sql import functions as F
 from carepanel.llm.staging import text_or_empty
 
 ITEMS = 256           # items searched for in one pass, which bounds what tasks are sent
-SPARE = 64            # dimensions of the latent space besides one for each item
-EXTRA = 8             # more random vectors than dimensions
-ITEM_WEIGHT = 1000    # of the items in the decomposition, against all passages together
+SPARE = 64            # dimensions of the latent space besides those that the items span
+EXTRA = 8             # more random vectors than such dimensions
 STRIDE = 8            # words between the starts of passages
 OUTSIDE = 0.03        # weight in a passage's length of words that no item has
 COSINE = 0.65         # of passages that are compared word by word
@@ -66,7 +66,6 @@ class _Items:
         self.answers = [_last_sentence(t) for _, t in items]
         self.index = {w: k for k, w in enumerate(sorted({w for x in self.words for w in x}))}
         self.unknown = len(self.index)
-        self.rank = len(items) + SPARE
 
     def places(self, words: list[bytes]) -> np.ndarray:
         """Vocabulary places of words; words that no item has share the last place."""
@@ -87,36 +86,55 @@ def _frequencies(items: _Items):
 
 
 def _strides(places: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Sums of word vectors over each ``STRIDE`` words."""
-    return np.add.reduceat(vectors[places], np.arange(0, len(places), STRIDE), axis=0)
+    """Sums of word vectors over each ``STRIDE`` words. The last vector is 0 and fills the last stride."""
+    filled = np.full(-(-len(places) // STRIDE) * STRIDE, len(vectors) - 1)
+    filled[:len(places)] = places
+    first, *others = filled.reshape(-1, STRIDE).T
+    sums = vectors.take(first, axis=0)
+    for nth in others:
+        sums += vectors.take(nth, axis=0)
+    return sums
 
 
-def _random_vectors(items: _Items) -> np.ndarray:
-    return np.random.default_rng(0).standard_normal(
-        (items.unknown + 1, items.rank + EXTRA)).astype(np.float32)
+def _passages(doubled: list[np.ndarray], size: int) -> np.ndarray:
+    """Sums of every ``size`` strides in a row, or of all if there are fewer.
 
-
-def _with_items(product: np.ndarray, items: _Items, weights: np.ndarray) -> np.ndarray:
-    """The summed products of all passages, and those of the items with a weight above them."""
+    ``doubled`` begins with the strides and is continued by the sums of 2, 4, 8, ... in a row.
+    """
+    size = min(size, len(doubled[0]))
+    while len(doubled) < size.bit_length():
+        half = 1 << len(doubled) - 1
+        doubled.append(doubled[-1][:-half] + doubled[-1][half:])
+    starts, total, at = len(doubled[0]) - size + 1, None, 0
+    for i in range(size.bit_length()):
+        if size >> i & 1:
+            part = doubled[i][at:at + starts]
+            total = part if total is None else total + part
+            at += 1 << i
+    return total
+
+
+def _item_space(items: _Items, weights: np.ndarray) -> np.ndarray:
+    """Orthonormal vectors that span the weighted word counts of the items."""
     rows = np.zeros((len(items.words), len(weights)))
     for row, words in zip(rows, items.words):
         np.add.at(row, items.places(words), 1)
     rows *= weights
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    own = rows.T @ (rows @ _random_vectors(items))
-    return product + own * (ITEM_WEIGHT * max(np.linalg.norm(product), 1.0)
-                            / max(np.linalg.norm(own), 1e-9))
+    basis, sizes, _ = np.linalg.svd(rows.T, full_matrices=False)
+    return basis[:, sizes > 1e-6]
 
 
-def _products(items: _Items, weights: np.ndarray):
+def _products(items: _Items, weights: np.ndarray, random: np.ndarray):
     """The task's part of (A'A) R for its passages A and random vectors R, by vocabulary row."""
-    random = _random_vectors(items) * weights[:, None]
+    vectors = np.zeros((len(weights) + 1, random.shape[1]), np.float32)     # row by row, as it is read
+    vectors[:-1] = random * weights[:, None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(random.shape, np.float32)
+        total = np.zeros((len(weights), vectors.shape[1]), np.float32)
 
         def add(places: np.ndarray) -> None:
-            parts = _strides(places, random)
+            parts = _strides(places, vectors)
             # Passages of four strides; each word belongs to the one that starts with it.
             passages = parts.copy()
             for k in range(1, min(4, len(parts))):
@@ -125,7 +143,7 @@ def _products(items: _Items, weights: np.ndarray):
             if len(known):
                 known = known[np.argsort(places[known], kind="stable")]
                 words, first = np.unique(places[known], return_index=True)
-                total[words] += np.add.reduceat(passages[known // STRIDE], first, axis=0)
+                total[words] += np.add.reduceat(passages.take(known // STRIDE, axis=0), first, axis=0)
 
         for batch in batches:
             for text in batch.column("text"):
@@ -135,7 +153,7 @@ def _products(items: _Items, weights: np.ndarray):
         total *= weights[:, None]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total))), *map(pa.array, total.T.copy())],
-            ["place", *(f"c{i}" for i in range(items.rank + EXTRA))])
+            ["place", *(f"c{i}" for i in range(total.shape[1]))])
     return run
 
 
@@ -149,14 +167,19 @@ def latent_space(docs: DataFrame, items: _Items) -> tuple[np.ndarray, np.ndarray
     weights = np.log1p(total / n)
     weights[-1] = np.log1p(total / 2)       # a word that no item has counts as rare
     hidden = np.where(np.arange(len(n)) < items.unknown, weights, 0).astype(np.float32)
-    columns = [f"c{i}" for i in range(items.rank + EXTRA)]
-    summed = (docs.mapInArrow(_products(items, hidden), "place long, " + ", ".join(
+    own = _item_space(items, hidden)
+    random = np.random.default_rng(0).standard_normal((len(n), SPARE + EXTRA))
+    random -= own @ (own.T @ random)
+    columns = [f"c{i}" for i in range(SPARE + EXTRA)]
+    summed = (docs.mapInArrow(_products(items, hidden, random), "place long, " + ", ".join(
         f"{c} float" for c in columns))
         .groupBy("place").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
-    product = np.zeros((len(n), len(columns)))
+    product = np.zeros(random.shape)
     product[summed["place"]] = summed[columns]
-    product = _with_items(product, items, hidden)
-    basis = np.linalg.svd(product, full_matrices=False)[0][:, :items.rank]
+    least = 1e-6 * np.linalg.norm(product)      # what is smaller is left by rounding
+    product -= own @ (own.T @ product)
+    others, sizes, _ = np.linalg.svd(product, full_matrices=False)
+    basis = np.hstack([own, others[:, :SPARE][:, sizes[:SPARE] > least]])
     return weights, (basis * hidden[:, None]).astype(np.float32)
 
 
@@ -164,7 +187,8 @@ def _found(items: _Items, weights: np.ndarray, vectors: np.ndarray):
     # The last column sums the squared weights of words outside the latent space.
     outside = np.zeros((len(vectors), 1), np.float32)
     outside[-1] = OUTSIDE * weights[-1] ** 2
-    wide = np.hstack([vectors, outside])
+    wide = np.zeros((len(vectors) + 1, vectors.shape[1] + 1), np.float32)   # row by row, as it is read
+    wide[:-1] = np.hstack([vectors, outside])
     by_size: dict[int, list[int]] = {}
     for k, words in enumerate(items.words):
         if words:
@@ -177,16 +201,15 @@ def _found(items: _Items, weights: np.ndarray, vectors: np.ndarray):
                                          for k in ks])).T) for size, ks in by_size.items()}
 
     def search(words: list[bytes]) -> Iterator[tuple[int, float, float, int]]:
-        parts = _strides(items.places(words), wide)
-        sums = np.concatenate([np.zeros((1, parts.shape[1])), np.cumsum(parts, axis=0,
-                                                                        dtype=np.float64)])
+        doubled = [_strides(items.places(words), wide)]
         best: dict[int, tuple] = {}
         for size, (ks, target) in targets.items():
-            starts = np.arange(max(1, len(parts) - size + 1))
-            passage = (sums[np.minimum(starts + size, len(parts))] - sums[starts]).astype(
-                np.float32)
-            length = np.sqrt((passage[:, :-1] ** 2).sum(axis=1) + np.maximum(passage[:, -1], 0))
-            close = passage[:, :-1] @ target / np.maximum(length, 1e-9)[:, None]
+            passage = _passages(doubled, size)
+            known = passage[:, :-1]
+            length = np.sqrt(np.einsum("ij,ij->i", known, known) + passage[:, -1])
+            close = known @ target / np.maximum(length, 1e-9)[:, None]
+            if close.max() < COSINE:
+                continue
             # Of passages that overlap, the closest one is enough.
             edge = np.full((1, close.shape[1]), -1, close.dtype)
             peak = (close >= np.vstack([edge, close[:-1]])) & (close > np.vstack([close[1:], edge]))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carepanel.llm import decontaminate, line_dedup, near_dup
@@ -231,3 +232,28 @@ def test_pairs_are_found_in_a_large_group_of_texts_just_below_the_threshold(spar
     got = {r.doc_id: r.component_id for r in near_dup.near_duplicates(df).collect()}
     wrong = [i for i in got if got[i] != group[i]]
     assert all(got[i] == i for i in wrong) and len(wrong) <= 2      # chance leaves few apart
+
+
+def test_passages_are_multiplied_with_as_many_vectors_for_any_number_of_items():
+    rng = random.Random(11)
+    text = pa.RecordBatch.from_pydict({"text": [" ".join(_text(rng, 100)).encode()]})
+    for n in (3, 150):
+        items = decontaminate._Items([(i, " ".join(_text(rng, 20)).encode()) for i in range(n)])
+        weights = np.ones(items.unknown + 1, np.float32)
+        own = decontaminate._item_space(items, weights)
+        assert own.shape == (len(weights), n) and np.allclose(own.T @ own, np.eye(n))
+        vectors = np.ones((len(weights), decontaminate.SPARE + decontaminate.EXTRA))
+        products, = decontaminate._products(items, weights, vectors)(iter([text]))
+        assert products.num_columns == 1 + decontaminate.SPARE + decontaminate.EXTRA
+
+
+def test_passages_are_sums_of_strides_in_a_row():
+    rng = np.random.default_rng(12)
+    vectors = np.vstack([rng.random((50, 3)), np.zeros(3)])
+    places = rng.integers(0, 50, 8 * 12 + 5)
+    strides = [vectors[places[i:i + 8]].sum(axis=0) for i in range(0, len(places), 8)]
+    doubled = [decontaminate._strides(places, vectors)]
+    assert np.allclose(doubled[0], strides)
+    for size in (3, 1, 7, 13, 20):
+        want = [np.sum(strides[i:i + size], axis=0) for i in range(max(1, 13 - size + 1))]
+        assert np.allclose(decontaminate._passages(doubled, size), want)
